@@ -15,6 +15,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytally.operators import analytics as A
 from skytally.operators import cleaning, reports
 from skytally.operators.ranking import ranked_top_n
 from skytally.plans import refresh as refresh_plan
@@ -244,3 +245,126 @@ def flagship(spark: SparkSession, folder: str) -> DataFrame:
     """The ten airports with the most departures, ranked."""
     full = airport_departures(spark, folder)
     return ranked_top_n(full, "count", ["airport"], "desc", 10)
+
+
+# --- analytics -------------------------------------------------------------
+
+
+
+
+def _dim(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return read_table(spark, folder, name)
+
+
+def weekday_mean_delay_by_airline(spark: SparkSession, folder: str) -> DataFrame:
+    return A.weekday_mean_delay_by_airline(_valid(spark, folder))
+
+
+def departures_by_scheduled_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return A.departures_by_scheduled_hour(_valid(spark, folder))
+
+
+def aircraft_daily_utilization(spark: SparkSession, folder: str) -> DataFrame:
+    return A.aircraft_daily_utilization(_valid(spark, folder))
+
+
+def aircraft_delay_propagation(spark: SparkSession, folder: str) -> DataFrame:
+    return A.aircraft_delay_propagation(_valid(spark, folder))
+
+
+def taxi_out_by_airport(spark: SparkSession, folder: str) -> DataFrame:
+    return A.taxi_out_by_airport(_valid(spark, folder))
+
+
+def airline_airport_month_cube(spark: SparkSession, folder: str) -> DataFrame:
+    return A.airline_airport_month_cube(_valid(spark, folder))
+
+
+def state_departures(spark: SparkSession, folder: str) -> DataFrame:
+    return A.state_departures(_valid(spark, folder), _dim(spark, folder, "airports"))
+
+
+def great_circle_distance_check(spark: SparkSession, folder: str) -> DataFrame:
+    return A.great_circle_distance_check(_valid(spark, folder), _dim(spark, folder, "airports"))
+
+
+def airline_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    return A.airline_scorecard(_valid(spark, folder), _dim(spark, folder, "airlines"))
+
+
+def distinct_tails_per_airline(spark: SparkSession, folder: str) -> DataFrame:
+    return A.distinct_tails_per_airline(_valid(spark, folder))
+
+
+def airport_report_with_names(spark: SparkSession, folder: str) -> DataFrame:
+    return A.airport_report_with_names(_valid(spark, folder), _dim(spark, folder, "airports"))
+
+
+def airline_report_with_names(spark: SparkSession, folder: str) -> DataFrame:
+    operated = reports.report_from_flights(_valid(spark, folder), ON_TIME_AIRLINES)
+    return A.airline_report_with_names(operated, _dim(spark, folder, "airlines"))
+
+
+def top_airlines_per_airport(spark: SparkSession, folder: str) -> DataFrame:
+    credits = reports.report_from_flights(_valid(spark, folder), TOP_AIRLINES_AND_AIRPORTS)
+    return A.top_airlines_per_airport(credits)
+
+
+def route_flight_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return A.route_flight_counts(_valid(spark, folder))
+
+
+def busiest_routes_top_n(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
+    return A.busiest_routes_top_n(_valid(spark, folder), n)
+
+
+def monthly_airline_on_time_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return A.monthly_airline_on_time_rate(_valid(spark, folder))
+
+
+def daily_airport_departures(spark: SparkSession, folder: str) -> DataFrame:
+    return A.daily_airport_departures(_valid(spark, folder))
+
+
+def rolling_7day_airport_delay(spark: SparkSession, folder: str) -> DataFrame:
+    return A.rolling_7day_airport_delay(_valid(spark, folder))
+
+
+def cancellation_rate_by_airline_month(spark: SparkSession, folder: str) -> DataFrame:
+    return A.cancellation_rate_by_airline_month(_valid(spark, folder))
+
+
+def cancellation_reasons_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return A.cancellation_reasons_by_month(_valid(spark, folder))
+
+
+def delay_cause_shares_by_airline(spark: SparkSession, folder: str) -> DataFrame:
+    return A.delay_cause_shares_by_airline(_valid(spark, folder))
+
+
+def airline_share_by_airport(spark: SparkSession, folder: str) -> DataFrame:
+    return A.airline_share_by_airport(_valid(spark, folder))
+
+
+def departure_delay_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return A.departure_delay_histogram(_valid(spark, folder))
+
+
+def delay_cause_sum_check(spark: SparkSession, folder: str) -> DataFrame:
+    return A.delay_cause_sum_check(_valid(spark, folder))
+
+
+def weekday_mismatch_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return A.weekday_mismatch_audit(_valid(spark, folder))
+
+
+def orphan_airport_codes(spark: SparkSession, folder: str) -> DataFrame:
+    return A.orphan_airport_codes(_flights(spark, folder), _dim(spark, folder, "airports"))
+
+
+def orphan_airline_codes(spark: SparkSession, folder: str) -> DataFrame:
+    return A.orphan_airline_codes(_flights(spark, folder), _dim(spark, folder, "airlines"))
+
+
+def file_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return A.file_quality_summary(_flights(spark, folder))

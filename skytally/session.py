@@ -1,9 +1,10 @@
 """Where jobs keep their durable output, and the session settings they expect.
 
-Jobs never write to a machine-local folder of their own choosing: durable
-output (versioned report state, published reports, stream checkpoints) goes
-under the shared folder the cluster names in `spark.checkpoint.dir`, or under
-`spark.skytally.outputRoot` when that is set.
+Durable output (versioned report state, published reports, stream
+checkpoints) goes under the shared folder the cluster names in
+`spark.checkpoint.dir`, or under `spark.skytally.outputRoot` when that is set.
+Only a session in local mode with neither setting gets a fresh scratch
+folder of its own.
 """
 
 from __future__ import annotations
@@ -21,6 +22,19 @@ RECOMMENDED_CONF = {
 }
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def _local_scratch(spark: SparkSession) -> str:
+    """A fresh scratch folder for a session running in local mode only."""
+    import tempfile
+
+    d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.sparkContext.setCheckpointDir(f"{d}/checkpoints")
+    return d
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The session's checkpoint folder, if any."""
     d = spark.sparkContext.getCheckpointDir()
@@ -36,6 +50,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return d
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if not conf:
+        if _is_local(spark):
+            _local_scratch(spark)
+            return spark.sparkContext.getCheckpointDir()
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
     spark.sparkContext.setCheckpointDir(conf)
     return spark.sparkContext.getCheckpointDir() or conf
@@ -47,6 +64,9 @@ def output_root(spark: SparkSession) -> str:
     if root:
         return root.rstrip("/")
     d = checkpoint_dir(spark)
+    if not d and _is_local(spark):
+        _local_scratch(spark)
+        d = spark.sparkContext.getCheckpointDir()
     if not d:
         raise RuntimeError(
             f"set {OUTPUT_ROOT_CONF} or spark.checkpoint.dir to a shared folder before running"
