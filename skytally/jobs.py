@@ -368,3 +368,73 @@ def orphan_airline_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 def file_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
     return A.file_quality_summary(_flights(spark, folder))
+
+
+# --- landing files ---------------------------------------------------------
+
+
+def scan_flight_files(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Typed flight rows parsed from raw landing lines; malformed lines go to a quarantine."""
+    from skytally.sources.landing import scan_landing_lines
+
+    result = scan_landing_lines(read_table(spark, folder, "landing_lines"), strict=strict)
+    root = f"{_job_root(spark, 'scan_flight_files', folder)}/{storage.new_version()}"
+    result.malformed.write.parquet(f"{root}/malformed")
+    return result.flights
+
+
+def landing_file_profile(spark: SparkSession, folder: str) -> DataFrame:
+    from skytally.sources.landing import file_profile
+
+    return file_profile(read_table(spark, folder, "landing_lines"))
+
+
+# --- approximate answers, sampling and graphs -------------------------------
+
+
+def approx_arrival_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    from skytally.operators.approx import arrival_delay_quantiles
+
+    return arrival_delay_quantiles(_valid(spark, folder))
+
+
+def approx_distinct_tails_per_airline(spark: SparkSession, folder: str) -> DataFrame:
+    from skytally.operators.approx import approx_distinct_tails
+
+    return approx_distinct_tails(_valid(spark, folder))
+
+
+def approx_top_routes(spark: SparkSession, folder: str) -> DataFrame:
+    from skytally.operators.approx import heavy_routes
+
+    return heavy_routes(_valid(spark, folder))
+
+
+def stratified_flight_sample(
+    spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 42
+) -> DataFrame:
+    from skytally.operators.approx import bernoulli_sample
+
+    return bernoulli_sample(_valid(spark, folder), fraction, seed)
+
+
+def route_network_components(spark: SparkSession, folder: str) -> DataFrame:
+    from skytally.operators.graph import connected_components, route_edges
+
+    return connected_components(route_edges(_valid(spark, folder)))
+
+
+def airport_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    from skytally.operators.graph import pagerank, route_edges
+
+    return pagerank(route_edges(_valid(spark, folder)))
+
+
+def hub_reachability_hops(spark: SparkSession, folder: str) -> DataFrame:
+    from skytally.operators.graph import busiest_origin, hops_from, route_edges
+
+    valid = _valid(spark, folder)
+    hub = busiest_origin(valid)
+    if hub is None:
+        return spark.createDataFrame([], "airport string, hops int")
+    return hops_from(route_edges(valid), hub)
