@@ -438,3 +438,90 @@ def hub_reachability_hops(spark: SparkSession, folder: str) -> DataFrame:
     if hub is None:
         return spark.createDataFrame([], "airport string, hops int")
     return hops_from(route_edges(valid), hub)
+
+
+# --- models ----------------------------------------------------------------
+
+
+def delay_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on flights up to mid-2023 and score later flights with a late-arrival probability."""
+    from skytally.operators.model import train_and_score
+
+    return train_and_score(_valid(spark, folder))
+
+
+def daily_delay_forecast_by_airport(spark: SparkSession, folder: str) -> DataFrame:
+    """Four weeks of forecast daily mean departure delay per airport."""
+    from skytally.operators.forecast import forecast_daily_delay
+
+    return forecast_daily_delay(_valid(spark, folder))
+
+
+# --- streaming -------------------------------------------------------------
+
+
+def _one_file_glob(path: str) -> str:
+    """A glob that matches exactly one file (file streams take folders or globs)."""
+    head, last = path[:-1], path[-1]
+    return f"{head}[{last}]"
+
+
+def _stream_dirs(spark: SparkSession, job: str, folder: str) -> tuple[str, str]:
+    base = f"{_job_root(spark, job, folder)}/{storage.new_version()}"
+    return f"{base}/checkpoint", f"{base}/out"
+
+
+def _flight_stream(spark: SparkSession, folder: str) -> DataFrame:
+    from skytally.streaming.flights import flight_stream
+
+    return flight_stream(spark, _one_file_glob(f"{folder.rstrip('/')}/flights.parquet"))
+
+
+def stream_airport_departures(spark: SparkSession, folder: str) -> DataFrame:
+    from skytally.streaming import flights as S
+
+    cp, out = _stream_dirs(spark, "stream_airport_departures", folder)
+    return S.airport_departures(_flight_stream(spark, folder), cp, out)
+
+
+def stream_delay_cause_counts(spark: SparkSession, folder: str) -> DataFrame:
+    from skytally.streaming import flights as S
+
+    cp, out = _stream_dirs(spark, "stream_delay_cause_counts", folder)
+    return S.delay_cause_counts(_flight_stream(spark, folder), cp, out)
+
+
+def stream_refresh_reports(spark: SparkSession, folder: str) -> DataFrame:
+    from skytally.streaming import flights as S
+
+    cp, out = _stream_dirs(spark, "stream_refresh_reports", folder)
+    return S.refresh_reports(_flight_stream(spark, folder), cp, out)
+
+
+def stream_dedupe_flights(spark: SparkSession, folder: str) -> DataFrame:
+    from skytally.streaming import flights as S
+
+    cp, out = _stream_dirs(spark, "stream_dedupe_flights", folder)
+    return S.dedupe(_flight_stream(spark, folder), cp, out)
+
+
+def stream_latest_flight_versions(spark: SparkSession, folder: str) -> DataFrame:
+    from skytally.streaming import flights as S
+
+    cp, out = _stream_dirs(spark, "stream_latest_flight_versions", folder)
+    return S.latest_versions(_flight_stream(spark, folder), cp, out)
+
+
+def stream_daily_departures_with_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    from skytally.streaming import flights as S
+
+    cp, out = _stream_dirs(spark, "stream_daily_departures_with_lateness", folder)
+    return S.daily_departures_with_lateness(_flight_stream(spark, folder), cp, out).departures
+
+
+def stream_landing_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    from skytally.streaming import landing as L
+
+    cp, out = _stream_dirs(spark, "stream_landing_ingest", folder)
+    path = _one_file_glob(f"{folder.rstrip('/')}/landing_lines.parquet")
+    return L.ingest(L.landing_stream(spark, path), cp, out)
