@@ -1,28 +1,22 @@
-"""Report queries over the project tables against DuckDB reference SQL."""
+"""Every query that ships reference SQL, compared with DuckDB over the same tables."""
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
+import skytally
 from skytally import jobs
-from skytally.operators import reports
-from tests.compare import assert_same, duck, sql_file
+from tests.compare import assert_same, duck
 
-QUERIES = [
-    "airport_departures",
-    "airline_operated_flights",
-    "airline_airport_on_time",
-    "weekday_mean_delay",
-    "delay_cause_counts",
-    "delay_cause_minutes",
-    "delay_cause_shares",
-    "delay_cause_events",
-]
+SQL_FILES = sorted(Path(skytally.__file__).parent.rglob("*.sql"))
+JOB_NAMES = {"load_datasets": "load_datasets_summary"}
 
 
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("sql_path", SQL_FILES, ids=[p.stem for p in SQL_FILES])
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
-def test_report_matches_sql(spark, request, folder, name):
+def test_query_matches_reference_sql(spark, request, folder, sql_path):
     path = request.getfixturevalue(folder)
-    df = getattr(jobs, name)(spark, path)
-    assert_same(df, duck(path), sql_file(reports.__file__, name))
+    job = getattr(jobs, JOB_NAMES.get(sql_path.stem, sql_path.stem))
+    assert_same(job(spark, path), duck(path), sql_path.read_text())
