@@ -29,7 +29,7 @@ from skytally.schema import (
     TOP_AIRLINES_AND_AIRPORTS,
     TOP_AIRPORTS,
 )
-from skytally.session import output_root
+from skytally.session import materialize, output_root
 from skytally.sources.tables import clean_airports, load_datasets, read_table
 
 
@@ -138,7 +138,7 @@ def top_n_reports(spark: SparkSession, folder: str) -> DataFrame:
     rows = refresh_plan.read_store(store)
     refresh_plan.check_store(rows)
     state = reports.state_from_flights(_valid(spark, folder), [r.metric_name for r in rows])
-    return state_plan.ranked_reports(state, rows)
+    return state_plan.ranked_reports(materialize(state), rows)
 
 
 def pending_flight_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -72,3 +72,13 @@ def output_root(spark: SparkSession) -> str:
             f"set {OUTPUT_ROOT_CONF} or spark.checkpoint.dir to a shared folder before running"
         )
     return d.rstrip("/") + "/skytally"
+
+
+def materialize(df):
+    """Write a small intermediate result to the checkpoint folder and read it back.
+
+    Used where several outputs derive from one bounded result: the plan
+    above it runs once, and the saved copy survives the loss of executors.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
