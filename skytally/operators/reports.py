@@ -271,8 +271,14 @@ def finish_report(state: DataFrame, name: str) -> DataFrame:
 
 
 def report_from_flights(valid: DataFrame, name: str) -> DataFrame:
-    """A report recomputed over all the given valid flights."""
-    return finish_report(state_from_flights(valid, [name]), name)
+    """A report recomputed over all the given valid flights.
+
+    The report's own grouping sums the state rows, so they are not summed
+    per key first: one exchange for the batch totals, and at most one more
+    over those (small) totals.
+    """
+    r = report(name)
+    return r.finish(r.to_state(batch_totals(valid, [name]))).select(*r.columns)
 
 
 def cause_minutes(valid: DataFrame) -> DataFrame:
