@@ -78,7 +78,11 @@ def materialize(df):
     """Write a small intermediate result to the checkpoint folder and read it back.
 
     Used where several outputs derive from one bounded result: the plan
-    above it runs once, and the saved copy survives the loss of executors.
+    above it runs once (the copy is written from a cached result, not
+    recomputed), and the saved copy survives the loss of executors.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist()
+    saved = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return saved

@@ -119,3 +119,64 @@ def clean_airports(airports: DataFrame) -> DataFrame:
 def distinct_airports(airports: DataFrame) -> DataFrame:
     """The airport dimension with identical repeated rows counted once."""
     return airports.dropDuplicates()
+
+
+def scan_flights(spark: SparkSession, path: str, header: bool = True, sep: str = ",") -> DataFrame:
+    """Delivered flight CSV files bound by position to the 31 flight columns.
+
+    Values are typed but not validated here; `skytally.plans.loading`
+    validates required fields and dates and quarantines bad rows.
+    """
+    from skytally.schema import FLIGHT_SCHEMA
+
+    return scan_csv(spark, path, FLIGHT_SCHEMA, header=header, sep=sep)
+
+
+def scan_airlines(spark: SparkSession, path: str, header: bool = True, sep: str = ",") -> DataFrame:
+    from skytally.schema import AIRLINE_SCHEMA
+
+    return scan_csv(spark, path, AIRLINE_SCHEMA, header=header, sep=sep)
+
+
+def scan_airports(spark: SparkSession, path: str, header: bool = True, sep: str = ",") -> DataFrame:
+    """Airport CSV files, with blank coordinates read as 0.0."""
+    return clean_airports(scan_csv(spark, path, AIRPORT_SCHEMA, header=header, sep=sep))
+
+
+def scan_manifest(spark: SparkSession, path: str) -> DataFrame:
+    from skytally.schema import MANIFEST_SCHEMA
+
+    return scan_csv(spark, path, MANIFEST_SCHEMA)
+
+
+def scan_metric_store(spark: SparkSession, path: str) -> DataFrame:
+    """The report control table from CSV (dates as yyyy-MM-dd)."""
+    from skytally.schema import STORE_SCHEMA
+
+    return spark.read.schema(STORE_SCHEMA).option("header", True).option("dateFormat", "yyyy-MM-dd").option(
+        "mode", "FAILFAST"
+    ).csv(path)
+
+
+def report_schema(name: str) -> T.StructType:
+    """Column types of a published report."""
+    from skytally.operators.reports import report
+
+    r = report(name)
+    key_types = {"airline": T.StringType(), "airport": T.StringType(), "day": T.IntegerType(), "reason": T.StringType()}
+    measure = T.LongType() if r.measure_type == "bigint" else T.DoubleType()
+    return T.StructType([T.StructField(k, key_types[k]) for k in r.keys] + [T.StructField(r.measure, measure)])
+
+
+def scan_report(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A published report read back by position, whatever its header says.
+
+    A missing path means the report has no history yet and gives an empty
+    table of the report's schema.
+    """
+    from skytally.plans import storage
+
+    schema = report_schema(name)
+    if not storage.exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return scan_csv(spark, path, schema)
