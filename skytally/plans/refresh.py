@@ -28,7 +28,8 @@ them apply on the next run.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -221,16 +222,33 @@ def refresh_reports(
     return RefreshResult(version, root, committed_store, new_state, batch_rows)
 
 
+def run_concurrently(writes: Sequence[Callable[[], None]], max_parallel: int = 6) -> None:
+    """Run independent Spark writes from a few threads so their jobs overlap."""
+    if not writes:
+        return
+    with ThreadPoolExecutor(max_workers=min(max_parallel, len(writes))) as pool:
+        for f in [pool.submit(w) for w in writes]:
+            f.result()
+
+
 def publish_reports(state: DataFrame, rows: Sequence[StoreRow], base: str) -> None:
-    """Write each report in full to its path_all and its top N to its path, as CSV with a header."""
+    """Write each report in full to its path_all and its top N to its path, as CSV with a header.
+
+    The twelve writes are independent small jobs over the merged state, so
+    they are submitted together.
+    """
+    writes: list[Callable[[], None]] = []
     for r in rows:
         rep = report(r.metric_name)
         full = finish_report(state, r.metric_name)
         if r.path_all:
-            full.write.option("header", True).csv(_resolve(base, r.path_all))
+            path_all = _resolve(base, r.path_all)
+            writes.append(lambda full=full, p=path_all: full.write.option("header", True).csv(p))
         if r.path:
-            best = top_n(full, rep.measure, rep.keys, r.order, r.top)
-            best.coalesce(1).write.option("header", True).csv(_resolve(base, r.path))
+            best = top_n(full, rep.measure, rep.keys, r.order, r.top).coalesce(1)
+            path = _resolve(base, r.path)
+            writes.append(lambda best=best, p=path: best.write.option("header", True).csv(p))
+    run_concurrently(writes)
 
 
 def committed_state(spark: SparkSession, root: str) -> DataFrame | None:

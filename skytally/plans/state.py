@@ -24,7 +24,8 @@ from skytally.operators.reports import (
     sum_state,
 )
 from skytally.plans import storage
-from skytally.plans.refresh import StoreRow, check_store, read_store
+from skytally.plans.refresh import StoreRow, check_store, read_store, run_concurrently
+from skytally.session import materialize
 from skytally.schema import (
     CAUSE_COLUMNS,
     DELAY_PERCENTS,
@@ -196,9 +197,10 @@ def publish_from_state(
     """
     rows = read_store(store)
     check_store(rows)
-    summed = sum_state(saved.select(*STATE_COLUMNS))
+    summed = materialize(sum_state(saved.select(*STATE_COLUMNS)))
     base = f"{root}/{storage.new_version()}"
     parts = []
+    writes = []
     for r in rows:
         rep = report(r.metric_name)
         mine = _value(r.metric_name, summed.where(F.col("metric_name") == r.metric_name))
@@ -213,10 +215,13 @@ def publish_from_state(
         parts.append(ranked)
         full = mine.select(*rep.keys, F.col("value").cast(rep.measure_type).alias(rep.measure))
         if r.path_all:
-            full.write.option("header", True).csv(_place(base, r.path_all))
+            p_all = _place(base, r.path_all)
+            writes.append(lambda full=full, p=p_all: full.write.option("header", True).csv(p))
         if r.path:
-            top = ranked_top_n(full, rep.measure, rep.keys, r.order, r.top).drop("rank")
-            top.coalesce(1).write.option("header", True).csv(_place(base, r.path))
+            top = ranked_top_n(full, rep.measure, rep.keys, r.order, r.top).drop("rank").coalesce(1)
+            p_top = _place(base, r.path)
+            writes.append(lambda top=top, p=p_top: top.write.option("header", True).csv(p))
+    run_concurrently(writes)
     return reduce(DataFrame.unionByName, parts)
 
 
