@@ -525,3 +525,10 @@ def stream_landing_ingest(spark: SparkSession, folder: str) -> DataFrame:
     cp, out = _stream_dirs(spark, "stream_landing_ingest", folder)
     path = _one_file_glob(f"{folder.rstrip('/')}/landing_lines.parquet")
     return L.ingest(L.landing_stream(spark, path), cp, out)
+
+
+def daily_delay_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per airport: error of the daily delay forecast on its last four weeks, and of a flat forecast."""
+    from skytally.operators.forecast import backtest
+
+    return backtest(_valid(spark, folder))

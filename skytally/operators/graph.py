@@ -3,21 +3,21 @@
 The network has one vertex per airport and one edge per route, so it is
 small next to the flights; the flights are reduced to weighted edges in a
 single aggregation and every iteration then joins edge and vertex tables.
-Each iteration's result is checkpointed to the session's checkpoint folder,
-which keeps the plan short and lets a lost executor recompute only the last
-step.
+Intermediate results are checkpointed to the session's checkpoint folder,
+which keeps plans short and lets a lost executor recompute only the last
+block of steps.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.flights import code
 from skytally.session import ensure_checkpoint_dir
 
 MAX_ITERATIONS = 200
-CHECKPOINT_EVERY = 10
+STEPS_PER_JOB = 5
 
 
 def route_edges(valid: DataFrame) -> DataFrame:
@@ -79,20 +79,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
     """Weighted PageRank; dangling vertices spread their rank evenly.
 
-    Iterates until the total absolute change falls below `tol`.  Each round
-    runs one action that yields both the change and the rank held by
-    dangling vertices; intermediate ranks are cached and checkpointed every
-    `CHECKPOINT_EVERY` rounds to cut the lineage.
+    One step is r'(v) = damping * sum_u r(u) w(u,v) / W(u) + (1 - sum_v of
+    that) / N: ranks sum to 1, so the teleport share and the rank held by
+    dangling vertices together are whatever the inflow leaves over.  That
+    total is a window sum over the vertex table (one row per airport), so
+    steps chain without a driver round trip.  `STEPS_PER_JOB` steps run as
+    one job, whose result is checkpointed; iteration stops when a block of
+    steps changes the ranks by less than `tol` in total.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     out = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
-    verts = (
-        _vertices(edges)
-        .join(out.select(F.col("src").alias("airport"), F.lit(True).alias("has_out")), "airport", "left")
-        .select("airport", F.coalesce(F.col("has_out"), F.lit(False)).alias("has_out"))
-        .checkpoint()
-    )
+    verts = _vertices(edges).checkpoint()
     n = verts.count()
     if n == 0:
         return verts.select("airport", F.lit(0.0).alias("rank"))
@@ -101,35 +99,33 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> Dat
         .select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("p"))
         .checkpoint()
     )
-    ranks = verts.select("airport", "has_out", F.lit(1.0 / n).alias("rank")).checkpoint()
-    dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
-    for i in range(1, MAX_ITERATIONS + 1):
-        flow = (
-            trans.join(ranks, trans["src"] == ranks["airport"])
-            .groupBy(F.col("dst").alias("airport"))
-            .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
-        )
-        base = (1.0 - damping) / n + damping * dangling / n
-        nxt = verts.join(flow, "airport", "left").select(
-            "airport",
-            "has_out",
-            (F.lit(base) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("rank"),
-        )
-        nxt = nxt.checkpoint() if i % CHECKPOINT_EVERY == 0 else nxt.cache()
-        stats = (
-            nxt.join(ranks.select("airport", F.col("rank").alias("old")), "airport")
-            .agg(
-                F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
-                F.sum(F.when(~F.col("has_out"), F.col("rank"))).alias("dangling"),
+    everything = Window.partitionBy()
+    ranks = verts.select("airport", F.lit(1.0 / n).alias("rank")).checkpoint()
+    for _ in range(0, MAX_ITERATIONS, STEPS_PER_JOB):
+        nxt = ranks
+        for _ in range(STEPS_PER_JOB):
+            flow = (
+                trans.join(nxt, trans["src"] == nxt["airport"])
+                .groupBy(F.col("dst").alias("airport"))
+                .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
+            )
+            moved = verts.join(flow, "airport", "left").select(
+                "airport", (F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("moved")
             )
-            .first()
+            nxt = moved.select(
+                "airport",
+                (F.col("moved") + (F.lit(1.0) - F.sum("moved").over(everything)) / F.lit(n)).alias("rank"),
+            )
+        nxt = nxt.checkpoint()
+        delta = (
+            nxt.join(ranks.select("airport", F.col("rank").alias("old")), "airport")
+            .agg(F.sum(F.abs(F.col("rank") - F.col("old"))))
+            .first()[0]
         )
-        ranks.unpersist()
         ranks = nxt
-        dangling = stats["dangling"] or 0.0
-        if stats["delta"] is not None and stats["delta"] < tol:
+        if delta is not None and delta < tol:
             break
-    return ranks.select("airport", "rank")
+    return ranks
 
 
 def hops_from(edges: DataFrame, source: str) -> DataFrame:

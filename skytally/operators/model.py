@@ -37,15 +37,22 @@ def usable_rows(valid: DataFrame) -> DataFrame:
 
 
 def features(df: DataFrame) -> DataFrame:
-    """Feature columns beside the stored ones, so scored rows keep their codes."""
+    """Feature columns beside the stored ones, so scored rows keep their codes.
+
+    Category values get a prefix so that a blank code is still a named category.
+    """
+
+    def category(c) -> F.Column:
+        return F.concat(F.lit("v:"), c)
+
     return df.withColumns(
         {
-            "f_airline": code("airline"),
-            "f_origin": code("origin_airport"),
-            "f_destination": code("destination_airport"),
-            "f_month": F.col("month").cast("string"),
-            "f_weekday": F.col("day_of_week").cast("string"),
-            "f_hour": F.coalesce(scheduled_hour().cast("string"), F.lit("")),
+            "f_airline": category(code("airline")),
+            "f_origin": category(code("origin_airport")),
+            "f_destination": category(code("destination_airport")),
+            "f_month": category(F.col("month").cast("string")),
+            "f_weekday": category(F.col("day_of_week").cast("string")),
+            "f_hour": category(F.coalesce(scheduled_hour().cast("string"), F.lit(""))),
             "distance_f": F.coalesce(F.col("distance"), F.lit(0)).cast("double"),
         }
     )

@@ -48,13 +48,15 @@ def write_quarantine(spark: SparkSession, raw: DataFrame, path: str) -> DataFram
 def load_flights(spark: SparkSession, raw: DataFrame, root: str, strict: bool = False) -> LoadResult:
     """Validate, fill and date the raw flights; write clean and quarantined rows under `root`.
 
-    Strict mode fails the run on the first invalid row before writing.
+    Strict mode fails the run on the first invalid row before writing.  The
+    returned clean frame is the plan that was written, so callers avoid
+    listing every date folder to read it back.
     """
     if strict:
         cleaning.check_strict(raw)
-    write_by_date(cleaning.clean_flights(raw), f"{root}/clean")
+    clean = cleaning.clean_flights(raw)
+    write_by_date(clean, f"{root}/clean")
     quarantine = write_quarantine(spark, raw, f"{root}/quarantine")
-    clean = read_by_date(spark, f"{root}/clean", FLIGHT_COLUMNS + ["flight_date"])
     return LoadResult(clean, quarantine)
 
 
@@ -73,4 +75,4 @@ def upsert_corrections(spark: SparkSession, incoming_valid: DataFrame, root: str
         merged = cleaning.latest_versions(incoming_valid.select(*cols))
     version = storage.new_version()
     write_by_date(merged, f"{root}/{version}")
-    return read_by_date(spark, f"{root}/{version}", cols)
+    return merged

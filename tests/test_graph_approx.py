@@ -155,3 +155,12 @@ def test_forecast_covers_every_airport_for_four_weeks(spark, sf001):
     assert set(per) == airports
     assert set(per.values()) == {28}
     assert fc.where(F.col("forecast_mean_delay").isNull()).count() == 0
+
+
+def test_forecast_holds_up_against_flat_mean_on_held_out_weeks(spark, sf01):
+    b = jobs.daily_delay_forecast_backtest(spark, sf01)
+    row = b.agg(
+        (F.sum(F.col("mae") * F.col("days")) / F.sum("days")).alias("mae"),
+        (F.sum(F.col("flat_mae") * F.col("days")) / F.sum("days")).alias("flat"),
+    ).first()
+    assert row["mae"] <= 1.05 * row["flat"]
