@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skytally.operators import cleaning
 from skytally.plans import storage
-from skytally.schema import FLIGHT_COLUMNS, RAW_COLUMNS
+from skytally.schema import RAW_COLUMNS
 
 # Rows per output file; bounds file size when one day holds a very large share of rows.
 MAX_RECORDS_PER_FILE = 5_000_000
@@ -35,11 +35,6 @@ def write_by_date(df: DataFrame, path: str) -> None:
     )
 
 
-def read_by_date(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    df = spark.read.parquet(path)
-    return df.select(*[F.col(c) for c in columns[:-1]], F.col("flight_date").cast("date"))
-
-
 def write_quarantine(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
     cleaning.quarantined_flights(raw).write.parquet(path)
     return spark.read.parquet(path)
@@ -60,19 +55,69 @@ def load_flights(spark: SparkSession, raw: DataFrame, root: str, strict: bool =
     return LoadResult(clean, quarantine)
 
 
+def _curated_schema():
+    from pyspark.sql import types as T
+
+    from skytally.schema import RAW_FLIGHT_SCHEMA
+
+    return T.StructType(
+        RAW_FLIGHT_SCHEMA.fields
+        + [T.StructField("version", T.StringType()), T.StructField("flight_date", T.DateType())]
+    )
+
+
+# The curated table keeps one manifest row per flight date; more than this is not a date list.
+MAX_MANIFEST_DATES = 1_000_000
+
+
+def read_curated(spark: SparkSession, root: str) -> DataFrame | None:
+    """The curated table as of its newest committed manifest, or None when it has none.
+
+    Each flight date's rows live in the version folder the manifest names,
+    so only live date folders are read.
+    """
+    prev = storage.latest_committed(spark, f"{root}/manifest")
+    if prev is None:
+        return None
+    entries = (
+        spark.read.parquet(f"{root}/manifest/{prev}").limit(MAX_MANIFEST_DATES + 1).collect()
+    )
+    if len(entries) > MAX_MANIFEST_DATES:
+        raise ValueError("curated manifest lists more dates than expected")
+    cols = RAW_COLUMNS + ["flight_date"]
+    if not entries:
+        return spark.createDataFrame([], _curated_schema()).select(*cols)
+    paths = [f"{root}/data/version={e['version']}/flight_date={e['flight_date']}" for e in entries]
+    df = spark.read.schema(_curated_schema()).option("basePath", f"{root}/data").parquet(*paths)
+    return df.select(*cols)
+
+
 def upsert_corrections(spark: SparkSession, incoming_valid: DataFrame, root: str) -> DataFrame:
     """Merge a batch of valid rows into the curated table kept under `root`.
 
-    Each merge writes a new committed version; the newest version per flight
-    key wins, so replaying a batch leaves the table unchanged.
+    Only the flight dates the batch touches are rewritten: their current rows
+    and the batch are merged (newest version per flight key wins) into a new
+    version folder, and a new manifest mapping every date to its folder is
+    committed last.  The newest-wins rule is a maximum, so replaying a batch
+    leaves the table unchanged, and a merge that stops before its commit is
+    ignored.  Returns the whole curated table after the merge.
     """
     cols = RAW_COLUMNS + ["flight_date"]
-    prev = storage.latest_committed(spark, root)
+    batch = incoming_valid.select(*cols)
+    prev = storage.latest_committed(spark, f"{root}/manifest")
+    version = storage.new_version()
+    dates = batch.select("flight_date").distinct()
     if prev:
-        current = read_by_date(spark, f"{root}/{prev}", cols)
-        merged = cleaning.merge_versions(current, incoming_valid)
+        manifest = spark.read.parquet(f"{root}/manifest/{prev}")
+        current = read_curated(spark, root)
+        touched = current.join(dates, "flight_date", "left_semi")
+        merged = cleaning.merge_versions(touched, batch)
+        kept = manifest.join(dates, "flight_date", "left_anti")
     else:
-        merged = cleaning.latest_versions(incoming_valid.select(*cols))
-    version = storage.new_version()
-    write_by_date(merged, f"{root}/{version}")
-    return merged
+        merged = cleaning.latest_versions(batch)
+        kept = None
+    write_by_date(merged, f"{root}/data/version={version}")
+    fresh = dates.select("flight_date", F.lit(version).alias("version"))
+    next_manifest = fresh if kept is None else kept.select("flight_date", "version").unionByName(fresh)
+    next_manifest.coalesce(1).write.parquet(f"{root}/manifest/{version}")
+    return read_curated(spark, root)

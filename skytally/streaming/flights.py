@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from skytally.functions.flights import code
 from skytally.operators import reports
 from skytally.operators.cleaning import valid_flights
-from skytally.plans.loading import upsert_corrections
+from skytally.plans.loading import read_curated, upsert_corrections
 from skytally.schema import CAUSE_COLUMNS, RAW_COLUMNS, RAW_FLIGHT_SCHEMA, REPORT_NAMES
 from skytally.streaming import epochs
 
@@ -169,14 +169,12 @@ def latest_versions(stream: DataFrame, checkpoint: str, out: str, available_now:
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
     _run(writer, available_now)
-    from skytally.plans import storage
-    from skytally.plans.loading import read_by_date
-
-    v = storage.latest_committed(spark, out)
-    cols = RAW_COLUMNS + ["flight_date"]
-    if v is None:
-        return valid_flights(spark.createDataFrame([], RAW_FLIGHT_SCHEMA)).select(*cols)
-    return read_by_date(spark, f"{out}/{v}", cols)
+    curated = read_curated(spark, out)
+    if curated is None:
+        return valid_flights(spark.createDataFrame([], RAW_FLIGHT_SCHEMA)).select(
+            *RAW_COLUMNS, "flight_date"
+        )
+    return curated
 
 
 DAILY_SCHEMA = T.StructType(
