@@ -22,6 +22,7 @@ from skytally.functions.flights import (
 from skytally.operators.cleaning import latest_versions, valid_flights
 from skytally.operators.ranking import ranked_top_n, top_per_group
 from skytally.schema import CAUSE_COLUMNS, RAW_COLUMNS
+from skytally.session import materialize
 
 
 def _flag(cond: Column) -> Column:
@@ -75,22 +76,80 @@ def aircraft_daily_utilization(valid: DataFrame) -> DataFrame:
     )
 
 
-def aircraft_delay_propagation(valid: DataFrame) -> DataFrame:
-    """How often a late inbound leg is followed by a late departure of the same aircraft that day.
+# Largest aircraft-day the per-group window handles; larger groups take the sorted-index path.
+MAX_LEGS_PER_WINDOW = 100_000
 
-    Versions are first reduced to one per flight key.  The per-aircraft-day
-    window holds one aircraft's legs of one day, a handful of rows.
-    """
-    legs = _flown_legs(latest_versions(valid))
-    w = Window.partitionBy("tail_number", "flight_date").orderBy(
-        "scheduled_departure", "flight_number", "origin_airport"
-    )
-    paired = legs.select(
+_LEG_ORDER = ["tail_number", "flight_date", "scheduled_departure", "flight_number", "origin_airport"]
+
+
+def _pairs_by_window(legs: DataFrame) -> DataFrame:
+    w = Window.partitionBy("tail_number", "flight_date").orderBy(*_LEG_ORDER[2:])
+    return legs.select(
         "airline",
         "departure_delay",
         F.lag(F.lit(1)).over(w).alias("has_prev"),
         F.lag("arrival_delay").over(w).alias("prev_arrival_delay"),
     ).where(F.col("has_prev").isNotNull())
+
+
+def _pairs_by_sorted_index(legs: DataFrame, partitions: int) -> DataFrame:
+    """Predecessor legs without gathering an aircraft-day in one task.
+
+    Legs are range-partitioned in leg order (a huge aircraft-day spans
+    several partitions), numbered within each partition, and given a global
+    position from the per-partition counts; each leg then joins the leg one
+    position before it, an equi-join on a unique number.
+    """
+    ranged = legs.repartitionByRange(partitions, *_LEG_ORDER).withColumn(
+        "_pid", F.spark_partition_id()
+    )
+    # Saved once: partition ids depend on the sampled range bounds, so the
+    # counts and the positions must come from one evaluation.
+    numbered = materialize(
+        ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(*_LEG_ORDER)))
+    )
+    counts = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per partition: a bounded window computes each partition's offset.
+    offsets = counts.select(
+        "_pid",
+        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
+    )
+    indexed = numbered.join(offsets, "_pid").select(
+        "*", (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_rn")).alias("_pos")
+    )
+    cur = indexed.select(
+        "airline", "departure_delay", "tail_number", "flight_date", "_pos"
+    )
+    prev = indexed.select(
+        F.col("tail_number").alias("p_tail"),
+        F.col("flight_date").alias("p_date"),
+        F.col("arrival_delay").alias("prev_arrival_delay"),
+        (F.col("_pos") + 1).alias("_pos"),
+    )
+    return cur.join(prev, "_pos").where(
+        (F.col("tail_number") == F.col("p_tail")) & (F.col("flight_date") == F.col("p_date"))
+    )
+
+
+def aircraft_delay_propagation(valid: DataFrame, max_window_legs: int = MAX_LEGS_PER_WINDOW) -> DataFrame:
+    """How often a late inbound leg is followed by a late departure of the same aircraft that day.
+
+    Versions are first reduced to one per flight key.  When every
+    aircraft-day holds at most `max_window_legs` legs (checked with one
+    aggregate), a window per aircraft-day finds each leg's predecessor;
+    otherwise the sorted-index path does, which never gathers a group in
+    one task.
+    """
+    legs = _flown_legs(latest_versions(valid)).select(
+        "airline", "departure_delay", "arrival_delay", *_LEG_ORDER
+    )
+    largest = (
+        legs.groupBy("tail_number", "flight_date").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
+    )
+    if largest is None or largest <= max_window_legs:
+        paired = _pairs_by_window(legs)
+    else:
+        paired = _pairs_by_sorted_index(legs, legs.sparkSession.sparkContext.defaultParallelism * 4)
     late_in = F.coalesce(F.col("prev_arrival_delay") >= 15, F.lit(False))
     late_out = F.coalesce(F.col("departure_delay") >= 15, F.lit(False))
     return paired.groupBy("airline").agg(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from skytally.functions.flights import code
 from skytally.operators.analytics import route_counts
 from skytally.schema import RAW_COLUMNS
+from skytally.session import materialize
 
 # percentile_approx accuracy: rank error is at most 1 / accuracy of the rows.
 QUANTILE_ACCURACY = 10_000
@@ -46,9 +47,9 @@ def heavy_routes(valid: DataFrame, share: float = 0.002) -> DataFrame:
 
     Route counts come from one partial-aggregated shuffle whose size is the
     number of routes, so exact counts cost no more than a sketch here and
-    meet any error bound.  The total is the sum of those counts.
+    meet any error bound.  The counts are saved once; the total is their sum.
     """
-    routes = route_counts(valid)
+    routes = materialize(route_counts(valid))
     total = routes.agg(F.sum("flights")).first()[0] or 0
     return routes.where(F.col("flights") >= F.lit(share * total)).select(
         "origin_airport", "destination_airport", F.col("flights").cast("long").alias("est_flights")

@@ -164,3 +164,12 @@ def test_forecast_holds_up_against_flat_mean_on_held_out_weeks(spark, sf01):
         (F.sum(F.col("flat_mae") * F.col("days")) / F.sum("days")).alias("flat"),
     ).first()
     assert row["mae"] <= 1.05 * row["flat"]
+
+
+def test_delay_propagation_paths_agree(spark, sf01):
+    from skytally.operators.analytics import aircraft_delay_propagation
+
+    valid = cleaning.valid_flights(spark.read.parquet(f"{sf01}/flights.parquet"))
+    by_window = sorted(tuple(r) for r in aircraft_delay_propagation(valid).collect())
+    by_index = sorted(tuple(r) for r in aircraft_delay_propagation(valid, max_window_legs=0).collect())
+    assert by_window == by_index and by_window
