@@ -138,6 +138,7 @@ def top_n_reports(spark: SparkSession, folder: str) -> DataFrame:
     rows = refresh_plan.read_store(store)
     refresh_plan.check_store(rows)
     state = reports.state_from_flights(_valid(spark, folder), [r.metric_name for r in rows])
+    # Saved once: each report's branch would otherwise prune and rescan the flights.
     return state_plan.ranked_reports(materialize(state), rows)
 
 

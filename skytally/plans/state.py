@@ -12,7 +12,7 @@ import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skytally.operators.ranking import ranked_top_n, sort_columns
@@ -161,8 +161,6 @@ def _value(name: str, rows: DataFrame) -> DataFrame:
         value = F.try_divide(F.col("minutes").cast("double"), F.col("flights").cast("double"))
         return rows.withColumn("value", F.when(F.col("flights") != 0, value))
     if name == DELAY_PERCENTS:
-        from pyspark.sql import Window
-
         from skytally.functions.flights import percent_share
 
         # At most one row per cause, so the report-wide total is a bounded window.
@@ -172,19 +170,36 @@ def _value(name: str, rows: DataFrame) -> DataFrame:
 
 
 def ranked_reports(state: DataFrame, rows: Sequence[StoreRow]) -> DataFrame:
-    """Top N of every report in long form: metric_name, rank, keys, measure."""
+    """Top N of every report in long form: metric_name, rank, keys, measure.
+
+    All reports are stacked in one frame and ranked by a window per report;
+    a report holds one row per key, bounded by the number of codes rather
+    than of flights.  Pass a saved state: each report's branch prunes its
+    input differently, so a lazy state would be recomputed per report.
+    """
     parts = []
     for r in rows:
         rep = report(r.metric_name)
         full = finish_report(state, r.metric_name)
-        best = ranked_top_n(full, rep.measure, rep.keys, r.order, r.top)
-        cols = [F.lit(r.metric_name).alias("metric_name"), F.col("rank")]
+        measure = F.col(rep.measure).cast("double")
+        cols = [F.lit(r.metric_name).alias("metric_name")]
         for k in STATE_KEYS:
             cols.append((F.col(k) if k in rep.keys else F.lit(None)).cast(
                 "int" if k == "day" else "string").alias(k))
-        cols.append(F.col(rep.measure).cast("double").alias("measure"))
-        parts.append(best.select(*cols))
-    return reduce(DataFrame.unionByName, parts)
+        cols += [
+            measure.alias("measure"),
+            (measure if r.order == "asc" else -measure).alias("_sort"),
+            F.lit(max(int(r.top or 0), 0)).alias("_top"),
+        ]
+        parts.append(full.select(*cols))
+    stacked = reduce(DataFrame.unionByName, parts)
+    w = Window.partitionBy("metric_name").orderBy(
+        F.col("_sort").asc_nulls_last(), *[F.col(k).asc() for k in STATE_KEYS]
+    )
+    ranked = stacked.withColumn("rank", F.row_number().over(w).cast("int"))
+    return ranked.where(F.col("rank") <= F.col("_top")).select(
+        "metric_name", "rank", *STATE_KEYS, "measure"
+    )
 
 
 def publish_from_state(
