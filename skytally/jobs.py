@@ -533,3 +533,13 @@ def daily_delay_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame
     from skytally.operators.forecast import backtest
 
     return backtest(_valid(spark, folder))
+
+
+def airport_turnaround_minutes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per airport: aircraft turns, mean scheduled and actual ground minutes, short turns."""
+    return A.airport_turnaround_minutes(_valid(spark, folder))
+
+
+def airline_delay_cause_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per airline, month and delay cause: flights delayed by it and its minutes."""
+    return A.airline_delay_cause_trend(_valid(spark, folder))

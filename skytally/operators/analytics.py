@@ -82,17 +82,15 @@ MAX_LEGS_PER_WINDOW = 100_000
 _LEG_ORDER = ["tail_number", "flight_date", "scheduled_departure", "flight_number", "origin_airport"]
 
 
-def _pairs_by_window(legs: DataFrame) -> DataFrame:
+def _pairs_by_window(legs: DataFrame, carry: list[str]) -> DataFrame:
     w = Window.partitionBy("tail_number", "flight_date").orderBy(*_LEG_ORDER[2:])
-    return legs.select(
-        "airline",
-        "departure_delay",
-        F.lag(F.lit(1)).over(w).alias("has_prev"),
-        F.lag("arrival_delay").over(w).alias("prev_arrival_delay"),
-    ).where(F.col("has_prev").isNotNull())
+    prev = [F.lag(c).over(w).alias(f"prev_{c}") for c in carry]
+    return legs.select("*", F.lag(F.lit(1)).over(w).alias("_has_prev"), *prev).where(
+        F.col("_has_prev").isNotNull()
+    ).drop("_has_prev")
 
 
-def _pairs_by_sorted_index(legs: DataFrame, partitions: int) -> DataFrame:
+def _pairs_by_sorted_index(legs: DataFrame, carry: list[str], partitions: int) -> DataFrame:
     """Predecessor legs without gathering an aircraft-day in one task.
 
     Legs are range-partitioned in leg order (a huge aircraft-day spans
@@ -117,39 +115,42 @@ def _pairs_by_sorted_index(legs: DataFrame, partitions: int) -> DataFrame:
     indexed = numbered.join(offsets, "_pid").select(
         "*", (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_rn")).alias("_pos")
     )
-    cur = indexed.select(
-        "airline", "departure_delay", "tail_number", "flight_date", "_pos"
-    )
+    cur = indexed.drop("_pid", "_rn", "_off")
     prev = indexed.select(
-        F.col("tail_number").alias("p_tail"),
-        F.col("flight_date").alias("p_date"),
-        F.col("arrival_delay").alias("prev_arrival_delay"),
+        F.col("tail_number").alias("_p_tail"),
+        F.col("flight_date").alias("_p_date"),
+        *[F.col(c).alias(f"prev_{c}") for c in carry],
         (F.col("_pos") + 1).alias("_pos"),
     )
-    return cur.join(prev, "_pos").where(
-        (F.col("tail_number") == F.col("p_tail")) & (F.col("flight_date") == F.col("p_date"))
+    joined = cur.join(prev, "_pos").where(
+        (F.col("tail_number") == F.col("_p_tail")) & (F.col("flight_date") == F.col("_p_date"))
     )
+    return joined.drop("_pos", "_p_tail", "_p_date")
 
 
-def aircraft_delay_propagation(valid: DataFrame, max_window_legs: int = MAX_LEGS_PER_WINDOW) -> DataFrame:
-    """How often a late inbound leg is followed by a late departure of the same aircraft that day.
+def previous_legs(
+    valid: DataFrame, carry: list[str], max_window_legs: int = MAX_LEGS_PER_WINDOW
+) -> DataFrame:
+    """Flown legs that have an earlier leg of the same aircraft that day, with `prev_<col>` of it.
 
-    Versions are first reduced to one per flight key.  When every
+    Versions are first reduced to one per flight key, and legs are ordered
+    by scheduled departure, flight number and origin.  When every
     aircraft-day holds at most `max_window_legs` legs (checked with one
-    aggregate), a window per aircraft-day finds each leg's predecessor;
-    otherwise the sorted-index path does, which never gathers a group in
-    one task.
+    aggregate), a window per aircraft-day finds each predecessor; otherwise
+    a sorted-index path does, which never gathers a group in one task.
     """
-    legs = _flown_legs(latest_versions(valid)).select(
-        "airline", "departure_delay", "arrival_delay", *_LEG_ORDER
-    )
+    legs = _flown_legs(latest_versions(valid))
     largest = (
         legs.groupBy("tail_number", "flight_date").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
     )
     if largest is None or largest <= max_window_legs:
-        paired = _pairs_by_window(legs)
-    else:
-        paired = _pairs_by_sorted_index(legs, legs.sparkSession.sparkContext.defaultParallelism * 4)
+        return _pairs_by_window(legs, carry)
+    return _pairs_by_sorted_index(legs, carry, legs.sparkSession.sparkContext.defaultParallelism * 4)
+
+
+def aircraft_delay_propagation(valid: DataFrame, max_window_legs: int = MAX_LEGS_PER_WINDOW) -> DataFrame:
+    """How often a late inbound leg is followed by a late departure of the same aircraft that day."""
+    paired = previous_legs(valid, ["arrival_delay"], max_window_legs)
     late_in = F.coalesce(F.col("prev_arrival_delay") >= 15, F.lit(False))
     late_out = F.coalesce(F.col("departure_delay") >= 15, F.lit(False))
     return paired.groupBy("airline").agg(
@@ -159,6 +160,62 @@ def aircraft_delay_propagation(valid: DataFrame, max_window_legs: int = MAX_LEGS
     )
 
 
+def _clock_minutes(text: Column) -> Column:
+    """Minutes after midnight of an HHMM text (2400 is midnight), null unless four ASCII digits."""
+    ok = text.rlike(r"^[0-9]{4}$")
+    minutes = F.substring(text, 1, 2).cast("int") * 60 + F.substring(text, 3, 2).cast("int")
+    return F.when(ok, minutes % F.lit(1440))
+
+
+def _gap(later: Column, earlier: Column) -> Column:
+    """Minutes from one local clock time to a later one, wrapping past midnight."""
+    return (later - earlier + F.lit(1440)) % F.lit(1440)
+
+
+TURN_SHORT_MINUTES = 30
+
+
+def airport_turnaround_minutes(valid: DataFrame, max_window_legs: int = MAX_LEGS_PER_WINDOW) -> DataFrame:
+    """Ground time between an aircraft's arrival at an airport and its next departure from it.
+
+    A turn is a leg whose previous leg that day (same aircraft) arrived at
+    the airport it departs from.  Both clock times are local to that
+    airport, so their difference needs no time zone; a turn past midnight
+    wraps.  Per airport: turns, mean scheduled and actual ground minutes,
+    and turns shorter than 30 minutes on the ground.
+    """
+    paired = previous_legs(
+        valid, ["destination_airport", "scheduled_arrival", "arrival_time"], max_window_legs
+    ).where(F.col("prev_destination_airport") == F.col("origin_airport"))
+    scheduled = _gap(_clock_minutes(F.col("scheduled_departure")), _clock_minutes(F.col("prev_scheduled_arrival")))
+    actual = _gap(_clock_minutes(F.col("departure_time")), _clock_minutes(F.col("prev_arrival_time")))
+    return paired.groupBy(F.col("origin_airport").alias("airport")).agg(
+        F.count(F.lit(1)).alias("turns"),
+        F.avg(scheduled).alias("mean_scheduled_minutes"),
+        F.avg(actual).alias("mean_actual_minutes"),
+        _flag(F.coalesce(actual < TURN_SHORT_MINUTES, F.lit(False))).alias("short_turns"),
+    )
+
+
+def airline_delay_cause_trend(valid: DataFrame) -> DataFrame:
+    """Per airline, month and cause: flights that cause delayed and its minutes."""
+    per = valid.groupBy(
+        code("airline").alias("airline"),
+        F.year("flight_date").alias("year"),
+        F.month("flight_date").alias("month"),
+    ).agg(
+        *[_flag(zero_if_null(c) > 0).alias(f"{c}_n") for c in CAUSE_COLUMNS],
+        *[F.coalesce(F.sum(F.col(c).cast("long")), F.lit(0)).alias(c) for c in CAUSE_COLUMNS],
+    )
+    triples = ", ".join(f"'{c.upper()}', `{c}_n`, `{c}`" for c in CAUSE_COLUMNS)
+    long = per.selectExpr(
+        "airline", "year", "month", f"stack({len(CAUSE_COLUMNS)}, {triples}) AS (reason, flights, minutes)"
+    )
+    return long.select(
+        "airline", "year", "month", "reason", F.col("flights").cast("long"), F.col("minutes").cast("long")
+    )
+
+
 def taxi_out_by_airport(valid: DataFrame) -> DataFrame:
     return (
         valid.where(F.col("taxi_out").isNotNull())

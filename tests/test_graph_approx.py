@@ -173,3 +173,57 @@ def test_delay_propagation_paths_agree(spark, sf01):
     by_window = sorted(tuple(r) for r in aircraft_delay_propagation(valid).collect())
     by_index = sorted(tuple(r) for r in aircraft_delay_propagation(valid, max_window_legs=0).collect())
     assert by_window == by_index and by_window
+
+
+def _none_first(v):
+    return (v is not None, v)
+
+
+def _minutes(text):
+    if text is None or len(text) != 4 or not text.isascii() or not text.isdigit():
+        return None
+    return (int(text[:2]) * 60 + int(text[2:])) % 1440
+
+
+def test_turnaround_matches_python_pairing(spark, sf01):
+    from skytally.operators.analytics import airport_turnaround_minutes
+
+    valid = cleaning.valid_flights(spark.read.parquet(f"{sf01}/flights.parquet"))
+    legs = cleaning.latest_versions(valid).where(
+        ~F.coalesce(F.col("cancelled") == 1, F.lit(False))
+        & F.col("tail_number").isNotNull()
+        & (F.col("tail_number") != "")
+    ).collect()
+    days = defaultdict(list)
+    for r in legs:
+        days[(r["tail_number"], r["flight_date"])].append(r)
+    per = defaultdict(lambda: [0, [], [], 0])
+    for group in days.values():
+        group.sort(key=lambda r: (_none_first(r["scheduled_departure"]), _none_first(r["flight_number"]), _none_first(r["origin_airport"])))
+        for prev, cur in zip(group, group[1:]):
+            if prev["destination_airport"] is None or prev["destination_airport"] != cur["origin_airport"]:
+                continue
+            acc = per[cur["origin_airport"]]
+            acc[0] += 1
+            a, b = _minutes(cur["scheduled_departure"]), _minutes(prev["scheduled_arrival"])
+            if a is not None and b is not None:
+                acc[1].append((a - b) % 1440)
+            a, b = _minutes(cur["departure_time"]), _minutes(prev["arrival_time"])
+            if a is not None and b is not None:
+                acc[2].append((a - b) % 1440)
+                acc[3] += (a - b) % 1440 < 30
+    want = {
+        k: (v[0], sum(v[1]) / len(v[1]) if v[1] else None, sum(v[2]) / len(v[2]) if v[2] else None, v[3])
+        for k, v in per.items()
+    }
+    for threshold in (100_000, 0):
+        got = {
+            r["airport"]: (r["turns"], r["mean_scheduled_minutes"], r["mean_actual_minutes"], r["short_turns"])
+            for r in airport_turnaround_minutes(valid, threshold).collect()
+        }
+        assert set(got) == set(want)
+        for k in want:
+            g, w = got[k], want[k]
+            assert g[0] == w[0] and g[3] == w[3]
+            for x, y in zip(g[1:3], w[1:3]):
+                assert (x is None and y is None) or abs(x - y) < 1e-9
