@@ -303,3 +303,50 @@ def cause_events(valid: DataFrame) -> DataFrame:
         "origin_airport",
         f"stack({len(CAUSE_COLUMNS)}, {pairs}) AS (reason, minutes)",
     ).where(F.col("minutes") > 0)
+
+
+# Named building blocks of the report jobs, for use on their own.
+
+
+def filter_after_watermark(valid: DataFrame, watermark) -> DataFrame:
+    """Flights dated strictly after a report's watermark: the batch its next refresh adds."""
+    return valid.where(F.col("flight_date") > F.lit(watermark))
+
+
+def filter_not_cancelled(valid: DataFrame) -> DataFrame:
+    """Flights that were not cancelled (null counts as not cancelled); diverted flights stay."""
+    return valid.where(zero_if_null("cancelled") == 0)
+
+
+def filter_on_time_departure(valid: DataFrame) -> DataFrame:
+    """Flights that left on time: departure delay at most 0, a blank delay counting as 0."""
+    return valid.where(zero_if_null("departure_delay") <= 0)
+
+
+def explode_endpoints(flights: DataFrame) -> DataFrame:
+    """Two rows per flight, (airline, origin) and (airline, destination); equal ends give two rows."""
+    return flights.select(
+        code("airline").alias("airline"),
+        F.explode(F.array(code("origin_airport"), code("destination_airport"))).alias("airport"),
+    )
+
+
+def unpivot_delay_causes(flights: DataFrame, positive_only: bool = True) -> DataFrame:
+    """One (reason, minutes) row per flight and delay cause, keeping positive minutes by default."""
+    pairs = ", ".join(f"'{c.upper()}', `{c}`" for c in CAUSE_COLUMNS)
+    rows = flights.selectExpr(f"stack({len(CAUSE_COLUMNS)}, {pairs}) AS (reason, minutes)")
+    return rows.where(F.col("minutes") > 0) if positive_only else rows
+
+
+def batch_date_range(batch: DataFrame) -> DataFrame:
+    """First and last flight date of a batch, with its size; null dates for an empty batch."""
+    return batch.agg(
+        F.min("flight_date").alias("date_from"),
+        F.max("flight_date").alias("date_to"),
+        F.count(F.lit(1)).alias("rows"),
+    )
+
+
+def merge_state(saved: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Saved totals plus the totals of new flights, summed per report and key."""
+    return sum_state(saved.select(*STATE_COLUMNS).unionByName(fresh.select(*STATE_COLUMNS)))

@@ -231,6 +231,20 @@ def run_concurrently(writes: Sequence[Callable[[], None]], max_parallel: int = 6
             f.result()
 
 
+def refresh_report(
+    spark: SparkSession,
+    flights: DataFrame,
+    store: DataFrame,
+    state: DataFrame,
+    root: str,
+    name: str,
+    run_date: dt.date | None = None,
+) -> DataFrame:
+    """Refresh one report; returns its merged full report.  Other reports keep their rows."""
+    result = refresh_reports(spark, flights, store, state, root, run_date=run_date, only=[name])
+    return result.full_report(name)
+
+
 def publish_reports(state: DataFrame, rows: Sequence[StoreRow], base: str) -> None:
     """Write each report in full to its path_all and its top N to its path, as CSV with a header.
 

@@ -177,3 +177,26 @@ def test_invalid_rows_are_quarantined(spark):
         (1, "impossible_date"), (2, "impossible_date"), (3, "missing_required"), (4, "missing_required"),
     ]
     assert [r["flight_number"] for r in cleaning.valid_flights(raw).collect()] == [5]
+
+
+def test_named_building_blocks(spark):
+    valid = cleaning.valid_flights(edge_flights(spark))
+    assert reports.filter_after_watermark(valid, dt.date(2024, 1, 2)).count() == 2
+    assert reports.filter_not_cancelled(valid).count() == 6
+    assert reports.filter_on_time_departure(valid).count() == 5
+    ends = reports.explode_endpoints(reports.filter_on_time_departure(valid))
+    assert ends.count() == 10
+    causes = reports.unpivot_delay_causes(valid)
+    assert sorted((r["reason"], r["minutes"]) for r in causes.collect()) == sorted(
+        [("AIR_SYSTEM_DELAY", 5), ("AIRLINE_DELAY", 35), ("AIRLINE_DELAY", 20),
+         ("LATE_AIRCRAFT_DELAY", 100), ("WEATHER_DELAY", 40)]
+    )
+    rng = reports.batch_date_range(reports.filter_after_watermark(valid, dt.date(2024, 1, 2))).first()
+    assert (rng["date_from"], rng["date_to"], rng["rows"]) == (dt.date(2024, 1, 8), dt.date(2024, 1, 9), 2)
+    empty = reports.batch_date_range(reports.filter_after_watermark(valid, dt.date(2025, 1, 1))).first()
+    assert empty["date_from"] is None and empty["rows"] == 0
+    first = reports.state_from_flights(cleaning.valid_flights(edge_flights(spark, True)))
+    later = reports.state_from_flights(reports.filter_after_watermark(valid, dt.date(2024, 1, 2)))
+    merged = reports.merge_state(first, later)
+    for name in REPORT_NAMES:
+        assert as_dict(reports.finish_report(merged, name), name) == BOTH[name]
