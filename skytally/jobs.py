@@ -13,7 +13,6 @@ import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skytally.operators import analytics as A
 from skytally.operators import cleaning, reports
@@ -101,34 +100,42 @@ def load_airports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def airport_departures(spark: SparkSession, folder: str) -> DataFrame:
+    """Departures per origin airport over all valid flights, cancelled included."""
     return reports.report_from_flights(_valid(spark, folder), TOP_AIRPORTS)
 
 
 def airline_operated_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights not cancelled per airline over all valid flights."""
     return reports.report_from_flights(_valid(spark, folder), ON_TIME_AIRLINES)
 
 
 def airline_airport_on_time(spark: SparkSession, folder: str) -> DataFrame:
+    """On-time departures per (airline, airport), crediting both ends of each flight."""
     return reports.report_from_flights(_valid(spark, folder), TOP_AIRLINES_AND_AIRPORTS)
 
 
 def weekday_mean_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean arrival delay per stated weekday; a blank delay counts as 0."""
     return reports.report_from_flights(_valid(spark, folder), FLIGHTS_BY_DAY_OF_WEEK)
 
 
 def delay_cause_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights delayed by each cause (positive minutes); causes that never occur are absent."""
     return reports.report_from_flights(_valid(spark, folder), DELAY_REASONS)
 
 
 def delay_cause_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Each cause's whole-number percentage of all cause minutes; always five rows."""
     return reports.report_from_flights(_valid(spark, folder), DELAY_PERCENTS)
 
 
 def delay_cause_minutes(spark: SparkSession, folder: str) -> DataFrame:
+    """Total minutes per delay cause; always five rows."""
     return reports.cause_minutes(_valid(spark, folder))
 
 
 def delay_cause_events(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per valid flight and cause with positive minutes."""
     return reports.cause_events(_valid(spark, folder))
 
 
@@ -187,26 +194,32 @@ def _refresh_one(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def refresh_airport_departures(spark: SparkSession, folder: str) -> DataFrame:
+    """Incrementally refresh departures per airport; returns the merged full report."""
     return _refresh_one(spark, folder, TOP_AIRPORTS)
 
 
 def refresh_airline_operated_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """Incrementally refresh operated flights per airline; returns the merged full report."""
     return _refresh_one(spark, folder, ON_TIME_AIRLINES)
 
 
 def refresh_airline_airport_on_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Incrementally refresh on-time credits per (airline, airport); returns the merged report."""
     return _refresh_one(spark, folder, TOP_AIRLINES_AND_AIRPORTS)
 
 
 def refresh_weekday_mean_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Incrementally refresh the weekday mean arrival delay from saved sums and counts."""
     return _refresh_one(spark, folder, FLIGHTS_BY_DAY_OF_WEEK)
 
 
 def refresh_delay_cause_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Incrementally refresh flights per delay cause; returns the merged full report."""
     return _refresh_one(spark, folder, DELAY_REASONS)
 
 
 def refresh_delay_cause_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Incrementally refresh cause shares from saved minutes; shares are recomputed."""
     return _refresh_one(spark, folder, DELAY_PERCENTS)
 
 
@@ -220,6 +233,7 @@ def rebuild_report_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconcile_report_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved totals against totals rebuilt from flights up to each watermark, with a status per key."""
     store = read_table(spark, folder, "metric_store")
     saved = read_table(spark, folder, "report_state")
     return state_plan.reconcile(saved, state_plan.rebuild_state(_valid(spark, folder), store))
@@ -234,10 +248,12 @@ def publish_reports_from_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_metric_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Every problem of the control table that would make a refresh fail or misbehave."""
     return state_plan.store_issues(read_table(spark, folder, "metric_store"))
 
 
 def late_rows_behind_watermark(spark: SparkSession, folder: str) -> DataFrame:
+    """Per report, rows loaded after its last run but dated on or before its watermark (never counted)."""
     store = read_table(spark, folder, "metric_store")
     return state_plan.late_rows(_valid(spark, folder), store)
 
@@ -251,123 +267,149 @@ def flagship(spark: SparkSession, folder: str) -> DataFrame:
 # --- analytics -------------------------------------------------------------
 
 
-
-
 def _dim(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
 
 def weekday_mean_delay_by_airline(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean arrival delay per airline and stated weekday; a blank delay counts as 0."""
     return A.weekday_mean_delay_by_airline(_valid(spark, folder))
 
 
 def departures_by_scheduled_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights, mean departure delay and share departing 15+ minutes late per scheduled hour."""
     return A.departures_by_scheduled_hour(_valid(spark, folder))
 
 
 def aircraft_daily_utilization(spark: SparkSession, folder: str) -> DataFrame:
+    """Legs flown and airborne block minutes per aircraft and day."""
     return A.aircraft_daily_utilization(_valid(spark, folder))
 
 
 def aircraft_delay_propagation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per airline, how often a late inbound leg is followed by a late departure of the same aircraft."""
     return A.aircraft_delay_propagation(_valid(spark, folder))
 
 
 def taxi_out_by_airport(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and maximum taxi-out minutes per origin airport."""
     return A.taxi_out_by_airport(_valid(spark, folder))
 
 
 def airline_airport_month_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights by airline, origin and month with airline, airport and grand subtotals."""
     return A.airline_airport_month_cube(_valid(spark, folder))
 
 
 def state_departures(spark: SparkSession, folder: str) -> DataFrame:
+    """Departures per state of the origin airport (null for unknown airports)."""
     return A.state_departures(_valid(spark, folder), _dim(spark, folder, "airports"))
 
 
 def great_circle_distance_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Reported route distances against the great-circle distance between the airports."""
     return A.great_circle_distance_check(_valid(spark, folder), _dim(spark, folder, "airports"))
 
 
 def airline_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Volume, cancellation, diversion, on-time arrival and mean arrival delay per airline, with its name."""
     return A.airline_scorecard(_valid(spark, folder), _dim(spark, folder, "airlines"))
 
 
 def distinct_tails_per_airline(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact number of distinct aircraft flown per airline."""
     return A.distinct_tails_per_airline(_valid(spark, folder))
 
 
 def airport_report_with_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Departures per origin airport with the airport's name, city and state."""
     return A.airport_report_with_names(_valid(spark, folder), _dim(spark, folder, "airports"))
 
 
 def airline_report_with_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Operated flights per airline with the carrier's name."""
     operated = reports.report_from_flights(_valid(spark, folder), ON_TIME_AIRLINES)
     return A.airline_report_with_names(operated, _dim(spark, folder, "airlines"))
 
 
 def top_airlines_per_airport(spark: SparkSession, folder: str) -> DataFrame:
+    """The three airlines with the most on-time credits at each airport."""
     credits = reports.report_from_flights(_valid(spark, folder), TOP_AIRLINES_AND_AIRPORTS)
     return A.top_airlines_per_airport(credits)
 
 
 def route_flight_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights, cancellations and mean arrival delay per directed route."""
     return A.route_flight_counts(_valid(spark, folder))
 
 
 def busiest_routes_top_n(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
+    """The n directed routes with the most valid flights, ranked."""
     return A.busiest_routes_top_n(_valid(spark, folder), n)
 
 
 def monthly_airline_on_time_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly on-time arrival rate per airline over arrived flights."""
     return A.monthly_airline_on_time_rate(_valid(spark, folder))
 
 
 def daily_airport_departures(spark: SparkSession, folder: str) -> DataFrame:
+    """Departures and cancellations per origin airport and day."""
     return A.daily_airport_departures(_valid(spark, folder))
 
 
 def rolling_7day_airport_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Trailing seven-day mean departure delay per origin airport and day."""
     return A.rolling_7day_airport_delay(_valid(spark, folder))
 
 
 def cancellation_rate_by_airline_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly cancellation rate per airline."""
     return A.cancellation_rate_by_airline_month(_valid(spark, folder))
 
 
 def cancellation_reasons_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Cancelled flights per month and cancellation reason."""
     return A.cancellation_reasons_by_month(_valid(spark, folder))
 
 
 def delay_cause_shares_by_airline(spark: SparkSession, folder: str) -> DataFrame:
+    """Each airline's split of cause minutes into whole-number percentages."""
     return A.delay_cause_shares_by_airline(_valid(spark, folder))
 
 
 def airline_share_by_airport(spark: SparkSession, folder: str) -> DataFrame:
+    """Each airline's share of departures at each origin airport."""
     return A.airline_share_by_airport(_valid(spark, folder))
 
 
 def departure_delay_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Departure delays in 15-minute buckets per airline."""
     return A.departure_delay_histogram(_valid(spark, folder))
 
 
 def delay_cause_sum_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Per airline, flights whose five cause minutes do not add up to their arrival delay."""
     return A.delay_cause_sum_check(_valid(spark, folder))
 
 
 def weekday_mismatch_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid rows whose stated weekday contradicts their date."""
     return A.weekday_mismatch_audit(_valid(spark, folder))
 
 
 def orphan_airport_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Airport codes used by flights but unknown to the airport dimension, with usage counts."""
     return A.orphan_airport_codes(_flights(spark, folder), _dim(spark, folder, "airports"))
 
 
 def orphan_airline_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Carrier codes unknown to the airline dimension, and whether a trimmed upper-case form is known."""
     return A.orphan_airline_codes(_flights(spark, folder), _dim(spark, folder, "airlines"))
 
 
 def file_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered file: rows, invalid rows, repeated rows and load time range."""
     return A.file_quality_summary(_flights(spark, folder))
 
 
@@ -385,6 +427,7 @@ def scan_flight_files(spark: SparkSession, folder: str, strict: bool = False) ->
 
 
 def landing_file_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per raw landing file: separator, header check, data, blank and malformed lines."""
     from skytally.sources.landing import file_profile
 
     return file_profile(read_table(spark, folder, "landing_lines"))
@@ -394,18 +437,21 @@ def landing_file_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_arrival_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of arrival delay per airline."""
     from skytally.operators.approx import arrival_delay_quantiles
 
     return arrival_delay_quantiles(_valid(spark, folder))
 
 
 def approx_distinct_tails_per_airline(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate number of distinct aircraft per airline (HyperLogLog++)."""
     from skytally.operators.approx import approx_distinct_tails
 
     return approx_distinct_tails(_valid(spark, folder))
 
 
 def approx_top_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """Routes holding at least 0.2% of all valid flights, with their counts."""
     from skytally.operators.approx import heavy_routes
 
     return heavy_routes(_valid(spark, folder))
@@ -414,24 +460,28 @@ def approx_top_routes(spark: SparkSession, folder: str) -> DataFrame:
 def stratified_flight_sample(
     spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 42
 ) -> DataFrame:
+    """A reproducible Bernoulli sample of valid flights at the same rate in every airline."""
     from skytally.operators.approx import bernoulli_sample
 
     return bernoulli_sample(_valid(spark, folder), fraction, seed)
 
 
 def route_network_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected components of the undirected route network, labelled by their smallest code."""
     from skytally.operators.graph import connected_components, route_edges
 
     return connected_components(route_edges(_valid(spark, folder)))
 
 
 def airport_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank of airports over the route network weighted by flight counts."""
     from skytally.operators.graph import pagerank, route_edges
 
     return pagerank(route_edges(_valid(spark, folder)))
 
 
 def hub_reachability_hops(spark: SparkSession, folder: str) -> DataFrame:
+    """Fewest legs from the busiest origin to every airport it reaches."""
     from skytally.operators.graph import busiest_origin, hops_from, route_edges
 
     valid = _valid(spark, folder)
@@ -479,6 +529,7 @@ def _flight_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_airport_departures(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming departures per origin airport over the landed flight rows."""
     from skytally.streaming import flights as S
 
     cp, out = _stream_dirs(spark, "stream_airport_departures", folder)
@@ -486,6 +537,7 @@ def stream_airport_departures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_delay_cause_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming flights per delay cause over the landed flight rows."""
     from skytally.streaming import flights as S
 
     cp, out = _stream_dirs(spark, "stream_delay_cause_counts", folder)
@@ -493,6 +545,7 @@ def stream_delay_cause_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_refresh_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """All six reports maintained from streamed flight rows, in long form."""
     from skytally.streaming import flights as S
 
     cp, out = _stream_dirs(spark, "stream_refresh_reports", folder)
@@ -500,6 +553,7 @@ def stream_refresh_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_dedupe_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """Streamed flight rows with exact repeats dropped, appended to a table."""
     from skytally.streaming import flights as S
 
     cp, out = _stream_dirs(spark, "stream_dedupe_flights", folder)
@@ -507,6 +561,7 @@ def stream_dedupe_flights(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_latest_flight_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The curated latest version of each flight leg, upserted per micro-batch."""
     from skytally.streaming import flights as S
 
     cp, out = _stream_dirs(spark, "stream_latest_flight_versions", folder)
@@ -514,6 +569,7 @@ def stream_latest_flight_versions(spark: SparkSession, folder: str) -> DataFrame
 
 
 def stream_daily_departures_with_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming daily departures per origin, dropping rows landed 3+ days after their date."""
     from skytally.streaming import flights as S
 
     cp, out = _stream_dirs(spark, "stream_daily_departures_with_lateness", folder)
@@ -521,6 +577,7 @@ def stream_daily_departures_with_lateness(spark: SparkSession, folder: str) -> D
 
 
 def stream_landing_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw landing files parsed as they arrive; typed rows appended, malformed lines quarantined."""
     from skytally.streaming import landing as L
 
     cp, out = _stream_dirs(spark, "stream_landing_ingest", folder)

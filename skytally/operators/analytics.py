@@ -19,7 +19,7 @@ from skytally.functions.flights import (
     scheduled_hour,
     zero_if_null,
 )
-from skytally.operators.cleaning import latest_versions, valid_flights
+from skytally.operators.cleaning import latest_versions
 from skytally.operators.ranking import ranked_top_n, top_per_group
 from skytally.schema import CAUSE_COLUMNS, RAW_COLUMNS
 from skytally.session import materialize
@@ -585,7 +585,3 @@ def file_quality_summary(raw: DataFrame) -> DataFrame:
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"),
     )
-
-
-def valid_of(raw: DataFrame) -> DataFrame:
-    return valid_flights(raw)

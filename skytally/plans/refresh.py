@@ -40,7 +40,7 @@ from skytally.operators.cleaning import valid_flights
 from skytally.operators.ranking import check_direction, top_n
 from skytally.operators.reports import batch_totals, finish_report, report, sum_state
 from skytally.plans import storage
-from skytally.schema import REPORT_NAMES, STATE_COLUMNS, STORE_COLUMNS, STORE_SCHEMA
+from skytally.schema import STATE_COLUMNS, STORE_COLUMNS, STORE_SCHEMA
 
 # A control table lists one row per report; more rows than this is not a control table.
 MAX_STORE_ROWS = 10_000
@@ -263,13 +263,3 @@ def publish_reports(state: DataFrame, rows: Sequence[StoreRow], base: str) -> No
             path = _resolve(base, r.path)
             writes.append(lambda best=best, p=path: best.write.option("header", True).csv(p))
     run_concurrently(writes)
-
-
-def committed_state(spark: SparkSession, root: str) -> DataFrame | None:
-    """The state of the newest committed version under `root`, if any."""
-    v = storage.latest_committed(spark, f"{root}/store")
-    return spark.read.parquet(f"{root}/versions/{v}/state") if v else None
-
-
-def known_reports() -> list[str]:
-    return list(REPORT_NAMES)

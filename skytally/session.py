@@ -13,15 +13,6 @@ from pyspark.sql import SparkSession
 
 OUTPUT_ROOT_CONF = "spark.skytally.outputRoot"
 
-# Settings the jobs are planned for; `recommended_conf` lists them for builders.
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-}
-
-
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

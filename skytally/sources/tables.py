@@ -116,11 +116,6 @@ def clean_airports(airports: DataFrame) -> DataFrame:
     return airports.select(*[fills[f.name].alias(f.name) for f in AIRPORT_SCHEMA.fields])
 
 
-def distinct_airports(airports: DataFrame) -> DataFrame:
-    """The airport dimension with identical repeated rows counted once."""
-    return airports.dropDuplicates()
-
-
 def scan_flights(spark: SparkSession, path: str, header: bool = True, sep: str = ",") -> DataFrame:
     """Delivered flight CSV files bound by position to the 31 flight columns.
 
