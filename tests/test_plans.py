@@ -61,3 +61,18 @@ def test_dimensions_join_aggregates_not_flights(spark, sf01):
     join_at = plan.find("Join")
     agg_at = plan.find("HashAggregate", join_at)
     assert join_at >= 0 and agg_at > join_at
+
+
+def test_report_aggregates_combine_before_the_shuffle(spark, sf01):
+    """Every exchange under a report is fed by a partial aggregate, so a hot key adds one row per task."""
+    for job in (jobs.airport_departures, jobs.airline_airport_on_time, jobs.delay_cause_counts,
+                jobs.route_flight_counts, jobs.daily_airport_departures):
+        plan = plan_text(job(spark, sf01))
+        tree = plan.split("\n\n")[0]
+        lines = [line.strip(" +-:") for line in tree.splitlines()]
+        checked = 0
+        for i, line in enumerate(lines):
+            if line.startswith("Exchange"):
+                assert lines[i + 1].startswith("HashAggregate"), (job.__name__, lines[i : i + 2])
+                checked += 1
+        assert checked >= 1, job.__name__
