@@ -10,7 +10,7 @@ block of steps.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.flights import code
@@ -82,8 +82,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> Dat
     One step is r'(v) = damping * sum_u r(u) w(u,v) / W(u) + (1 - sum_v of
     that) / N: ranks sum to 1, so the teleport share and the rank held by
     dangling vertices together are whatever the inflow leaves over.  That
-    total is a window sum over the vertex table (one row per airport), so
-    steps chain without a driver round trip.  `STEPS_PER_JOB` steps run as
+    total is one number per step, joined to every vertex as a broadcast
+    one-row table, so steps chain without a driver round trip.  `STEPS_PER_JOB` steps run as
     one job, whose result is checkpointed; iteration stops when a block of
     steps changes the ranks by less than `tol` in total.
     """
@@ -99,7 +99,6 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> Dat
         .select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("p"))
         .checkpoint()
     )
-    everything = Window.partitionBy()
     ranks = verts.select("airport", F.lit(1.0 / n).alias("rank")).checkpoint()
     for _ in range(0, MAX_ITERATIONS, STEPS_PER_JOB):
         nxt = ranks
@@ -109,12 +108,21 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> Dat
                 .groupBy(F.col("dst").alias("airport"))
                 .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
             )
-            moved = verts.join(flow, "airport", "left").select(
-                "airport", (F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("moved")
-            )
-            nxt = moved.select(
-                "airport",
-                (F.col("moved") + (F.lit(1.0) - F.sum("moved").over(everything)) / F.lit(n)).alias("rank"),
+            # The leftover mass is one number: broadcast as a one-row table on a
+            # constant key, so the vertex table is never gathered in one task.
+            leftover = flow.agg(
+                (F.lit(1.0) - F.lit(damping) * F.coalesce(F.sum("inflow"), F.lit(0.0))).alias("left")
+            ).withColumn("_k", F.lit(0))
+            nxt = (
+                verts.withColumn("_k", F.lit(0))
+                .join(F.broadcast(leftover), "_k")
+                .join(flow, "airport", "left")
+                .select(
+                    "airport",
+                    (
+                        F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0)) + F.col("left") / F.lit(n)
+                    ).alias("rank"),
+                )
             )
         nxt = nxt.checkpoint()
         delta = (
