@@ -55,6 +55,9 @@ def _per_report_rows(spark: SparkSession, names: Sequence[str], one_row: DataFra
 def pending_counts(valid: DataFrame, store: DataFrame) -> DataFrame:
     """Per report: valid flights after its watermark, with their first and last date."""
     rows = read_store(store)
+    oldest = min((r.date_to or _FLOOR for r in rows), default=_FLOOR)
+    # Coarse bound the Parquet reader can use, then the exact one.
+    valid = valid.where(F.col("year") >= F.lit(oldest.year)).where(F.col("flight_date") > F.lit(oldest))
     aggs = []
     for i, r in enumerate(rows):
         cond = F.col("flight_date") > F.lit(r.date_to or _FLOOR)
@@ -72,6 +75,13 @@ def pending_counts(valid: DataFrame, store: DataFrame) -> DataFrame:
 def late_rows(valid: DataFrame, store: DataFrame) -> DataFrame:
     """Per report: rows dated on or before its watermark but loaded after its last run day."""
     rows = read_store(store)
+    newest = max((r.date_to or _FLOOR for r in rows), default=_FLOOR)
+    first_run = min((r.date or _FLOOR for r in rows), default=_FLOOR)
+    first_cut = dt.datetime.combine(first_run + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
+    # Coarse bounds the Parquet reader can use (flight year, load time), then the exact ones.
+    valid = valid.where(F.col("year") <= F.lit(newest.year)).where(
+        F.col("loaded_at") >= F.lit(first_cut)
+    )
     aggs = []
     for i, r in enumerate(rows):
         after_run = dt.datetime.combine((r.date or _FLOOR) + dt.timedelta(days=1), dt.time())
@@ -107,7 +117,9 @@ def rebuild_state(valid: DataFrame, store: DataFrame) -> DataFrame:
     spark = valid.sparkSession
     marks = sorted({r.date_to or _FLOOR for r in rows})
     index = {m: i + 1 for i, m in enumerate(marks)}
-    upto = valid.where(F.col("flight_date") <= F.lit(marks[-1]))
+    upto = valid.where(F.col("year") <= F.lit(marks[-1].year)).where(
+        F.col("flight_date") <= F.lit(marks[-1])
+    )
     totals = batch_totals(upto, [r.metric_name for r in rows], extra=[segment_of(marks)])
     parts = []
     for r in rows:

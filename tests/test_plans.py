@@ -76,3 +76,10 @@ def test_report_aggregates_combine_before_the_shuffle(spark, sf01):
                 assert lines[i + 1].startswith("HashAggregate"), (job.__name__, lines[i : i + 2])
                 checked += 1
         assert checked >= 1, job.__name__
+
+
+def test_watermark_jobs_bound_the_scan(spark, sf01):
+    assert "GreaterThanOrEqual(year," in plan_text(jobs.pending_flight_counts(spark, sf01))
+    assert "LessThanOrEqual(year," in plan_text(jobs.reconcile_report_state(spark, sf01))
+    late = plan_text(jobs.late_rows_behind_watermark(spark, sf01))
+    assert "GreaterThanOrEqual(loaded_at," in late and "LessThanOrEqual(year," in late
