@@ -135,14 +135,21 @@ def previous_legs(
 
     Versions are first reduced to one per flight key, and legs are ordered
     by scheduled departure, flight number and origin.  When every
-    aircraft-day holds at most `max_window_legs` legs (checked with one
-    aggregate), a window per aircraft-day finds each predecessor; otherwise
-    a sorted-index path does, which never gathers a group in one task.
+    aircraft-day holds at most `max_window_legs` rows (checked with one
+    aggregate over the raw rows, an upper bound), a window per aircraft-day
+    finds each predecessor; otherwise a sorted-index path does, which never
+    gathers a group in one task.
     """
-    legs = _flown_legs(latest_versions(valid))
+    # Raw flown rows per aircraft-day bound the merged legs from above, and
+    # counting them needs only a hash aggregate over four columns.
     largest = (
-        legs.groupBy("tail_number", "flight_date").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
+        _flown_legs(valid)
+        .groupBy("tail_number", "flight_date")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.max("n"))
+        .first()[0]
     )
+    legs = _flown_legs(latest_versions(valid))
     if largest is None or largest <= max_window_legs:
         return _pairs_by_window(legs, carry)
     return _pairs_by_sorted_index(legs, carry, legs.sparkSession.sparkContext.defaultParallelism * 4)
