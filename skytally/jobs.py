@@ -600,3 +600,8 @@ def airport_turnaround_minutes(spark: SparkSession, folder: str) -> DataFrame:
 def airline_delay_cause_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Per airline, month and delay cause: flights delayed by it and its minutes."""
     return A.airline_delay_cause_trend(_valid(spark, folder))
+
+
+def route_delay_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrival delay and late share per directed route and scheduled departure hour."""
+    return A.route_delay_by_hour(_valid(spark, folder))

@@ -592,3 +592,26 @@ def file_quality_summary(raw: DataFrame) -> DataFrame:
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"),
     )
+
+
+def route_delay_by_hour(valid: DataFrame) -> DataFrame:
+    """Arrival performance per directed route and scheduled departure hour.
+
+    flights: valid rows with a valid HHMM scheduled departure; arrived: those
+    not cancelled or diverted with a known arrival delay; mean arrival delay
+    and share arriving 15+ minutes late are over arrived flights.
+    """
+    arrived = ~_is("cancelled", 1) & ~_is("diverted", 1) & F.col("arrival_delay").isNotNull()
+    return (
+        valid.withColumn("hour", scheduled_hour())
+        .where(F.col("hour").isNotNull())
+        .groupBy(*_route_groups(), "hour")
+        .agg(
+            F.count(F.lit(1)).alias("flights"),
+            _flag(arrived).alias("arrived"),
+            F.avg(F.when(arrived, F.col("arrival_delay"))).alias("mean_arrival_delay"),
+            F.try_divide(
+                _flag(arrived & (F.col("arrival_delay") >= 15)).cast("double"), _flag(arrived).cast("double")
+            ).alias("late_share"),
+        )
+    )
