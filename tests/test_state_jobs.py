@@ -69,3 +69,43 @@ def test_publishing_twice_writes_identical_files(spark, scratch):
     assert _by_path(a) == _by_path(b) and len(a) == 12
     top = _by_path(a)["top/TopAirportsByFlights.csv"]
     assert top == sorted(["airport,count", "CCC,3", "AAA,2"])
+
+
+def test_load_time_rules_do_not_depend_on_the_session_time_zone(spark, sf01):
+    from skytally import jobs
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        utc = sorted(tuple(r) for r in jobs.late_rows_behind_watermark(spark, sf01).collect())
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        local = sorted(tuple(r) for r in jobs.late_rows_behind_watermark(spark, sf01).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == local
+
+
+def _rows_of(state, names):
+    return sorted(tuple(x) for x in state.where(state.metric_name.isin(names)).collect())
+
+
+def test_single_report_refresh_leaves_the_others_alone(spark, scratch):
+    from skytally.plans import refresh
+
+    saved = reports.state_from_flights(cleaning.valid_flights(edge_flights(spark, first_batch_only=True)))
+    rows = [(n, 2, "desc", D(2024, 1, 3), D(2024, 1, 1), D(2024, 1, 2), f"top/{n}", f"all/{n}")
+            for n in REPORT_NAMES]
+    store = spark.createDataFrame(rows, STORE_SCHEMA)
+    result = refresh.refresh_reports(
+        spark, edge_flights(spark), store, saved, f"{scratch}/one", run_date=D(2024, 1, 10),
+        only=["TopAirportsByFlights"],
+    )
+    after = {r["metric_name"]: tuple(r) for r in result.store.collect()}
+    for r in rows:
+        if r[0] == "TopAirportsByFlights":
+            assert after[r[0]][3:6] == (D(2024, 1, 10), D(2024, 1, 8), D(2024, 1, 9))
+        else:
+            assert after[r[0]] == r
+    untouched = [n for n in REPORT_NAMES if n != "TopAirportsByFlights"]
+    assert _rows_of(result.state, untouched) == _rows_of(saved, untouched)
+    full = {r["airport"]: r["count"] for r in result.full_report("TopAirportsByFlights").collect()}
+    assert full == {"CCC": 3, "AAA": 2, "BBB": 2}
