@@ -470,7 +470,7 @@ def route_network_components(spark: SparkSession, folder: str) -> DataFrame:
     """Connected components of the undirected route network, labelled by their smallest code."""
     from skytally.operators.graph import connected_components, route_edges
 
-    return connected_components(route_edges(_valid(spark, folder)))
+    return connected_components(route_edges(_valid(spark, folder))).withColumnRenamed("vertex", "airport")
 
 
 def airport_pagerank(spark: SparkSession, folder: str) -> DataFrame:

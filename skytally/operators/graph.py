@@ -10,13 +10,14 @@ block of steps.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.flights import code
-from skytally.session import ensure_checkpoint_dir
+from skytally.session import ensure_checkpoint_dir, materialize
 
-MAX_ITERATIONS = 200
 STEPS_PER_JOB = 5
 
 
@@ -43,37 +44,47 @@ def _vertices(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label every vertex with the smallest code of its undirected component.
-
-    Min-label propagation: each round a vertex takes the smallest label among
-    itself and its neighbours; it stops when no label changes.
+    """(vertex, component): every vertex with the smallest one of its undirected component.
+
+    `edges` holds two columns of one orderable type, `src` and `dst`.  Each
+    round turns the edges into stars twice: first every vertex hands its
+    larger neighbours to the smallest neighbour it knows, then every vertex
+    hands its smaller ones to the smallest of them.  Both steps keep the
+    components and shorten long chains quickly, so the rounds grow with the
+    logarithm of the longest path; the loop ends when a round changes nothing.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
-    und = (
-        edges.select("src", "dst")
-        .union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    known = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    vertices = known.select(F.col("src").alias("vertex")).union(known.select("dst")).distinct()
+    links = materialize(
+        known.where("src <> dst")
+        .select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
         .distinct()
-        .checkpoint()
     )
-    labels = _vertices(edges).select("airport", F.col("airport").alias("component")).checkpoint()
-    for _ in range(MAX_ITERATIONS):
-        offers = und.join(labels, und["src"] == labels["airport"]).select(
-            F.col("dst").alias("airport"), F.col("component").alias("offer")
-        )
-        nxt = (
-            labels.join(offers, "airport", "left")
-            .groupBy("airport")
-            .agg(F.min("component").alias("component"), F.min("offer").alias("offer"))
-            .select("airport", F.least("component", F.coalesce("offer", "component")).alias("component"))
-            .checkpoint()
+    before = None
+    while True:
+        both = links.union(links.select("v", "u"))
+        lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        links = (
+            both.join(lowest, "u")
+            .where("v > u")
+            .select(F.col("v").alias("u"), F.col("m").alias("v"))
+            .distinct()
         )
-        changed = nxt.join(labels.withColumnRenamed("component", "old"), "airport").where(
-            F.col("component") != F.col("old")
+        lowest = links.groupBy("u").agg(F.min("v").alias("m"))
+        links = materialize(
+            links.join(lowest, "u")
+            .where("v <> m")
+            .select(F.col("v").alias("u"), F.col("m").alias("v"))
+            .union(lowest)
+            .distinct()
         )
-        labels = nxt
-        if changed.limit(1).count() == 0:
+        now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
+        if now == before:
             break
-    return labels
+        before = now
+    return vertices.join(links, vertices["vertex"] == links["u"], "left").select(
+        "vertex", F.coalesce("v", "vertex").alias("component")
+    )
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
@@ -100,7 +111,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> Dat
         .checkpoint()
     )
     ranks = verts.select("airport", F.lit(1.0 / n).alias("rank")).checkpoint()
-    for _ in range(0, MAX_ITERATIONS, STEPS_PER_JOB):
+    while True:
         nxt = ranks
         for _ in range(STEPS_PER_JOB):
             flow = (
@@ -143,7 +154,7 @@ def hops_from(edges: DataFrame, source: str) -> DataFrame:
     adj = edges.select("src", "dst").distinct().checkpoint()
     seen = spark.createDataFrame([(source, 0)], "airport string, hops int").checkpoint()
     frontier = seen
-    for depth in range(1, MAX_ITERATIONS + 1):
+    for depth in count(1):
         nxt = (
             frontier.join(adj, frontier["airport"] == adj["src"])
             .select(F.col("dst").alias("airport"))
