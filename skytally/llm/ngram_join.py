@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.llm.store import saved
+from skytally.llm.store import saved, summed
 from skytally.llm.words import shingle_sets, words
 from skytally.operators.graph import connected_components
 
@@ -47,38 +47,13 @@ def _rarity(docs: DataFrame, size: int, bits: int) -> np.ndarray:
     The vector has a fixed length.  It only orders shingles, so buckets that
     several shingles share cost time, not links.
     """
-    part = 1 << 14
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << bits, np.int64)
-        for batch in batches:
-            for found in words(batch.column(0)):
-                sets = [s for s in shingle_sets(found, size)]
-                total += np.bincount(
-                    (np.concatenate(sets) & np.uint64(len(total) - 1)).astype(np.int64), minlength=len(total)
-                )
-        total = total.astype(np.int32).reshape(-1, min(part, len(total)))
-        yield pa.RecordBatch.from_pydict(
-            {"part": pa.array(range(len(total)), pa.int32()), "counts": [x.tobytes() for x in total]}
-        )
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for k, v in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                counts = np.frombuffer(v, np.int32).astype(np.int64)
-                total[k] = total.get(k, 0) + counts
-        yield pa.RecordBatch.from_pydict(
-            {"part": pa.array(total, pa.int32()), "counts": pa.array([v.tobytes() for v in total.values()], pa.binary())}
-        )
+    def count(batch: pa.RecordBatch, total: np.ndarray) -> None:
+        for found in words(batch.column(0)):
+            every = np.concatenate(list(shingle_sets(found, size)))
+            total += np.bincount((every & np.uint64(len(total) - 1)).astype(np.int64), minlength=len(total))
 
-    schema = "part int, counts binary"
-    rows = docs.select("text").mapInArrow(count, schema).repartition("part").mapInArrow(add, schema).collect()
-    out = np.zeros(1 << bits, np.int64)
-    for r in rows:
-        counts = np.frombuffer(r["counts"], np.int64)
-        out[r["part"] * len(counts) : (r["part"] + 1) * len(counts)] = counts
-    return np.minimum(out, 2**32 - 1).astype(np.uint32)
+    return np.minimum(summed(docs.select("text"), count, 1 << bits), 2**32 - 1).astype(np.uint32)
 
 
 def _shingled(docs: DataFrame, size: int, percent: int, rarity: np.ndarray) -> DataFrame:

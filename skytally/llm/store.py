@@ -1,11 +1,16 @@
-"""Intermediate tables in the folder that all executors share."""
+"""Intermediate tables in the shared folder, and count vectors summed over all tasks."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+PART = 1 << 14
+
 
 def shared_folder(spark: SparkSession, name: str) -> str:
     """A new folder name below the session's shared checkpoint folder."""
@@ -24,3 +29,40 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = shared_folder(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def summed(df: DataFrame, count: Callable[[pa.RecordBatch, np.ndarray], None], length: int) -> np.ndarray:
+    """Add up a vector of counts of fixed length over all rows of `df`.
+
+    `count(batch, vector)` adds one Arrow batch to its task's vector.  The
+    vectors are cut into parts and each part is summed in one task, so what
+    is shuffled depends on tasks times `length`, never on the rows, and the
+    driver gets `length` numbers.
+    """
+    length_up = -(-length // PART) * PART
+
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(length_up, np.int64)
+        for batch in batches:
+            count(batch, total[:length])
+        for k, part in enumerate(total.reshape(-1, PART)):
+            if part.any():
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([k], pa.int32()), pa.array([part.tobytes()], pa.binary())], names=["part", "counts"]
+                )
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for k, v in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                total[k] = total.get(k, 0) + np.frombuffer(v, np.int64)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(total), pa.int32()), pa.array([v.tobytes() for v in total.values()], pa.binary())],
+            names=["part", "counts"],
+        )
+
+    schema = "part int, counts binary"
+    out = np.zeros(length_up, np.int64)
+    for row in df.mapInArrow(counts, schema).repartition("part").mapInArrow(add, schema).collect():
+        out[row["part"] * PART : (row["part"] + 1) * PART] = np.frombuffer(row["counts"], np.int64)
+    return out[:length]

@@ -57,10 +57,21 @@ class Words:
     first: int
     hashes: np.ndarray
     bounds: np.ndarray
+    data: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
 
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
+    def endings(self, groups: int) -> np.ndarray:
+        """A group number for each word, given by its last three bytes."""
+        code = np.zeros(len(self.starts), np.uint64)
+        for back in (1, 2, 3):
+            at = self.ends - back
+            code = code * np.uint64(256) + np.where(at >= self.starts, _LOWER[self.data[np.maximum(at, 0)]], 0)
+        return (mix(code) % np.uint64(groups)).astype(np.int64)
+
 
 def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, bytes, offsets) of runs of rows that hold about `limit` bytes; null is empty."""
@@ -84,7 +95,8 @@ def words(column: pa.Array) -> Iterator[Words]:
     for first, data, offsets in slices(column):
         n = len(data)
         if not n:
-            yield Words(first, np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64))
+            none = np.zeros(0, np.int64)
+            yield Words(first, np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), data, none, none)
             continue
         _grow(n)
         inside = ~_SPACE[data]
@@ -97,7 +109,7 @@ def words(column: pa.Array) -> Iterator[Words]:
         sums = np.zeros(n + 1, np.uint64)
         np.cumsum(_BYTE[data] * _powers[:n], out=sums[1:])
         hashes = mix((sums[ends] - sums[starts]) * _inverse[starts])
-        yield Words(first, hashes, np.searchsorted(starts, offsets))
+        yield Words(first, hashes, np.searchsorted(starts, offsets), data, starts, ends)
 
 
 def combine(hashes: np.ndarray, offsets: list[int]) -> np.ndarray:
