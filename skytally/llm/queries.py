@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.llm.class_model import class_model_scores
@@ -88,20 +88,20 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and places of the secrets in every document."""
-    fixed = ("assign", "access", "hex")
-    places = F.transform("secrets", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
-    named = F.transform(
-        F.filter("secrets", lambda s: s["kind"].isin(*fixed)),
-        lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]),
-    )
+
+    def places(kinds: list[str]) -> Column:
+        return F.filter("secrets", lambda s: s["kind"].isin(kinds))
+
+    def listed(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
     return find_secrets(_read(spark, folder, "documents")).select(
         "doc_id",
-        *(
-            F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}")
-            for k in fixed
-        ),
-        F.sha2(F.array_join(named, ","), 256).alias("base_sha256"),
-        F.array_join(places, ",").alias("spans"),
+        F.size(places(["assign"])).cast("long").alias("n_assign"),
+        F.size(places(["access"])).cast("long").alias("n_access"),
+        F.size(places(["hex"])).cast("long").alias("n_hex"),
+        F.sha2(listed(places(["assign", "access", "hex"])), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
     )
 
 
