@@ -25,10 +25,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.llm.store import saved, summed
-from skytally.llm.words import shingle_sets, words
+from skytally.llm.words import mix, shingle_sets, words
 from skytally.operators.graph import connected_components
 
-SKETCH_BITS = 20
+SKETCH_BITS = 24
+FILTER_BITS = 23
 BLOCK_SETS = 512
 BLOCK_SHINGLES = 1 << 20
 COLUMNS = 1 << 12
@@ -42,7 +43,7 @@ def _name(shingles: np.ndarray) -> int:
 
 
 def _rarity(docs: DataFrame, size: int, bits: int) -> np.ndarray:
-    """How many shingles of all documents fall into each of 2**bits buckets of their hash.
+    """How many shingles of all documents fall into each of 2**bits buckets of their hash, up to 255.
 
     The vector has a fixed length.  It only orders shingles, so buckets that
     several shingles share cost time, not links.
@@ -51,9 +52,32 @@ def _rarity(docs: DataFrame, size: int, bits: int) -> np.ndarray:
     def count(batch: pa.RecordBatch, total: np.ndarray) -> None:
         for found in words(batch.column(0)):
             every = np.concatenate(list(shingle_sets(found, size)))
-            total += np.bincount((every & np.uint64(len(total) - 1)).astype(np.int64), minlength=len(total))
+            at, n = np.unique((every & np.uint64(len(total) - 1)).astype(np.int64), return_counts=True)
+            total[at] = np.minimum(total[at] + n, 255)
 
-    return np.minimum(summed(docs.select("text"), count, 1 << bits), 2**32 - 1).astype(np.uint32)
+    return summed(docs.select("text"), count, 1 << bits, np.uint8)
+
+
+def _only(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """Drop most rows of `texts` whose doc_id is not in `ids`, before they are shuffled.
+
+    A bitmap of fixed length stands for the ids, so some others may stay.
+    """
+
+    def place(column: pa.Array) -> np.ndarray:
+        known = column.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+        return (mix(known) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+
+    def mark(batch: pa.RecordBatch, total: np.ndarray) -> None:
+        total[place(batch.column(0))] = 1
+
+    sent = texts.sparkSession.sparkContext.broadcast(summed(ids, mark, 1 << FILTER_BITS, np.int8) > 0)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(sent.value[place(batch.column("doc_id"))]))
+
+    return texts.mapInArrow(rows, texts.schema)
 
 
 def _shingled(docs: DataFrame, size: int, percent: int, rarity: np.ndarray) -> DataFrame:
@@ -194,11 +218,11 @@ def jaccard_components(
         F.count(F.lit(1)).alias("copies"),
         F.first("n_shingles").alias("n"),
     )
-    listed = rows.select("set_id", F.explode("rare").alias("shingle")).distinct()
+    listed = rows.select("set_id", F.explode("rare").alias("shingle"))
     chain = Window.partitionBy("shingle").orderBy("set_id")
     near = (
         listed.select("set_id", F.lag("set_id").over(chain).alias("other"))
-        .where("other is not null")
+        .where("other <> set_id")
         .distinct()
     )
     families = connected_components(near.select(F.col("set_id").alias("src"), F.col("other").alias("dst")))
@@ -213,6 +237,7 @@ def jaccard_components(
             F.ceil(F.count(F.lit(1)) / F.lit(BLOCK_SETS)), F.ceil(F.sum("n") / F.lit(BLOCK_SHINGLES))
         ).alias("blocks")
     )
+    texts = _only(docs.select(F.col("doc_id").cast("long"), "text"), members.select("first_id"))
     placed = (
         members.join(blocks, "family")
         .withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks"))
@@ -227,7 +252,6 @@ def jaccard_components(
             "first_id",
         )
     )
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
     blocks = texts.join(placed, F.col("doc_id").eqNullSafe(F.col("first_id")))
     forest = saved(_products(blocks, size, percent), "links")
     linked = connected_components(forest.where("src <> dst"))

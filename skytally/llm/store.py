@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-PART = 1 << 14
+PART = 1 << 15
 
 
 def shared_folder(spark: SparkSession, name: str) -> str:
@@ -31,18 +31,21 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def summed(df: DataFrame, count: Callable[[pa.RecordBatch, np.ndarray], None], length: int) -> np.ndarray:
+def summed(
+    df: DataFrame, count: Callable[[pa.RecordBatch, np.ndarray], None], length: int, kind: type = np.int64
+) -> np.ndarray:
     """Add up a vector of counts of fixed length over all rows of `df`.
 
     `count(batch, vector)` adds one Arrow batch to its task's vector.  The
     vectors are cut into parts and each part is summed in one task, so what
     is shuffled depends on tasks times `length`, never on the rows, and the
-    driver gets `length` numbers.
+    driver gets `length` numbers.  Sums stop at the largest value of `kind`.
     """
     length_up = -(-length // PART) * PART
+    most = np.iinfo(kind).max
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(length_up, np.int64)
+        total = np.zeros(length_up, kind)
         for batch in batches:
             count(batch, total[:length])
         for k, part in enumerate(total.reshape(-1, PART)):
@@ -55,14 +58,14 @@ def summed(df: DataFrame, count: Callable[[pa.RecordBatch, np.ndarray], None], l
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for k, v in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                total[k] = total.get(k, 0) + np.frombuffer(v, np.int64)
+                total[k] = np.minimum(total.get(k, 0) + np.frombuffer(v, kind).astype(np.int64), most)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(list(total), pa.int32()), pa.array([v.tobytes() for v in total.values()], pa.binary())],
+            [pa.array(list(total), pa.int32()), pa.array([v.astype(kind).tobytes() for v in total.values()], pa.binary())],
             names=["part", "counts"],
         )
 
     schema = "part int, counts binary"
-    out = np.zeros(length_up, np.int64)
+    out = np.zeros(length_up, kind)
     for row in df.mapInArrow(counts, schema).repartition("part").mapInArrow(add, schema).collect():
-        out[row["part"] * PART : (row["part"] + 1) * PART] = np.frombuffer(row["counts"], np.int64)
+        out[row["part"] * PART : (row["part"] + 1) * PART] = np.frombuffer(row["counts"], kind)
     return out[:length]
