@@ -197,6 +197,29 @@ def _products(pairs: DataFrame, size: int, percent: int) -> DataFrame:
     return ordered.mapInArrow(rows, "src long, dst long, links long")
 
 
+def _families(rows: DataFrame, classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(sets with their family, families with the number of their blocks), by chains of equal listed shingles."""
+    chain = Window.partitionBy("shingle").orderBy("set_id")
+    near = saved(
+        rows.select("set_id", F.explode("rare").alias("shingle"))
+        .select(F.col("set_id").alias("src"), F.lag("set_id").over(chain).alias("dst"))
+        .where("src <> dst")
+        .distinct(),
+        "near",
+    )
+    families = connected_components(near).select(
+        F.col("vertex").alias("set_id"), F.col("component").alias("family")
+    )
+    members = saved(families.join(classes, "set_id"), "families")
+    blocks = members.groupBy("family").agg(
+        F.count(F.lit(1)).alias("sets"),
+        F.greatest(
+            F.ceil(F.count(F.lit(1)) / F.lit(BLOCK_SETS)), F.ceil(F.sum("n") / F.lit(BLOCK_SHINGLES))
+        ).alias("blocks"),
+    )
+    return members, blocks
+
+
 def jaccard_components(
     docs: DataFrame, size: int = 5, percent: int = 80, sketch_bits: int = SKETCH_BITS
 ) -> DataFrame:
@@ -211,33 +234,29 @@ def jaccard_components(
     keeps one row per input row.  A null doc_id is kept, takes part like any
     other row and never names a component that also has an id.
     """
-    rarity = _rarity(docs, size, sketch_bits)
-    rows = saved(_shingled(docs, size, percent, rarity), "shingles")
-    classes = rows.where("n_shingles > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("first_id"),
-        F.count(F.lit(1)).alias("copies"),
-        F.first("n_shingles").alias("n"),
-    )
-    listed = rows.select("set_id", F.explode("rare").alias("shingle"))
-    chain = Window.partitionBy("shingle").orderBy("set_id")
-    near = (
-        listed.select("set_id", F.lag("set_id").over(chain).alias("other"))
-        .where("other <> set_id")
-        .distinct()
-    )
-    families = connected_components(near.select(F.col("set_id").alias("src"), F.col("other").alias("dst")))
-    members = saved(
-        families.select(F.col("vertex").alias("set_id"), F.col("component").alias("family")).join(
-            classes, "set_id"
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    rows = saved(_shingled(texts, size, percent, _rarity(texts, size, sketch_bits)), "shingles")
+    classes = saved(
+        rows.where("n_shingles > 0")
+        .groupBy("set_id")
+        .agg(
+            F.min("doc_id").alias("first_id"),
+            F.count(F.lit(1)).alias("copies"),
+            F.first("n_shingles").alias("n"),
         ),
-        "families",
-    )
-    blocks = members.groupBy("family").agg(
-        F.greatest(
-            F.ceil(F.count(F.lit(1)) / F.lit(BLOCK_SETS)), F.ceil(F.sum("n") / F.lit(BLOCK_SHINGLES))
-        ).alias("blocks")
+        "classes",
     )
-    texts = _only(docs.select(F.col("doc_id").cast("long"), "text"), members.select("first_id"))
+    members, blocks = _families(rows, classes)
+    before = None
+    while True:
+        # What is rare shows better among fewer texts, so a large family may fall apart when listed anew.
+        most, total = blocks.agg(F.max("blocks"), F.sum("sets")).first()
+        some = _only(texts, members.select("first_id"))
+        if (most or 0) < 2 or before and total > 0.8 * before:
+            break
+        before = total
+        again = saved(_shingled(some, size, percent, _rarity(some, size, sketch_bits)), "shingles")
+        members, blocks = _families(again, classes)
     placed = (
         members.join(blocks, "family")
         .withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks"))
@@ -252,8 +271,8 @@ def jaccard_components(
             "first_id",
         )
     )
-    blocks = texts.join(placed, F.col("doc_id").eqNullSafe(F.col("first_id")))
-    forest = saved(_products(blocks, size, percent), "links")
+    pairs = some.join(placed, F.col("doc_id").eqNullSafe(F.col("first_id")))
+    forest = saved(_products(pairs, size, percent), "links")
     linked = connected_components(forest.where("src <> dst"))
     links = forest.groupBy(F.col("src").alias("set_id")).agg(F.sum("links").alias("links"))
     named = (
