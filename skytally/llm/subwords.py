@@ -34,7 +34,7 @@ PATTERN = (
 )
 """How a text is split into pieces before merging, with the white space spelled out."""
 
-MEMO_WORDS = 400_000
+MEMO_WORDS = 600_000
 MEMO_LETTERS = 16_000_000
 
 _CUT = regex.compile(f" (?=[^{SPACE}])")

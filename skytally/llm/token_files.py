@@ -124,8 +124,8 @@ def _tokenizer(state: str) -> tuple[Tokenizer, WordMemo | None]:
     return tokenizer, None
 
 
-def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """`doc_id` and `ids`, little-endian unsigned 32-bit ids of the whole text and then `end_id`."""
+def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, kind: str = "<u4") -> DataFrame:
+    """`doc_id` and `ids`: the ids of the whole text and then `end_id`, as numbers of the numpy type `kind`."""
     with open(tokenizer_path, encoding="utf-8") as f:
         sent = docs.sparkSession.sparkContext.broadcast(f.read())
 
@@ -138,8 +138,8 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
 
         for batch in batches:
             for first, ids, bounds in encode_column(batch.column("text"), memo or whole):
-                ids = np.insert(ids, bounds[1:], end_id).astype("<u4")
-                bounds = (bounds + np.arange(len(bounds))) * 4
+                ids = np.insert(ids, bounds[1:], end_id).astype(kind)
+                bounds = (bounds + np.arange(len(bounds))) * ids.itemsize
                 out = pa.Array.from_buffers(
                     pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(ids)]
                 )
@@ -157,12 +157,13 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
     order of doc_id, those without one first; rows that share a doc_id are
     ordered by their ids.  A null or empty text is written as its end id.
     """
-    encoded = saved(tokenize(docs, tokenizer_path, end_id), "token-ids")
     size = max(Tokenizer.from_file(tokenizer_path).get_vocab_size(), end_id + 1)
+    kind = "<u2" if size <= 1 << 16 else "<u4"
+    encoded = saved(tokenize(docs, tokenizer_path, end_id, kind), "token-ids")
 
     def count(batch: pa.RecordBatch, total: np.ndarray) -> None:
         for ids in batch.column(0):
-            total += np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(total))
+            total += np.bincount(np.frombuffer(ids.as_buffer(), kind), minlength=len(total))
 
     lengths = code_lengths(summed(encoded.select("ids"), count, size))
     spark = docs.sparkSession
@@ -197,7 +198,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
         for batch in batches:
             for name, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids"), strict=True):
                 names.append(name)
-                held.append(np.frombuffer(ids.as_buffer(), "<u4"))
+                held.append(np.frombuffer(ids.as_buffer(), kind))
                 total += len(held[-1])
                 if total >= BLOCK_IDS:
                     yield close()
