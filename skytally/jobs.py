@@ -463,7 +463,8 @@ def stratified_flight_sample(
     """A reproducible Bernoulli sample of valid flights at the same rate in every airline."""
     from skytally.operators.approx import bernoulli_sample
 
-    return bernoulli_sample(_valid(spark, folder), fraction, seed)
+    placed = _flights(spark, folder).select("*", "_metadata.file_name", "_metadata.row_index")
+    return bernoulli_sample(cleaning.valid_flights(placed), fraction, seed)
 
 
 def route_network_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -60,7 +60,11 @@ def bernoulli_sample(valid: DataFrame, fraction: float = 0.01, seed: int = 42) -
     """Keep each row independently with probability `fraction`.
 
     Every airline is sampled at the same rate, so each stratum's sample size
-    is binomial around fraction times its size.  The same seed and the same
-    input files give the same sample.
+    is binomial around fraction times its size.  A hash of the seed, the file
+    name and the row's place in the file decides, so the same seed and input
+    files give the same sample however the files are split into tasks.
+    `valid` must come from Parquet files and have the columns `file_name` and
+    `row_index` of their metadata.
     """
-    return valid.select(*RAW_COLUMNS).sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.xxhash64(F.lit(seed), "file_name", "row_index")
+    return valid.where(F.pmod(place, F.lit(1 << 40)) < int(fraction * (1 << 40))).select(*RAW_COLUMNS)

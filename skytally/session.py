@@ -26,14 +26,6 @@ def _local_scratch(spark: SparkSession) -> str:
     return d
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The session's checkpoint folder, if any."""
-    d = spark.sparkContext.getCheckpointDir()
-    if d:
-        return d
-    return spark.conf.get("spark.checkpoint.dir", None) or None
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure `DataFrame.checkpoint` has a folder; uses the configured one."""
     d = spark.sparkContext.getCheckpointDir()
@@ -54,7 +46,8 @@ def output_root(spark: SparkSession) -> str:
     root = spark.conf.get(OUTPUT_ROOT_CONF, None)
     if root:
         return root.rstrip("/")
-    d = checkpoint_dir(spark)
+    # The configured folder itself: Spark's own checkpoint folder below it has a new name in each session.
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d and _is_local(spark):
         _local_scratch(spark)
         d = spark.sparkContext.getCheckpointDir()

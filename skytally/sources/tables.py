@@ -53,14 +53,12 @@ def resolve_manifest(manifest: DataFrame, required: list[str] = REQUIRED_DATASET
     """Map each required dataset name to its path.
 
     Names match exactly; when a name is listed twice the first listed row
-    wins; a missing required name fails.  The manifest is a small control
-    table, read in its stored order.
+    wins; a missing required name fails.  Only one row for each required name
+    reaches the driver, however long the manifest is.
     """
-    rows = manifest.select("name", "path").limit(100_000).collect()
-    found: dict[str, str] = {}
-    for r in rows:
-        if r["name"] is not None and r["name"] not in found:
-            found[r["name"]] = r["path"]
+    listed = manifest.select("name", "path", F.monotonically_increasing_id().alias("place"))
+    first = listed.where(F.col("name").isin(required)).groupBy("name").agg(F.min_by("path", "place").alias("path"))
+    found = {r["name"]: r["path"] for r in first.collect()}
     missing = [n for n in required if n not in found]
     if missing:
         raise ValueError(f"manifest lacks required dataset(s): {', '.join(missing)}")

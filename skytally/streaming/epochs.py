@@ -59,13 +59,18 @@ def read_all(spark: SparkSession, root: str, schema) -> DataFrame:
 
 def read_latest(spark: SparkSession, root: str, schema) -> DataFrame:
     """The newest committed epoch's rows."""
-    found = committed_epochs(spark, root)
-    if not found:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{root}/{found[max(found)]}")
+    path = latest_epoch(spark, root)
+    return spark.read.schema(schema).parquet(path) if path else spark.createDataFrame([], schema)
 
 
 def latest_epoch(spark: SparkSession, root: str, before: int | None = None) -> str | None:
-    found = committed_epochs(spark, root)
-    keys = [e for e in found if before is None or e < before]
-    return f"{root}/{found[max(keys)]}" if keys else None
+    """The folder of the newest committed epoch (before `before`).
+
+    Walks back from the newest folder, so earlier epochs cost no look at
+    their files.
+    """
+    for name in reversed(storage.list_dirs(spark, root)):
+        early = name.startswith("e") and (before is None or int(name[1:13]) < before)
+        if early and storage.committed(spark, f"{root}/{name}"):
+            return f"{root}/{name}"
+    return None

@@ -142,22 +142,28 @@ def refresh_reports(stream: DataFrame, checkpoint: str, out: str, available_now:
     return epochs.read_latest(stream.sparkSession, f"{out}/reports", REPORT_VALUE_SCHEMA)
 
 
-def dedupe(stream: DataFrame, checkpoint: str, out: str, delay: str = "2 days", available_now: bool = True) -> DataFrame:
+def dedupe(stream: DataFrame, checkpoint: str, out: str, available_now: bool = True) -> DataFrame:
     """Drop rows identical in every column; only the first copy to arrive is appended.
 
-    Repeats share their load time, so a watermark on loaded_at bounds the
-    de-duplication state: a key is forgotten once loads have moved `delay`
-    past it.  The Parquet file sink commits each micro-batch exactly once.
+    Files may land in any order.  Repeats share their load time, so a batch is
+    compared with the rows already written for the load times it spans; the
+    bounds reach the Parquet scan, which skips everything else.  No row is
+    ever late, and nothing has to stay in memory between batches.
     """
-    deduped = stream.withWatermark("loaded_at", delay).dropDuplicates(RAW_COLUMNS)
-    writer = (
-        deduped.writeStream.outputMode("append")
-        .format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .option("path", out)
-    )
+
+    def sink(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        if epochs.is_committed(spark, out, epoch):
+            return
+        rows = batch.select(*RAW_COLUMNS)
+        first, last = rows.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+        written = epochs.read_all(spark, out, RAW_FLIGHT_SCHEMA).select(*RAW_COLUMNS)
+        near = written.where(F.col("loaded_at").between(F.lit(first), F.lit(last)) | F.col("loaded_at").isNull())
+        epochs.write_epoch(rows.subtract(near), out, epoch)
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
     _run(writer, available_now)
-    return stream.sparkSession.read.schema(RAW_FLIGHT_SCHEMA).parquet(out)
+    return epochs.read_all(stream.sparkSession, out, RAW_FLIGHT_SCHEMA)
 
 
 def latest_versions(stream: DataFrame, checkpoint: str, out: str, available_now: bool = True) -> DataFrame:

@@ -227,3 +227,23 @@ def test_turnaround_matches_python_pairing(spark, sf01):
             assert g[0] == w[0] and g[3] == w[3]
             for x, y in zip(g[1:3], w[1:3]):
                 assert (x is None and y is None) or abs(x - y) < 1e-9
+
+
+def test_sample_does_not_depend_on_file_splits(spark, sf01):
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        seen = []
+        for split in ("128m", "200k"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+            seen.append(sorted(map(str, jobs.stratified_flight_sample(spark, sf01, 0.05, 7).collect())))
+        assert seen[0] == seen[1] and seen[0]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_components_of_a_long_chain(spark):
+    from skytally.operators.graph import connected_components
+
+    edges = [(f"A{i:04d}", f"A{i + 1:04d}") for i in range(300)] + [("B1", "B2"), ("C", "C")]
+    got = dict(connected_components(spark.createDataFrame(edges, "src string, dst string")).collect())
+    assert got == {**{f"A{i:04d}": "A0000" for i in range(301)}, "B1": "B1", "B2": "B1", "C": "C"}

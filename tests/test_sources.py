@@ -45,12 +45,13 @@ def test_positional_scan_ignores_header_names(spark, scratch):
 
 def test_flight_csv_keeps_clock_text_and_fails_on_bad_number(spark, scratch):
     good = f"{scratch}/good.csv"
-    cols = ["2015", "1", "1", "4", "AS", "98", "N407AS", "ANC", "SEA", "0005", "2354", "-11", "21", "0015",
-            "205", "194", "169", "1448", "0404", "4", "0430", "0408", "-22", "0", "0", "", "", "", "", "", ""]
+    # A flight made up for this test: early departure shortly after midnight, no delay causes.
+    cols = ["2022", "7", "19", "2", "ZQ", "3071", "N555QZ", "XAA", "XBB", "0020", "0013", "-7", "12", "0025",
+            "95", "88", "70", "512", "0135", "6", "0155", "0141", "-14", "0", "0", "", "", "", "", "", ""]
     with open(good, "w") as f:
         f.write("HEADER\n" + ",".join(cols) + "\n")
     row = scan_flights(spark, good).collect()[0]
-    assert row["scheduled_departure"] == "0005" and row["departure_delay"] == -11
+    assert row["scheduled_departure"] == "0020" and row["departure_delay"] == -7
     assert row["cancellation_reason"] is None and row["weather_delay"] is None
     bad = f"{scratch}/bad.csv"
     with open(bad, "w") as f:
@@ -85,3 +86,13 @@ def test_store_schema_names():
     assert STORE_SCHEMA.fieldNames() == [
         "metric_name", "top", "order", "date", "date_from", "date_to", "path", "path_all",
     ]
+
+
+def test_required_dataset_listed_late_in_a_long_manifest(spark):
+    from pyspark.sql import functions as F
+
+    from skytally.sources.tables import resolve_manifest
+
+    long = spark.range(120_000).select(F.concat(F.lit("n"), "id").alias("name"), F.lit("x").alias("path"))
+    late = spark.createDataFrame([("flights", "first"), ("flights", "second")], "name string, path string")
+    assert resolve_manifest(long.union(late.coalesce(1)), ["flights"]) == {"flights": "first"}

@@ -75,6 +75,19 @@ def test_dedupe_stream_keeps_one_copy(spark, landed, scratch):
     assert bag(got, RAW_COLUMNS) == bag(raw.dropDuplicates(), RAW_COLUMNS)
 
 
+def test_dedupe_stream_takes_files_in_any_order(spark, sf001, scratch):
+    raw = spark.read.parquet(f"{sf001}/flights.parquet")
+    days = [r[0] for r in raw.select(F.to_date("loaded_at")).distinct().orderBy(F.to_date("loaded_at").desc()).collect()]
+    cuts = [days[0], days[len(days) // 3], days[2 * len(days) // 3], days[-1]]
+    for k, (new, old) in enumerate(zip(cuts, cuts[1:], strict=False)):
+        day = F.to_date("loaded_at")
+        part = raw.where((day <= F.lit(new)) & ((day > F.lit(old)) | F.lit(k == 2)))
+        part.coalesce(1).write.parquet(f"{scratch}/land/part{k}")
+        if k:  # the stream stops after the first two files and starts again for the third
+            got = S.dedupe(_stream(spark, f"{scratch}/land"), f"{scratch}/cp", f"{scratch}/out")
+    assert bag(got, RAW_COLUMNS) == bag(raw.dropDuplicates(), RAW_COLUMNS)
+
+
 def test_latest_versions_stream_equals_batch(spark, landed, scratch):
     raw, root = landed
     got = S.latest_versions(_stream(spark, root), f"{scratch}/cp", f"{scratch}/out")
