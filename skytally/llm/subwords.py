@@ -235,13 +235,24 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = _vocabulary(lines.value)[0].tokens
-        table = [tokens.get(i) for i in range(max(tokens) + 1)]
+        size = np.array([len(tokens.get(i, b"")) for i in range(max(tokens) + 1)])
+        letters = np.frombuffer(b"".join(tokens[i] for i in sorted(tokens)), np.uint8)
+        place = np.cumsum(size) - size
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
-                texts = [b"".join([table[i] for i in ids or ()]) for ids in part.column("ids").to_pylist()]
+                ids = part.column("ids").flatten().to_numpy(zero_copy_only=False)
+                if len(ids) and (ids.min() < 0 or not size[ids].all()):
+                    raise ValueError("an id is not in the vocabulary")
+                n = size[ids] if len(ids) else np.zeros(0, np.int64)
+                ends = np.concatenate([[0], np.cumsum(n)])
+                where = np.arange(ends[-1]) + np.repeat(place[ids] - ends[:-1] if len(ids) else n, n)
+                many = part.column("ids").value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+                bounds = ends[np.concatenate([[0], np.cumsum(many)])].astype(np.int32)
+                decoded = [None, pa.py_buffer(bounds), pa.py_buffer(letters[where])]
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array(texts, pa.binary())], names=["doc_id", "ids", "decoded"]
+                    [*part.columns, pa.Array.from_buffers(pa.binary(), len(part), decoded)],
+                    names=["doc_id", "ids", "decoded"],
                 )
 
     return encoded.select("doc_id", "ids").mapInArrow(rows, "doc_id long, ids array<int>, decoded binary")

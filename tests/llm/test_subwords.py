@@ -43,3 +43,10 @@ def test_ids_match_the_library_and_decode_to_the_text(spark, ranks_path, library
 def test_no_rows(spark, ranks_path):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert decode(encode(docs, ranks_path), ranks_path).collect() == []
+
+
+def test_null_ids_decode_to_nothing_and_unknown_ids_fail(spark, ranks_path):
+    coded = spark.createDataFrame([(1, None), (2, [64, 65]), (3, [])], "doc_id long, ids array<int>")
+    assert {r["doc_id"]: bytes(r["decoded"]) for r in decode(coded, ranks_path).collect()} == {1: b"", 2: b"ab", 3: b""}
+    with pytest.raises(Exception, match="vocabulary|out of bounds"):
+        decode(spark.createDataFrame([(1, [-5])], coded.schema), ranks_path).collect()
