@@ -121,11 +121,16 @@ class BytePairs:
                 token = longest.get(last - at)
         return out
 
-    def encode_texts(self, texts: list[str]) -> list[list[int]]:
-        """Ids of each text, split into pieces first."""
+    def encode_texts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of all texts in a row, where each text's ids end); texts are split into pieces first."""
         if len(self.pieces) > MEMO_WORDS:
             self.pieces.clear()
-        return [[i for piece in self.split.findall(t) for i in self._piece(piece)] for t in texts]
+        ids, ends = array("i"), []
+        for text in texts:
+            for piece in self.split.findall(text):
+                ids.extend(self._piece(piece))
+            ends.append(len(ids))
+        return np.array(ids, np.int32), np.array(ends, np.int64)
 
     def _piece(self, piece: str) -> list[int]:
         known = self.pieces.get(piece)
@@ -144,7 +149,7 @@ class WordMemo:
     and starts afresh when it is full.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
         self.encode = encode
         self._clear()
 
@@ -156,11 +161,11 @@ class WordMemo:
 
     def _learn(self, units: list[str | tuple[str]]) -> None:
         texts = [u[0] if isinstance(u, tuple) else f" {u}" for u in units]
-        for unit, text, ids in zip(units, texts, self.encode(texts), strict=True):
-            self.known[unit] = len(self.first) - 1
-            self.letters += len(text)
-            self.ids.extend(ids)
-            self.first.append(len(self.ids))
+        ids, ends = self.encode(texts)
+        self.known.update(zip(units, range(len(self.first) - 1, len(self.first) - 1 + len(units)), strict=True))
+        self.letters += sum(map(len, texts))
+        self.first.frombytes((ends + len(self.ids)).astype(np.int64).tobytes())
+        self.ids.frombytes(ids.astype(np.int32).tobytes())
 
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts in a row, bounds of each text in them)."""

@@ -11,7 +11,7 @@ and no bit is read one by one.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,8 @@ from skytally.llm.subwords import WordMemo, encode_column
 LONGEST_CODE = 16
 STEP = 256
 BLOCK_IDS = 1 << 19
+JOINED = 1000
+"""New words that the tokenizer gets as one text."""
 
 _BLOCKS = (
     "file int, block int, first_id long, n_ids long, doc_ids binary, no_doc_id binary, lengths binary, "
@@ -106,6 +108,29 @@ class Code:
         return out.T.reshape(-1)[:n]
 
 
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes each id of a byte-level vocabulary stands for; it writes every byte as one character."""
+    size = np.zeros(tokenizer.get_vocab_size(), np.int64)
+    for token, i in tokenizer.get_vocab().items():
+        size[i] = len(token)
+    return size
+
+
+def _encode_joined(tokenizer: Tokenizer, size: np.ndarray, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """(ids of all texts in a row, where each text's ids end).
+
+    Texts that start with a blank and a visible character are encoded
+    together with those before them, which does not change their ids.
+    """
+    apart = [i for i, t in enumerate(texts) if i % JOINED == 0 or t[0] != " " or not t[1:2].strip()]
+    joined = ["".join(texts[a:b]) for a, b in zip(apart, [*apart[1:], len(texts)], strict=True)]
+    found = tokenizer.encode_batch_fast(joined, add_special_tokens=False)
+    ids = np.concatenate([np.array(e.ids, np.int32) for e in found])
+    letters = np.cumsum([len(t.encode()) for t in texts])
+    ends = np.searchsorted(np.cumsum(size[ids]), letters) + 1
+    return ids, ends
+
+
 @lru_cache(2)
 def _tokenizer(state: str) -> tuple[Tokenizer, WordMemo | None]:
     """One tokenizer for each Python worker; the memo only where words can be encoded alone."""
@@ -120,7 +145,7 @@ def _tokenizer(state: str) -> tuple[Tokenizer, WordMemo | None]:
     cut = parts.get("pre_tokenizer") or {}
     alone = cut.get("type") == "ByteLevel" and cut.get("use_regex", True) and not cut.get("add_prefix_space")
     if alone and not parts.get("normalizer") and not parts.get("truncation") and not parts.get("padding"):
-        return tokenizer, WordMemo(lambda t: [e.ids for e in tokenizer.encode_batch(t, add_special_tokens=False)])
+        return tokenizer, WordMemo(partial(_encode_joined, tokenizer, _token_bytes(tokenizer)))
     return tokenizer, None
 
 

@@ -42,7 +42,7 @@ def test_files_hold_the_ids_of_the_library(spark, scratch, monkeypatch):
     library.encode_special_tokens = True
     rnd = random.Random(6)
     texts = {i * 7: " ".join(rnd.choices(["some", "Words,", "größer\n", "x  y", "<|endoftext|>"], k=i)) for i in range(300)}
-    texts |= {3: None, 5: "", 9: "z" * 20_000}
+    texts |= {3: None, 5: "", 9: "z" * 20_000, 10: "end  ", 11: "  lead \n  x", 12: "end ", 13: " \n", 15: " ", 16: "\u3000 x"}
     rows = list(texts.items())
     rnd.shuffle(rows)
     docs = spark.createDataFrame([(i, t, "a") for i, t in rows], "doc_id long, text string, ids string")
