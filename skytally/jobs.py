@@ -11,11 +11,14 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skytally.operators import analytics as A
-from skytally.operators import cleaning, reports
+from skytally.operators import cleaning, legs, repair, reports
 from skytally.operators.ranking import ranked_top_n
 from skytally.plans import refresh as refresh_plan
 from skytally.plans import state as state_plan
@@ -144,9 +147,11 @@ def top_n_reports(spark: SparkSession, folder: str) -> DataFrame:
     store = read_table(spark, folder, "metric_store")
     rows = refresh_plan.read_store(store)
     refresh_plan.check_store(rows)
-    state = reports.state_from_flights(_valid(spark, folder), [r.metric_name for r in rows])
-    # Saved once: each report's branch would otherwise prune and rescan the flights.
-    return state_plan.ranked_reports(materialize(state), rows)
+    names = [r.metric_name for r in rows]
+    # Saved once: every report reads these totals, none reads the flights again.
+    totals = materialize(reports.batch_totals(_valid(spark, folder), names))
+    state = reduce(DataFrame.unionByName, [reports.state_from_totals(totals, n) for n in names])
+    return state_plan.ranked_reports(state, rows)
 
 
 def pending_flight_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,20 +163,32 @@ def pending_flight_counts(spark: SparkSession, folder: str) -> DataFrame:
 # --- incremental refresh and saved state -----------------------------------
 
 
-def _refresh(spark: SparkSession, folder: str, job: str, only=None, run_date=None):
+def _history(spark: SparkSession, folder: str) -> str:
+    """Where all refreshes of one input folder keep their common history."""
+    return _job_root(spark, "reports", folder)
+
+
+def _refresh(spark: SparkSession, folder: str, only=None, run_date=None):
     return refresh_plan.refresh_reports(
         spark,
         _flights(spark, folder),
         read_table(spark, folder, "metric_store"),
         read_table(spark, folder, "report_state"),
-        _job_root(spark, job, folder),
+        _history(spark, folder),
         run_date=run_date,
         only=only,
     )
 
 
-def refresh_all_reports(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
-    """Refresh all six reports; returns the committed next control table."""
+def refresh_all_reports(
+    spark: SparkSession, folder: str, run_date: dt.date | None = None, recovered: bool = False
+) -> DataFrame:
+    """Refresh all six reports; returns the committed next control table.
+
+    With `recovered`, continue from the newest totals that
+    `rebuild_report_state`, `absorb_late_flights` or
+    `replay_reports_from_version` saved.
+    """
     manifest = read_table(spark, folder, "file_manifest")
 
     def reader(name: str, path: str) -> DataFrame:
@@ -183,13 +200,14 @@ def refresh_all_reports(spark: SparkSession, folder: str, run_date: dt.date | No
         frames["flights"],
         read_table(spark, folder, "metric_store"),
         read_table(spark, folder, "report_state"),
-        _job_root(spark, "refresh_all_reports", folder),
+        _history(spark, folder),
         run_date=run_date,
+        recovered=recovered,
     ).store
 
 
 def _refresh_one(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    result = _refresh(spark, folder, f"refresh_{name}", only=[name])
+    result = _refresh(spark, folder, only=[name])
     return result.full_report(name)
 
 
@@ -227,9 +245,59 @@ def rebuild_report_state(spark: SparkSession, folder: str) -> DataFrame:
     """Saved totals rebuilt from flights up to each watermark, written as a new version."""
     store = read_table(spark, folder, "metric_store")
     rebuilt = state_plan.rebuild_state(_valid(spark, folder), store)
-    root = f"{_job_root(spark, 'rebuild_report_state', folder)}/{storage.new_version()}"
-    rebuilt.write.parquet(root)
-    return spark.read.parquet(root)
+    return refresh_plan.save_recovered(rebuilt, refresh_plan.read_store(store), _history(spark, folder))
+
+
+def absorb_late_flights(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
+    """Saved totals plus the flights that landed too late for a refresh, written as a new version.
+
+    Watermarks stay; the day of the last run moves to `run_date`, so a later
+    run does not add the same flights again.
+    """
+    store = read_table(spark, folder, "metric_store")
+    totals = state_plan.absorb_late(_valid(spark, folder), read_table(spark, folder, "report_state"), store)
+    today = run_date or dt.datetime.now(dt.timezone.utc).date()
+    rows = [replace(r, date=today) for r in refresh_plan.read_store(store)]
+    return refresh_plan.save_recovered(totals, rows, _history(spark, folder))
+
+
+def replay_reports_from_version(
+    spark: SparkSession, folder: str, base_version: int | None = None, run_date: dt.date | None = None
+) -> DataFrame:
+    """Take all reports back to an earlier version, count the flights since, publish and save the result.
+
+    By default the second newest committed version, which undoes the newest refresh.
+    """
+    wanted = () if base_version is None else (base_version,)
+    found = state_plan.committed_versions(read_table(spark, folder, "refresh_versions"), *wanted)
+    if not wanted and len(found) < 2:
+        raise ValueError("there is no earlier committed version to go back to")
+    base, date_to = found[-1]
+    valid = _valid(spark, folder)
+    totals = state_plan.replay(valid, read_table(spark, folder, "report_state_versions"), base, date_to)
+    today = run_date or dt.datetime.now(dt.timezone.utc).date()
+    first, last = valid.where(F.col("flight_date") > F.lit(date_to)).agg(F.min("flight_date"), F.max("flight_date")).first()
+    rows = [
+        replace(r, date=today, date_from=first or r.date_from, date_to=last or date_to)
+        for r in refresh_plan.read_store(read_table(spark, folder, "metric_store"))
+    ]
+    return refresh_plan.save_recovered(totals, rows, _history(spark, folder), publish=True)
+
+
+def report_state_drift(
+    spark: SparkSession, folder: str, old_version: int | None = None, new_version: int | None = None
+) -> DataFrame:
+    """How saved totals moved between two committed versions, by default the two newest."""
+    versions = read_table(spark, folder, "refresh_versions")
+    saved = read_table(spark, folder, "report_state_versions")
+    newest = [v for v, _ in state_plan.committed_versions(versions)]
+    named = [v for v in (old_version, new_version) if v is not None]
+    if named:
+        state_plan.committed_versions(versions, *named)
+    if len(newest) < 2 and len(named) < 2:
+        return state_plan.drift(saved.limit(0), 0, 0)
+    old = old_version if old_version is not None else newest[1]
+    return state_plan.drift(saved, old, new_version if new_version is not None else newest[0])
 
 
 def reconcile_report_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -281,6 +349,35 @@ def departures_by_scheduled_hour(spark: SparkSession, folder: str) -> DataFrame:
     return A.departures_by_scheduled_hour(_valid(spark, folder))
 
 
+def _legs(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.latest_versions(_valid(spark, folder))
+
+
+def airline_delay_versus_expected(spark: SparkSession, folder: str) -> DataFrame:
+    """Each airline's mean arrival delay against what is usual at its airports and hours."""
+    return legs.airline_delay_versus_expected(_legs(spark, folder))
+
+
+def late_aircraft_root_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Late-aircraft minutes credited to the cause that first delayed the aircraft that day."""
+    return legs.late_aircraft_root_causes(_legs(spark, folder))
+
+
+def airborne_flights_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights in the air per UTC hour, and the most at the same time within it."""
+    return legs.airborne_flights_by_hour(_legs(spark, folder), read_table(spark, folder, "airport_time_zones"))
+
+
+def repair_airport_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Suggestions for unknown airport codes; all flights are written with them filled in."""
+    flights = _flights(spark, folder)
+    root = f"{_job_root(spark, 'repair_airport_codes', folder)}/{storage.new_version()}"
+    repair.code_suggestions(flights, read_table(spark, folder, "airports")).write.parquet(f"{root}/suggestions")
+    suggestions = spark.read.parquet(f"{root}/suggestions")
+    repair.with_suggestions(flights, suggestions).write.parquet(f"{root}/flights")
+    return suggestions
+
+
 def aircraft_daily_utilization(spark: SparkSession, folder: str) -> DataFrame:
     """Legs flown and airborne block minutes per aircraft and day."""
     return A.aircraft_daily_utilization(_valid(spark, folder))

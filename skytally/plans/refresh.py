@@ -136,18 +136,24 @@ def refresh_reports(
     root: str,
     run_date: dt.date | None = None,
     only: Iterable[str] | None = None,
+    recovered: bool = False,
 ) -> RefreshResult:
     """Refresh the reports of the control table (or only some of them) under `root`.
 
     `flights` is the raw flight table, `store` the control table and `state`
     the saved totals (used only when `root` has no committed version yet).
+    With `recovered`, the run continues from the newest totals that
+    `save_recovered` left under `root` instead of the newest refresh.
     """
     run_date = run_date or dt.datetime.now(dt.timezone.utc).date()
     settings = read_store(store)
     check_store(settings)
-    prev_version = storage.latest_committed(spark, f"{root}/store")
+    history = f"{root}/recovered" if recovered else f"{root}/store"
+    prev_version = storage.latest_committed(spark, history)
+    if recovered and not prev_version:
+        raise ValueError(f"no recovered totals under {root}")
     if prev_version:
-        committed = read_store(spark.read.parquet(f"{root}/store/{prev_version}"))
+        committed = read_store(spark.read.parquet(f"{history}/{prev_version}"))
         marks = {r.metric_name: r for r in committed}
         prev_state = spark.read.parquet(f"{root}/versions/{prev_version}/state")
     else:
@@ -222,6 +228,28 @@ def refresh_reports(
     return RefreshResult(version, root, committed_store, new_state, batch_rows)
 
 
+def save_recovered(
+    state: DataFrame, rows: Sequence[StoreRow], root: str, publish: bool = False
+) -> DataFrame:
+    """Save repaired totals and their control rows as a new version; returns the saved totals.
+
+    Earlier versions stay as they are, and a refresh uses the new one only
+    when it is called with `recovered`.  The control rows are written last and
+    commit the version.
+    """
+    spark = state.sparkSession
+    version = storage.new_version()
+    base = f"{root}/versions/{version}"
+    state.select(*STATE_COLUMNS).write.parquet(f"{base}/state")
+    saved = spark.read.parquet(f"{base}/state")
+    if publish:
+        publish_reports(saved, rows, base)
+    spark.createDataFrame([r.as_tuple() for r in rows], STORE_SCHEMA).coalesce(1).write.parquet(
+        f"{root}/recovered/{version}"
+    )
+    return saved
+
+
 def run_concurrently(writes: Sequence[Callable[[], None]], max_parallel: int = 6) -> None:
     """Run independent Spark writes from a few threads so their jobs overlap."""
     if not writes:

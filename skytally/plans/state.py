@@ -72,6 +72,15 @@ def pending_counts(valid: DataFrame, store: DataFrame) -> DataFrame:
     )
 
 
+def _is_late(row: StoreRow) -> Column:
+    """Whether a flight is dated up to the report's watermark but was loaded after its last run day."""
+    after_run = dt.datetime.combine((row.date or _FLOOR) + dt.timedelta(days=1), dt.time())
+    cutoff = int(after_run.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
+    return (F.col("flight_date") <= F.lit(row.date_to or _FLOOR)) & (
+        F.unix_micros(F.col("loaded_at")) >= F.lit(cutoff)
+    )
+
+
 def late_rows(valid: DataFrame, store: DataFrame) -> DataFrame:
     """Per report: rows dated on or before its watermark but loaded after its last run day."""
     rows = read_store(store)
@@ -84,11 +93,7 @@ def late_rows(valid: DataFrame, store: DataFrame) -> DataFrame:
     )
     aggs = []
     for i, r in enumerate(rows):
-        after_run = dt.datetime.combine((r.date or _FLOOR) + dt.timedelta(days=1), dt.time())
-        cutoff = int(after_run.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
-        cond = (F.col("flight_date") <= F.lit(r.date_to or _FLOOR)) & (
-            F.unix_micros(F.col("loaded_at")) >= F.lit(cutoff)
-        )
+        cond = _is_late(r)
         aggs += [
             F.count(F.when(cond, 1)).cast("long").alias(f"{i}_late_rows"),
             F.min(F.when(cond, F.col("flight_date"))).alias(f"{i}_first_flight_date"),
@@ -111,16 +116,20 @@ def _zero_cause_minutes(spark: SparkSession) -> DataFrame:
     )
 
 
+def totals_up_to(valid: DataFrame, rows: Sequence[StoreRow]) -> DataFrame:
+    """Batch totals of all reports from one scan of the flights up to the newest watermark."""
+    marks = sorted({r.date_to or _FLOOR for r in rows})
+    upto = valid.where(F.col("year") <= F.lit(marks[-1].year)).where(F.col("flight_date") <= F.lit(marks[-1]))
+    return batch_totals(upto, [r.metric_name for r in rows], extra=[segment_of(marks)])
+
+
 def rebuild_state(valid: DataFrame, store: DataFrame) -> DataFrame:
     """Every report's totals over valid flights dated on or before its watermark."""
     rows = [r for r in read_store(store) if r.metric_name in REPORTS]
     spark = valid.sparkSession
-    marks = sorted({r.date_to or _FLOOR for r in rows})
-    index = {m: i + 1 for i, m in enumerate(marks)}
-    upto = valid.where(F.col("year") <= F.lit(marks[-1].year)).where(
-        F.col("flight_date") <= F.lit(marks[-1])
-    )
-    totals = batch_totals(upto, [r.metric_name for r in rows], extra=[segment_of(marks)])
+    index = {m: i + 1 for i, m in enumerate(sorted({r.date_to or _FLOOR for r in rows}))}
+    # Saved once: every report reads these totals, none reads the flights again.
+    totals = materialize(totals_up_to(valid, rows))
     parts = []
     for r in rows:
         mine = totals.where(F.col("segment") < F.lit(index[r.date_to or _FLOOR]))
@@ -130,6 +139,109 @@ def rebuild_state(valid: DataFrame, store: DataFrame) -> DataFrame:
     return sum_state(reduce(DataFrame.unionByName, parts))
 
 
+def add_totals(saved: DataFrame, fresh: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Saved totals of the named reports plus fresh ones, one row per key.
+
+    A null measure counts as 0 where the report uses it and stays null where
+    it does not.  A null code is the same key as "" in reports keyed by it.
+    """
+    name = F.col("metric_name")
+
+    def key(column: str) -> Column:
+        keyed = [n for n in names if column in report(n).keys]
+        return F.when(name.isin(keyed), F.coalesce(F.col(column), F.lit(""))).otherwise(F.col(column))
+
+    def total(column: str, used: Column) -> Column:
+        return F.when(F.first(used), F.coalesce(F.sum(column), F.lit(0))).cast("long").alias(column)
+
+    both = saved.select(*STATE_COLUMNS).unionByName(fresh.select(*STATE_COLUMNS)).where(name.isin(list(names)))
+    return (
+        both.withColumns({c: key(c) for c in ("airline", "airport")})
+        .groupBy("metric_name", *STATE_KEYS)
+        .agg(
+            total("flights", name != DELAY_PERCENTS),
+            total("minutes", name.isin(DELAY_PERCENTS, FLIGHTS_BY_DAY_OF_WEEK)),
+        )
+        .select(*STATE_COLUMNS)
+    )
+
+
+def absorb_late(valid: DataFrame, saved: DataFrame, store: DataFrame) -> DataFrame:
+    """Saved totals plus the flights that refreshes skip for good.
+
+    Those are dated up to a report's watermark but were loaded after the day
+    of its last run.  One scan serves all reports: each flight carries a bit
+    for every report that missed it.
+    """
+    rows = [r for r in read_store(store) if r.metric_name in REPORTS]
+    missed = F.lit(0)
+    for i, r in enumerate(rows):
+        missed += F.when(_is_late(r), 1 << i).otherwise(0)
+    names = [r.metric_name for r in rows]
+    late = valid.withColumn("missed", missed).where("missed > 0")
+    totals = materialize(batch_totals(late, names, extra=[F.col("missed")]))
+    parts = [_zero_cause_minutes(valid.sparkSession)]
+    for i, r in enumerate(rows):
+        mine = totals.where(F.col("missed").bitwiseAND(1 << i) != 0)
+        parts.append(report(r.metric_name).to_state(mine))
+    return add_totals(saved, reduce(DataFrame.unionByName, parts), names)
+
+
+def committed_versions(versions: DataFrame, *wanted: int) -> list[tuple[int, dt.date]]:
+    """(version, date_to) of the wanted versions, or of the two newest committed ones, newest first.
+
+    Fails when a wanted version is unknown or was never committed.
+    """
+    done = (
+        versions.where("committed_at is not null and version is not null")
+        .groupBy("version")
+        .agg(F.max("date_to").alias("date_to"))
+    )
+    if wanted:
+        done = done.where(F.col("version").isin(list(wanted)))
+    found = [tuple(r) for r in done.orderBy(F.col("version").desc()).limit(2).collect()]
+    missing = set(wanted) - {v for v, _ in found}
+    if missing:
+        raise ValueError(f"not committed: version {', '.join(map(str, sorted(missing)))}")
+    return found
+
+
+def replay(valid: DataFrame, saved_versions: DataFrame, base: int, date_to: dt.date) -> DataFrame:
+    """Totals of version `base` plus all flights dated after its `date_to`."""
+    after = valid.where(F.col("year") >= F.lit(date_to.year)).where(F.col("flight_date") > F.lit(date_to))
+    totals = materialize(batch_totals(after, REPORT_NAMES))
+    parts = [_zero_cause_minutes(valid.sparkSession), *(report(n).to_state(totals) for n in REPORT_NAMES)]
+    saved = saved_versions.where(F.col("version") == base)
+    return add_totals(saved, reduce(DataFrame.unionByName, parts), REPORT_NAMES)
+
+
+def drift(saved_versions: DataFrame, old: int, new: int) -> DataFrame:
+    """How each report's totals moved from version `old` to version `new`, one row per key of either."""
+    of = F.col("version")
+
+    def total(column: str, version: int) -> Column:
+        return F.sum(F.when(of == version, F.col(column))).cast("long")
+
+    def change(column: str) -> Column:
+        before, after = F.col(f"old_{column}"), F.col(f"new_{column}")
+        moved = F.coalesce(after, F.lit(0)) - F.coalesce(before, F.lit(0))
+        return F.when(before.isNotNull() | after.isNotNull(), moved).alias(f"{column}_change")
+
+    both = saved_versions.where(of.isin(old, new)).groupBy("metric_name", *STATE_KEYS).agg(
+        F.max(of == old).alias("was"),
+        F.max(of == new).alias("is"),
+        *[total(c, v).alias(f"{n}_{c}") for c in ("flights", "minutes") for n, v in (("old", old), ("new", new))],
+    )
+    return both.select(
+        "metric_name",
+        *STATE_KEYS,
+        F.lit(old).cast("long").alias("old_version"),
+        F.lit(new).cast("long").alias("new_version"),
+        F.when(~F.col("was"), "added").when(~F.col("is"), "removed").otherwise("kept").alias("status"),
+        "old_flights", "new_flights", change("flights"), "old_minutes", "new_minutes", change("minutes"),
+    )
+
+
 _NULL_SAFE_KEYS = ["metric_name", *STATE_KEYS]
 
 

@@ -7,7 +7,9 @@ import datetime as dt
 import io
 
 from skytally import jobs
-from skytally.plans.refresh import StoreRow, pending_batches
+from skytally.operators.cleaning import valid_flights
+from skytally.plans.refresh import StoreRow, pending_batches, read_store
+from skytally.plans.state import totals_up_to
 from skytally.sources.tables import read_table
 
 
@@ -80,6 +82,13 @@ def test_report_aggregates_combine_before_the_shuffle(spark, sf01):
 
 def test_watermark_jobs_bound_the_scan(spark, sf01):
     assert "GreaterThanOrEqual(year," in plan_text(jobs.pending_flight_counts(spark, sf01))
-    assert "LessThanOrEqual(year," in plan_text(jobs.reconcile_report_state(spark, sf01))
+    rows = read_store(read_table(spark, sf01, "metric_store"))
+    valid = valid_flights(read_table(spark, sf01, "flights"))
+    assert "LessThanOrEqual(year," in plan_text(totals_up_to(valid, rows))
+
+
+def test_reports_are_built_from_totals_of_one_flight_scan(spark, sf01):
+    for job in (jobs.top_n_reports, jobs.rebuild_report_state, jobs.reconcile_report_state):
+        assert "flights.parquet" not in plan_text(job(spark, sf01))
     late = plan_text(jobs.late_rows_behind_watermark(spark, sf01))
     assert "GreaterThanOrEqual(loaded_at," in late and "LessThanOrEqual(year," in late
