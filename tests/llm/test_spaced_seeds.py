@@ -34,7 +34,7 @@ def test_planted_passages(spark, monkeypatch):
     rnd = random.Random(8)
     vocabulary = ["".join(rnd.choice("abcdefgh") for _ in range(5)) for _ in range(3000)]
     items = [(k, " ".join(rnd.choices(vocabulary, k=30))) for k in range(20)] + [(90, "too short"), (91, None)]
-    rows, want = [(1000, None), (1001, ""), (1002, "x" * 100_000), (1003, "too short")], set()
+    rows, want = [(1000, None), (1001, ""), (1002, "x" * 100_000), (1003, "too short")], {(1003, 90)}
     for i in range(200):
         text = rnd.choices(vocabulary, k=rnd.choice([3, 80, 400]))
         if i % 4 == 0:
@@ -50,8 +50,23 @@ def test_planted_passages(spark, monkeypatch):
     bench = spark.createDataFrame(items, "item_id long, text string")
     found = benchmark_overlaps(docs, bench).collect()
     assert {(r["doc_id"], r["item_id"]) for r in found} == want
-    assert all(r["end_word"] - r["start_word"] == r["item_end"] - r["item_start"] >= 12 for r in found)
+    for r in found:
+        least = 2 if r["item_id"] == 90 else 12
+        assert r["end_word"] - r["start_word"] == r["item_end"] - r["item_start"] >= least
     monkeypatch.setattr("skytally.llm.spaced_seeds.BLOCK_BYTES", 1000)
     assert {(r["doc_id"], r["item_id"]) for r in benchmark_overlaps(docs, bench).collect()} == want
     assert benchmark_overlaps(docs, bench.limit(0)).collect() == []
     assert benchmark_overlaps(docs.limit(0), bench).collect() == []
+
+
+def test_short_items_are_found_whole(spark):
+    # Made-up questions and texts.
+    items = [(1, "Who wrote it?"), (2, "who wrote it?"), (3, "it? yes"), (4, "a b c d e f g h i j k"), (5, " ")]
+    texts = [(1, "so who wrote it? Who wrote it?"), (2, "who wrote"), (3, "it? yes"), (4, "a b c d e x g h i j k"), (5, "yes it?")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    assert sorted(tuple(r) for r in benchmark_overlaps(docs, bench).collect()) == [
+        (1, 1, 1, 4, 0, 3, 3),
+        (1, 2, 1, 4, 0, 3, 3),
+        (3, 3, 0, 2, 0, 2, 2),
+    ]
