@@ -15,12 +15,15 @@ from skytally.llm.class_model import class_model_scores
 from skytally.llm.exact_top_k import exact_top_k
 from skytally.llm.ngram_join import jaccard_components
 from skytally.llm.quality import quality_scores
+from skytally.llm.ranked_search import ranked_search
 from skytally.llm.repeats import repeated_passages
 from skytally.llm.secrets import find_secrets
+from skytally.llm.shards import read_shards, write_shards
 from skytally.llm.spaced_seeds import benchmark_overlaps
 from skytally.llm.store import shared_folder
 from skytally.llm.subwords import decode, encode
 from skytally.llm.token_files import read_token_files, write_token_files
+from skytally.llm.token_alignment import align_tokenizers
 from skytally.llm.toxicity import toxicity_scores
 
 
@@ -116,3 +119,31 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words and more that stand in more than one document."""
     return repeated_passages(_read(spark, folder, "documents"))
+
+
+def shard_places(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as 16 shuffled shards of equal length, read them back and tell where each one lies."""
+    path = shared_folder(spark, "shards")
+    schema = write_shards(_read(spark, folder, "documents"), path)
+    text = F.coalesce("text", F.lit(""))
+    return read_shards(spark, path, schema).select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranked_search(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer overlap in every document."""
+    return align_tokenizers(
+        _read(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model")
+    )

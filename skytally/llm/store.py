@@ -69,3 +69,13 @@ def summed(
     for row in df.mapInArrow(counts, schema).repartition("part").mapInArrow(add, schema).collect():
         out[row["part"] * PART : (row["part"] + 1) * PART] = np.frombuffer(row["counts"], kind)
     return out[:length]
+
+
+def runs(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """(value, rows) for each run of equal values of an integer column; a run goes on across batches in parts."""
+    for batch in batches:
+        values = batch.column(column).to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(values)) + 1).tolist(), len(values)]
+        for a, b in zip(cuts, cuts[1:], strict=False):
+            if a < b:
+                yield int(values[a]), batch.slice(a, b - a)

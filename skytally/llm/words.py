@@ -22,7 +22,14 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 _rng = np.random.default_rng(20240229)
 _BYTE = _rng.integers(1, 2**63, 256, dtype=np.uint64)[_LOWER] * np.uint64(2) + np.uint64(1)
-_BYTE[_SPACE] = 0
+
+
+def letter_values(letters: bytes) -> np.ndarray:
+    """The hash value of each byte, A-Z as a-z; 0 for bytes that separate words."""
+    return np.where(np.isin(np.arange(256), np.frombuffer(letters, np.uint8)), _BYTE, np.uint64(0))
+
+
+WORD_LETTERS = letter_values(np.flatnonzero(~_SPACE).astype(np.uint8).tobytes())
 _BASE = int(_rng.integers(1, 2**62)) * 2 + 1
 _MIX = _rng.integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _powers = np.ones(1, np.uint64)
@@ -90,8 +97,11 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np
         at = to
 
 
-def words(column: pa.Array) -> Iterator[Words]:
-    """Hash every word of a string column, a slice of texts at a time."""
+def words(column: pa.Array, letters: np.ndarray = WORD_LETTERS) -> Iterator[Words]:
+    """Hash every word of a string column, a slice of texts at a time.
+
+    `letters` tells which bytes words are made of (see `letter_values`).
+    """
     for first, data, offsets in slices(column):
         n = len(data)
         if not n:
@@ -99,7 +109,8 @@ def words(column: pa.Array) -> Iterator[Words]:
             yield Words(first, np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), data, none, none)
             continue
         _grow(n)
-        inside = ~_SPACE[data]
+        values = letters[data]
+        inside = values != 0
         edge = np.zeros(n + 1, bool)
         edge[offsets] = True
         before = np.concatenate([[False], inside[:-1]]) & ~edge[:-1]
@@ -107,7 +118,7 @@ def words(column: pa.Array) -> Iterator[Words]:
         starts = np.flatnonzero(inside & ~before)
         ends = np.flatnonzero(inside & ~after) + 1
         sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(_BYTE[data] * _powers[:n], out=sums[1:])
+        np.cumsum(values * _powers[:n], out=sums[1:])
         hashes = mix((sums[ends] - sums[starts]) * _inverse[starts])
         yield Words(first, hashes, np.searchsorted(starts, offsets), data, starts, ends)
 
