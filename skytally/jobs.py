@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.operators import analytics as A
-from skytally.operators import cleaning, legs, repair, reports
+from skytally.operators import cleaning, connections, legs, repair, reports
 from skytally.operators.ranking import ranked_top_n
+from skytally.plans import activity, corrections, files
 from skytally.plans import refresh as refresh_plan
 from skytally.plans import state as state_plan
 from skytally.plans import storage
@@ -300,6 +301,42 @@ def report_state_drift(
     return state_plan.drift(saved, old, new_version if new_version is not None else newest[0])
 
 
+def refresh_reports_with_corrections(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
+    """Refresh all reports so that a corrected flight replaces its earlier version; returns the new totals."""
+    return corrections.refresh_with_corrections(
+        spark,
+        _flights(spark, folder),
+        read_table(spark, folder, "metric_store"),
+        read_table(spark, folder, "report_state"),
+        _job_root(spark, "corrected_reports", folder),
+        run_date=run_date,
+    )
+
+
+def reports_as_known_at_refresh(spark: SparkSession, folder: str, version: int | None = None) -> DataFrame:
+    """All reports as the flights stood at a committed refresh, by default the newest, beside today's totals."""
+    versions = read_table(spark, folder, "refresh_versions")
+    found = state_plan.committed_versions(versions, *([] if version is None else [version]))
+    valid = _valid(spark, folder)
+    if not found:
+        return corrections.reports_as_known(valid, 0, dt.date.max).limit(0)
+    number, date_to = found[0]
+    at = versions.where(F.col("version") == number).agg(F.max(F.unix_micros("committed_at"))).first()[0]
+    return corrections.reports_as_known(valid, at, date_to)
+
+
+def refresh_reports_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Count delivered files that were not counted before; returns what each counted file adds to each report."""
+    root = _job_root(spark, "reports_by_file", folder)
+    return files.refresh_by_file(spark, _flights(spark, folder), read_table(spark, folder, "metric_store"), root)
+
+
+def airline_activity_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Aircraft in use and usual and bad delays per airline and period, from saved summaries."""
+    root = _job_root(spark, "airline_activity", folder)
+    return activity.by_period(activity.refresh_activity(spark, _flights(spark, folder), root))
+
+
 def reconcile_report_state(spark: SparkSession, folder: str) -> DataFrame:
     """Saved totals against totals rebuilt from flights up to each watermark, with a status per key."""
     store = read_table(spark, folder, "metric_store")
@@ -368,6 +405,12 @@ def airborne_flights_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     return legs.airborne_flights_by_hour(_legs(spark, folder), read_table(spark, folder, "airport_time_zones"))
 
 
+def missed_connections_by_airport(spark: SparkSession, folder: str) -> DataFrame:
+    """Per connecting airport, the planned connections between flights and how many were missed."""
+    zones = read_table(spark, folder, "airport_time_zones")
+    return connections.missed_connections(connections.planned_legs(_legs(spark, folder), zones))
+
+
 def repair_airport_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Suggestions for unknown airport codes; all flights are written with them filled in."""
     flights = _flights(spark, folder)

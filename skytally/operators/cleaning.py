@@ -8,7 +8,10 @@ their reason so that they can be repaired.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.flights import (
@@ -103,7 +106,7 @@ def dedupe_rows(raw: DataFrame) -> DataFrame:
 KEY_COLUMNS = ["flight_date", "_k_airline", "flight_number", "_k_origin"]
 
 
-def latest_versions(valid: DataFrame) -> DataFrame:
+def latest_versions(valid: DataFrame, within: Column | None = None) -> DataFrame:
     """The newest version of each flight leg among valid rows.
 
     Key: (flight_date, airline, flight_number, origin_airport), codes exact
@@ -112,8 +115,12 @@ def latest_versions(valid: DataFrame) -> DataFrame:
     order, nulls first.  That is `max` of a struct led by the ordering columns;
     as an aggregate it combines versions on the map side, so a key delivered
     very many times never lands whole in one task.
+
+    With `within`, the newest version for each value of that column is kept,
+    and the value is returned as `within`.
     """
     cols = RAW_COLUMNS + ["flight_date"]
+    extra = [] if within is None else [within.alias("within")]
     ordered = F.struct(
         F.col("loaded_at").alias("_o_loaded_at"),
         F.col("source_file").alias("_o_source_file"),
@@ -121,12 +128,27 @@ def latest_versions(valid: DataFrame) -> DataFrame:
     )
     return (
         valid.withColumns({"_k_airline": code("airline"), "_k_origin": code("origin_airport")})
-        .groupBy(*KEY_COLUMNS)
+        .groupBy(*KEY_COLUMNS, *extra)
         .agg(F.max(ordered).alias("_v"))
-        .select(*[F.col("_v")[c].alias(c) for c in cols])
+        .select(*[F.col("_v")[c].alias(c) for c in cols], *["within" for _ in extra])
     )
 
 
+def versions_as_of(valid: DataFrame, cuts: Sequence[int]) -> DataFrame:
+    """The newest version of each flight leg at several load times, from one pass.
+
+    `cuts` are ascending times in microseconds since 1970.  A returned row was
+    the newest one loaded before cut i (counted from 0) for all i from its
+    column `since` up to but not including `until`; it is the newest of all if
+    `until` is above `len(cuts)`.
+    """
+    loaded = F.unix_micros("loaded_at")
+    since = reduce(lambda a, b: a + b, [F.when(loaded >= c, 1).otherwise(0) for c in cuts], F.lit(0))
+    flight = Window.partitionBy("flight_date", code("airline"), "flight_number", code("origin_airport"))
+    until = F.lead("since", 1, len(cuts) + 1).over(flight.orderBy("since"))
+    return latest_versions(valid, since).withColumnRenamed("within", "since").withColumn("until", until)
+
+
 def merge_versions(current: DataFrame, incoming: DataFrame) -> DataFrame:
     """Upsert: the curated table after applying a batch of incoming valid rows.
 

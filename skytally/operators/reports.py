@@ -139,8 +139,11 @@ def _cause_minutes_state(t: DataFrame) -> DataFrame:
 
 
 def _count_report(key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """Counts per key; a saved null counts as 0, and a null airline or airport is the same key as ""."""
+
     def finish(state: DataFrame) -> DataFrame:
-        return state.groupBy(*key).agg(F.sum("flights").cast("long").alias("count"))
+        keys = [code(k).alias(k) if k in ("airline", "airport") else F.col(k) for k in key]
+        return state.groupBy(*keys).agg(F.coalesce(F.sum("flights"), F.lit(0)).cast("long").alias("count"))
 
     return finish
 
@@ -247,6 +250,42 @@ def state_from_totals(totals: DataFrame, name: str) -> DataFrame:
     return sum_state(r.to_state(totals))
 
 
+def state_entries(names: Iterable[str]) -> Column:
+    """What one row of batch totals adds to the state of the named reports, as an array of state rows.
+
+    Unlike one `to_state` for each report, this reads the totals once and lets
+    them carry further columns, such as the file they come from.
+    """
+    kinds = {f.name: f.dataType for f in STATE_SCHEMA.fields}
+
+    def entry(name: str, **cols: Column) -> Column:
+        cols["metric_name"] = F.lit(name)
+        return F.struct(*[cols.get(c, F.lit(None)).cast(kinds[c]).alias(c) for c in STATE_COLUMNS])
+
+    def ends(name: str) -> list[Column]:
+        airports = (F.col("origin_airport"), F.col("destination_airport"))
+        return [entry(name, airline=F.col("airline"), airport=a, flights=F.col("on_time")) for a in airports]
+
+    def causes(name: str, measure: str) -> list[Column]:
+        return [
+            entry(name, reason=F.lit(c.upper()), **{measure: F.coalesce(F.col(f"{c}_{measure}"), F.lit(0))})
+            for c in CAUSE_COLUMNS
+        ]
+
+    made = {
+        TOP_AIRPORTS: lambda n: [entry(n, airport=F.col("origin_airport"), flights=F.col("rows"))],
+        ON_TIME_AIRLINES: lambda n: [entry(n, airline=F.col("airline"), flights=F.col("operated"))],
+        TOP_AIRLINES_AND_AIRPORTS: ends,
+        FLIGHTS_BY_DAY_OF_WEEK: lambda n: [
+            entry(n, day=F.col("day_of_week"), flights=F.col("rows"), minutes=F.col("arrival_minutes"))
+        ],
+        DELAY_REASONS: lambda n: causes(n, "flights"),
+        DELAY_PERCENTS: lambda n: causes(n, "minutes"),
+    }
+    every = F.array(*[e for n in names for e in made[report(n).name](n)])
+    return F.filter(every, lambda e: e["flights"].isNull() | (e["flights"] > 0))
+
+
 def sum_state(state: DataFrame) -> DataFrame:
     """Sum state rows per report and key; null keys are equal to each other."""
     return state.groupBy("metric_name", *STATE_KEYS).agg(
@@ -350,3 +389,39 @@ def batch_date_range(batch: DataFrame) -> DataFrame:
 def merge_state(saved: DataFrame, fresh: DataFrame) -> DataFrame:
     """Saved totals plus the totals of new flights, summed per report and key."""
     return sum_state(saved.select(*STATE_COLUMNS).unionByName(fresh.select(*STATE_COLUMNS)))
+
+
+def add_totals(saved: DataFrame, fresh: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Saved totals of the named reports plus fresh ones, one row per key.
+
+    A null measure counts as 0 where the report uses it and stays null where
+    it does not.  A null code is the same key as "" in reports keyed by it.
+    """
+    name = F.col("metric_name")
+
+    def key(column: str) -> Column:
+        keyed = [n for n in names if column in report(n).keys]
+        return F.when(name.isin(keyed), F.coalesce(F.col(column), F.lit(""))).otherwise(F.col(column))
+
+    def total(column: str, used: Column) -> Column:
+        return F.when(F.first(used), F.coalesce(F.sum(column), F.lit(0))).cast("long").alias(column)
+
+    both = saved.select(*STATE_COLUMNS).unionByName(fresh.select(*STATE_COLUMNS)).where(name.isin(list(names)))
+    return (
+        both.withColumns({c: key(c) for c in ("airline", "airport")})
+        .groupBy("metric_name", *STATE_KEYS)
+        .agg(
+            total("flights", name != DELAY_PERCENTS),
+            total("minutes", name.isin(DELAY_PERCENTS, FLIGHTS_BY_DAY_OF_WEEK)),
+        )
+        .select(*STATE_COLUMNS)
+    )
+
+
+def zero_cause_minutes(spark: SparkSession) -> DataFrame:
+    """State rows that give every delay cause 0 minutes."""
+    return spark.createDataFrame(
+        [(DELAY_PERCENTS, None, None, None, c.upper(), None, 0) for c in CAUSE_COLUMNS],
+        "metric_name string, airline string, airport string, day int, reason string, "
+        "flights long, minutes long",
+    )

@@ -15,9 +15,11 @@ One refresh run:
    merged state as a new version.  A report with an empty batch keeps its
    state rows and watermark unchanged.
 4. Publishes every report in full and as its top N from the new state.
-5. Commits the next control table last.  Its `_SUCCESS` marker is the
-   commit: a run that stops earlier leaves only an uncommitted version that
-   the next run ignores, so no flight is counted twice.
+5. Commits the next control table last, by entering the version in the log
+   under the root.  A run that stops earlier leaves only an uncommitted
+   version that the next run ignores, so no flight is counted twice.  Of two
+   runs at once only one can take the next place in the log; the other counts
+   again on top of it.
 
 The first run under a root starts from the supplied control table and saved
 state; later runs continue from the newest committed version.  N, direction
@@ -30,7 +32,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,10 +102,33 @@ def _segment(watermarks: Sequence[dt.date]) -> F.Column:
     return reduce(lambda a, b: a + b, terms).alias("segment")
 
 
-def _resolve(base: str, path: str) -> str:
-    """Place a configured output path inside the run's version folder."""
-    rel = path.split("://", 1)[-1].lstrip("/")
-    return f"{base}/{rel}"
+def report_location(base: str, path: str) -> str:
+    """Where the version in folder `base` puts a report configured as `path`.
+
+    An absolute path or URI gets a folder named after the version, so nothing
+    there is overwritten; a relative path lies inside the version folder.
+    """
+    if path.startswith("/") or "://" in path:
+        return f"{path.rstrip('/')}/{base.rsplit('/', 1)[-1]}"
+    return f"{base}/{path}"
+
+
+PUBLISHED_SCHEMA = "metric_name string, path string, path_all string"
+
+
+def newest_version(spark: SparkSession, root: str) -> str | None:
+    """The version that the newest committed refresh under `root` wrote."""
+    entries = storage.log_entries(spark, f"{root}/log")
+    # Histories begun before there was a log are ordered by name.
+    return entries[-1] if entries else storage.latest_committed(spark, f"{root}/store")
+
+
+def current_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Where the newest committed refresh put each report: `metric_name`, `path` (top N) and `path_all`."""
+    version = newest_version(spark, root)
+    if version is None:
+        return spark.createDataFrame([], PUBLISHED_SCHEMA)
+    return spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{root}/versions/{version}/published")
 
 
 def pending_batches(
@@ -148,33 +173,46 @@ def refresh_reports(
     run_date = run_date or dt.datetime.now(dt.timezone.utc).date()
     settings = read_store(store)
     check_store(settings)
-    history = f"{root}/recovered" if recovered else f"{root}/store"
-    prev_version = storage.latest_committed(spark, history)
-    if recovered and not prev_version:
-        raise ValueError(f"no recovered totals under {root}")
-    if prev_version:
-        committed = read_store(spark.read.parquet(f"{history}/{prev_version}"))
-        marks = {r.metric_name: r for r in committed}
-        prev_state = spark.read.parquet(f"{root}/versions/{prev_version}/state")
-    else:
-        marks = {}
-        prev_state = state.select(*STATE_COLUMNS)
-    current = [
-        StoreRow(
-            s.metric_name, s.top, s.order,
-            marks[s.metric_name].date if s.metric_name in marks else s.date,
-            marks[s.metric_name].date_from if s.metric_name in marks else s.date_from,
-            marks[s.metric_name].date_to if s.metric_name in marks else s.date_to,
-            s.path, s.path_all,
-        )
-        for s in settings
-    ]
-    selected = set(only) if only is not None else {r.metric_name for r in current}
+    selected = set(only) if only is not None else {r.metric_name for r in settings}
     for name in selected:
         report(name)
+    done: dict[str, RefreshResult] = {}
+
+    def build(earlier: list[str], version: str) -> None:
+        if recovered:
+            previous = storage.latest_committed(spark, f"{root}/recovered")
+            if not previous:
+                raise ValueError(f"no recovered totals under {root}")
+            control = f"{root}/recovered/{previous}"
+        else:
+            previous = earlier[-1] if earlier else storage.latest_committed(spark, f"{root}/store")
+            control = f"{root}/store/{previous}"
+        if previous:
+            marks = {r.metric_name: r for r in read_store(spark.read.parquet(control))}
+            totals = spark.read.parquet(f"{root}/versions/{previous}/state")
+        else:
+            marks, totals = {}, state.select(*STATE_COLUMNS)
+        current = [
+            replace(s, date=m.date, date_from=m.date_from, date_to=m.date_to)
+            for s in settings for m in [marks.get(s.metric_name, s)]
+        ]
+        done[version] = _build_version(spark, flights, current, selected, totals, root, version, run_date)
+
+    return done[storage.commit_next(spark, f"{root}/log", build)]
+
+
+def _build_version(
+    spark: SparkSession,
+    flights: DataFrame,
+    current: Sequence[StoreRow],
+    selected: set[str],
+    prev_state: DataFrame,
+    root: str,
+    version: str,
+    run_date: dt.date,
+) -> RefreshResult:
+    """Write one version: batch totals, merged state, published reports and the next control table."""
     todo = [r for r in current if r.metric_name in selected]
-
-    version = storage.new_version()
     base = f"{root}/versions/{version}"
 
     batch_rows: dict[str, int] = {}
@@ -277,17 +315,21 @@ def publish_reports(state: DataFrame, rows: Sequence[StoreRow], base: str) -> No
     """Write each report in full to its path_all and its top N to its path, as CSV with a header.
 
     The twelve writes are independent small jobs over the merged state, so
-    they are submitted together.
+    they are submitted together.  A table beside them tells where each
+    report went.
     """
     writes: list[Callable[[], None]] = []
+    places = [(r.metric_name, *(p and report_location(base, p) for p in (r.path, r.path_all))) for r in rows]
+    pointer = state.sparkSession.createDataFrame(places, PUBLISHED_SCHEMA).coalesce(1)
+    writes.append(lambda: pointer.write.parquet(f"{base}/published"))
     for r in rows:
         rep = report(r.metric_name)
         full = finish_report(state, r.metric_name)
         if r.path_all:
-            path_all = _resolve(base, r.path_all)
+            path_all = report_location(base, r.path_all)
             writes.append(lambda full=full, p=path_all: full.write.option("header", True).csv(p))
         if r.path:
             best = top_n(full, rep.measure, rep.keys, r.order, r.top).coalesce(1)
-            path = _resolve(base, r.path)
+            path = report_location(base, r.path)
             writes.append(lambda best=best, p=path: best.write.option("header", True).csv(p))
     run_concurrently(writes)

@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 from skytally.operators.ranking import ranked_top_n
 from skytally.operators.reports import (
     REPORTS,
+    add_totals,
     batch_totals,
     finish_report,
     report,
     sum_state,
+    zero_cause_minutes,
 )
 from skytally.plans import storage
-from skytally.plans.refresh import StoreRow, check_store, read_store, run_concurrently
+from skytally.plans.refresh import StoreRow, check_store, read_store, report_location, run_concurrently
 from skytally.session import materialize
 from skytally.schema import (
     CAUSE_COLUMNS,
@@ -108,14 +110,6 @@ def late_rows(valid: DataFrame, store: DataFrame) -> DataFrame:
     )
 
 
-def _zero_cause_minutes(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(
-        [(DELAY_PERCENTS, None, None, None, c.upper(), None, 0) for c in CAUSE_COLUMNS],
-        "metric_name string, airline string, airport string, day int, reason string, "
-        "flights long, minutes long",
-    )
-
-
 def totals_up_to(valid: DataFrame, rows: Sequence[StoreRow]) -> DataFrame:
     """Batch totals of all reports from one scan of the flights up to the newest watermark."""
     marks = sorted({r.date_to or _FLOOR for r in rows})
@@ -135,37 +129,10 @@ def rebuild_state(valid: DataFrame, store: DataFrame) -> DataFrame:
         mine = totals.where(F.col("segment") < F.lit(index[r.date_to or _FLOOR]))
         parts.append(report(r.metric_name).to_state(mine))
         if r.metric_name == DELAY_PERCENTS:
-            parts.append(_zero_cause_minutes(spark))
+            parts.append(zero_cause_minutes(spark))
     return sum_state(reduce(DataFrame.unionByName, parts))
 
 
-def add_totals(saved: DataFrame, fresh: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Saved totals of the named reports plus fresh ones, one row per key.
-
-    A null measure counts as 0 where the report uses it and stays null where
-    it does not.  A null code is the same key as "" in reports keyed by it.
-    """
-    name = F.col("metric_name")
-
-    def key(column: str) -> Column:
-        keyed = [n for n in names if column in report(n).keys]
-        return F.when(name.isin(keyed), F.coalesce(F.col(column), F.lit(""))).otherwise(F.col(column))
-
-    def total(column: str, used: Column) -> Column:
-        return F.when(F.first(used), F.coalesce(F.sum(column), F.lit(0))).cast("long").alias(column)
-
-    both = saved.select(*STATE_COLUMNS).unionByName(fresh.select(*STATE_COLUMNS)).where(name.isin(list(names)))
-    return (
-        both.withColumns({c: key(c) for c in ("airline", "airport")})
-        .groupBy("metric_name", *STATE_KEYS)
-        .agg(
-            total("flights", name != DELAY_PERCENTS),
-            total("minutes", name.isin(DELAY_PERCENTS, FLIGHTS_BY_DAY_OF_WEEK)),
-        )
-        .select(*STATE_COLUMNS)
-    )
-
-
 def absorb_late(valid: DataFrame, saved: DataFrame, store: DataFrame) -> DataFrame:
     """Saved totals plus the flights that refreshes skip for good.
 
@@ -180,7 +147,7 @@ def absorb_late(valid: DataFrame, saved: DataFrame, store: DataFrame) -> DataFra
     names = [r.metric_name for r in rows]
     late = valid.withColumn("missed", missed).where("missed > 0")
     totals = materialize(batch_totals(late, names, extra=[F.col("missed")]))
-    parts = [_zero_cause_minutes(valid.sparkSession)]
+    parts = [zero_cause_minutes(valid.sparkSession)]
     for i, r in enumerate(rows):
         mine = totals.where(F.col("missed").bitwiseAND(1 << i) != 0)
         parts.append(report(r.metric_name).to_state(mine))
@@ -210,7 +177,7 @@ def replay(valid: DataFrame, saved_versions: DataFrame, base: int, date_to: dt.d
     """Totals of version `base` plus all flights dated after its `date_to`."""
     after = valid.where(F.col("year") >= F.lit(date_to.year)).where(F.col("flight_date") > F.lit(date_to))
     totals = materialize(batch_totals(after, REPORT_NAMES))
-    parts = [_zero_cause_minutes(valid.sparkSession), *(report(n).to_state(totals) for n in REPORT_NAMES)]
+    parts = [zero_cause_minutes(valid.sparkSession), *(report(n).to_state(totals) for n in REPORT_NAMES)]
     saved = saved_versions.where(F.col("version") == base)
     return add_totals(saved, reduce(DataFrame.unionByName, parts), REPORT_NAMES)
 
@@ -354,20 +321,16 @@ def publish_from_state(
         parts.append(ranked)
         full = mine.select(*rep.keys, F.col("value").cast(rep.measure_type).alias(rep.measure))
         if r.path_all:
-            p_all = _place(base, r.path_all)
+            p_all = report_location(base, r.path_all)
             writes.append(lambda full=full, p=p_all: full.write.option("header", True).csv(p))
         if r.path:
             top = ranked_top_n(full, rep.measure, rep.keys, r.order, r.top).drop("rank").coalesce(1)
-            p_top = _place(base, r.path)
+            p_top = report_location(base, r.path)
             writes.append(lambda top=top, p=p_top: top.write.option("header", True).csv(p))
     run_concurrently(writes)
     return reduce(DataFrame.unionByName, parts)
 
 
-def _place(base: str, path: str) -> str:
-    return f"{base}/{path.split('://', 1)[-1].lstrip('/')}"
-
-
 def _blank(c: str) -> Column:
     return F.col(c).isNull() | (F.col(c) == "")
 

@@ -10,8 +10,11 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -49,3 +52,58 @@ def latest_committed(spark: SparkSession, path: str) -> str | None:
         if name.startswith("v") and committed(spark, f"{path}/{name}"):
             return name
     return None
+
+
+def put_if_absent(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small text file unless `path` exists; of several writers only one gets True.
+
+    The text is written under another name first and then takes its place in
+    one step, so nobody reads half a file.  That step must refuse an existing
+    target, as it does on HDFS and on local disks.
+    """
+    jvm = spark.sparkContext._jvm
+    p, fs = _fs(spark, path)
+    fs.mkdirs(p.getParent())
+    draft = jvm.org.apache.hadoop.fs.Path(p.getParent(), f".{p.getName()}-{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    try:
+        if fs.getScheme() == "file":
+            local = [jvm.java.io.File(x.toUri().getPath()).toPath() for x in (p, draft)]
+            jvm.java.nio.file.Files.createLink(*local)
+        else:
+            context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(p.toUri(), fs.getConf())
+            context.rename(draft, p, spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0))
+            return True
+    except Py4JJavaError as e:
+        if "AlreadyExists" not in e.java_exception.getClass().getName():
+            raise
+        fs.delete(draft, False)
+        return False
+    fs.delete(draft, False)
+    return True
+
+
+def log_entries(spark: SparkSession, path: str) -> list[str]:
+    """The texts of a log of numbered files, in order: one for each commit."""
+    if not exists(spark, path):
+        return []
+    rows = spark.read.text(path).select("value", F.col("_metadata.file_name").alias("name")).collect()
+    return [r["value"] for r in sorted(rows, key=lambda r: r["name"])]
+
+
+def commit_next(spark: SparkSession, log: str, build: Callable[[list[str], str], None]) -> str:
+    """Build a version on top of those in the log and enter it as the next one.
+
+    `build(earlier, version)` writes the new version.  Only one writer can take
+    the next place in the log.  One that comes too late builds again on top of
+    the version that came before it; what it wrote for the first attempt stays
+    outside the log and is never read.
+    """
+    while True:
+        earlier = log_entries(spark, log)
+        version = new_version()
+        build(earlier, version)
+        if put_if_absent(spark, f"{log}/{len(earlier) + 1:012d}", version):
+            return version
