@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.operators import analytics as A
-from skytally.operators import cleaning, connections, legs, repair, reports
+from skytally.operators import cleaning, connections, journeys, legs, repair, reports, shifts
 from skytally.operators.ranking import ranked_top_n
-from skytally.plans import activity, corrections, files
+from skytally.plans import activity, corrections, files, nightly
 from skytally.plans import refresh as refresh_plan
 from skytally.plans import state as state_plan
 from skytally.plans import storage
 from skytally.schema import (
+    CAUSE_COLUMNS,
     DELAY_PERCENTS,
     DELAY_REASONS,
     FLIGHTS_BY_DAY_OF_WEEK,
@@ -32,7 +33,7 @@ from skytally.schema import (
     TOP_AIRLINES_AND_AIRPORTS,
     TOP_AIRPORTS,
 )
-from skytally.session import materialize, output_root
+from skytally.session import materialize, output_root, written
 from skytally.sources.tables import clean_airports, load_datasets, read_table
 
 
@@ -337,6 +338,12 @@ def airline_activity_by_period(spark: SparkSession, folder: str) -> DataFrame:
     return activity.by_period(activity.refresh_activity(spark, _flights(spark, folder), root))
 
 
+def nightly_reports_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Take in raw files, correct flights delivered earlier and publish all reports with names."""
+    tables = [read_table(spark, folder, t) for t in ("landing_lines", "flights", "airlines", "airports", "metric_store")]
+    return nightly.nightly_reports(spark, *tables, _job_root(spark, "nightly_reports", folder))
+
+
 def reconcile_report_state(spark: SparkSession, folder: str) -> DataFrame:
     """Saved totals against totals rebuilt from flights up to each watermark, with a status per key."""
     store = read_table(spark, folder, "metric_store")
@@ -397,7 +404,10 @@ def airline_delay_versus_expected(spark: SparkSession, folder: str) -> DataFrame
 
 def late_aircraft_root_causes(spark: SparkSession, folder: str) -> DataFrame:
     """Late-aircraft minutes credited to the cause that first delayed the aircraft that day."""
-    return legs.late_aircraft_root_causes(_legs(spark, folder))
+    flown = _legs(spark, folder).select(
+        "flight_date", "airline", "flight_number", "tail_number", "origin_airport", "scheduled_departure", "cancelled", *CAUSE_COLUMNS
+    )
+    return legs.late_aircraft_root_causes(written(flown))
 
 
 def airborne_flights_by_hour(spark: SparkSession, folder: str) -> DataFrame:
@@ -411,6 +421,22 @@ def missed_connections_by_airport(spark: SparkSession, folder: str) -> DataFrame
     return connections.missed_connections(connections.planned_legs(_legs(spark, folder), zones))
 
 
+def same_day_journeys(spark: SparkSession, folder: str) -> DataFrame:
+    """Airports that passengers reach from each other within one day, on how many days and how fast."""
+    zones = read_table(spark, folder, "airport_time_zones")
+    return journeys.same_day_journeys(connections.planned_legs(_legs(spark, folder), zones))
+
+
+def next_flight_after_cancellation(spark: SparkSession, folder: str) -> DataFrame:
+    """For every cancelled flight, the next flight on its route and how long its passengers wait."""
+    return journeys.next_flights(written(_legs(spark, folder).select(*journeys.REBOOKING_COLUMNS)))
+
+
+def airport_delay_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per airport, periods of a steady departure delay and the change at the start of each."""
+    return shifts.delay_level_shifts(_legs(spark, folder))
+
+
 def repair_airport_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Suggestions for unknown airport codes; all flights are written with them filled in."""
     flights = _flights(spark, folder)
@@ -614,6 +640,13 @@ def route_network_components(spark: SparkSession, folder: str) -> DataFrame:
     return connected_components(route_edges(_valid(spark, folder))).withColumnRenamed("vertex", "airport")
 
 
+def route_network_core(spark: SparkSession, folder: str) -> DataFrame:
+    """How firmly each airport sits in the route network: its links and its core number."""
+    from skytally.operators.graph import core_numbers, route_edges
+
+    return core_numbers(route_edges(_valid(spark, folder)))
+
+
 def airport_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     """PageRank of airports over the route network weighted by flight counts."""
     from skytally.operators.graph import pagerank, route_edges
@@ -717,6 +750,17 @@ def stream_daily_departures_with_lateness(spark: SparkSession, folder: str) -> D
     return S.daily_departures_with_lateness(_flight_stream(spark, folder), cp, out).departures
 
 
+def stream_aircraft_days(spark: SparkSession, folder: str, complete_to: dt.date = dt.date.max) -> DataFrame:
+    """Each aircraft's finished days from streamed flight rows: legs, gaps in the route, longest late run.
+
+    By default all rows have landed, so that every day is finished.
+    """
+    from skytally.streaming.aircraft import finished_days
+
+    cp, out = _stream_dirs(spark, "stream_aircraft_days", folder)
+    return finished_days(_flight_stream(spark, folder), cp, out, complete_to)
+
+
 def stream_landing_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Raw landing files parsed as they arrive; typed rows appended, malformed lines quarantined."""
     from skytally.streaming import landing as L

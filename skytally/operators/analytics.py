@@ -22,7 +22,6 @@ from skytally.functions.flights import (
 from skytally.operators.cleaning import latest_versions
 from skytally.operators.ranking import ranked_top_n, top_per_group
 from skytally.schema import CAUSE_COLUMNS, RAW_COLUMNS
-from skytally.session import materialize
 
 
 def _flag(cond: Column) -> Column:
@@ -76,88 +75,21 @@ def aircraft_daily_utilization(valid: DataFrame) -> DataFrame:
     )
 
 
-# Largest aircraft-day the per-group window handles; larger groups take the sorted-index path.
-MAX_LEGS_PER_WINDOW = 100_000
-
-_LEG_ORDER = ["tail_number", "flight_date", "scheduled_departure", "flight_number", "origin_airport"]
-
-
-def _pairs_by_window(legs: DataFrame, carry: list[str]) -> DataFrame:
-    w = Window.partitionBy("tail_number", "flight_date").orderBy(*_LEG_ORDER[2:])
-    prev = [F.lag(c).over(w).alias(f"prev_{c}") for c in carry]
-    return legs.select("*", F.lag(F.lit(1)).over(w).alias("_has_prev"), *prev).where(
-        F.col("_has_prev").isNotNull()
-    ).drop("_has_prev")
-
-
-def _pairs_by_sorted_index(legs: DataFrame, carry: list[str], partitions: int) -> DataFrame:
-    """Predecessor legs without gathering an aircraft-day in one task.
-
-    Legs are range-partitioned in leg order (a huge aircraft-day spans
-    several partitions), numbered within each partition, and given a global
-    position from the per-partition counts; each leg then joins the leg one
-    position before it, an equi-join on a unique number.
-    """
-    ranged = legs.repartitionByRange(partitions, *_LEG_ORDER).withColumn(
-        "_pid", F.spark_partition_id()
-    )
-    # Saved once: partition ids depend on the sampled range bounds, so the
-    # counts and the positions must come from one evaluation.
-    numbered = materialize(
-        ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(*_LEG_ORDER)))
-    )
-    counts = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: a bounded window computes each partition's offset.
-    offsets = counts.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-    )
-    indexed = numbered.join(offsets, "_pid").select(
-        "*", (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_rn")).alias("_pos")
-    )
-    cur = indexed.drop("_pid", "_rn", "_off")
-    prev = indexed.select(
-        F.col("tail_number").alias("_p_tail"),
-        F.col("flight_date").alias("_p_date"),
-        *[F.col(c).alias(f"prev_{c}") for c in carry],
-        (F.col("_pos") + 1).alias("_pos"),
-    )
-    joined = cur.join(prev, "_pos").where(
-        (F.col("tail_number") == F.col("_p_tail")) & (F.col("flight_date") == F.col("_p_date"))
-    )
-    return joined.drop("_pos", "_p_tail", "_p_date")
-
-
-def previous_legs(
-    valid: DataFrame, carry: list[str], max_window_legs: int = MAX_LEGS_PER_WINDOW
-) -> DataFrame:
+def previous_legs(valid: DataFrame, carry: list[str]) -> DataFrame:
     """Flown legs that have an earlier leg of the same aircraft that day, with `prev_<col>` of it.
 
-    Versions are first reduced to one per flight key, and legs are ordered
-    by scheduled departure, flight number and origin.  When every
-    aircraft-day holds at most `max_window_legs` rows (checked with one
-    aggregate over the raw rows, an upper bound), a window per aircraft-day
-    finds each predecessor; otherwise a sorted-index path does, which never
-    gathers a group in one task.
+    Versions are first reduced to one per flight key, and legs are ordered by
+    scheduled departure, flight number and origin.
     """
-    # Raw flown rows per aircraft-day bound the merged legs from above, and
-    # counting them needs only a hash aggregate over four columns.
-    largest = (
-        _flown_legs(valid)
-        .groupBy("tail_number", "flight_date")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.max("n"))
-        .first()[0]
-    )
+    day = Window.partitionBy("tail_number", "flight_date").orderBy("scheduled_departure", "flight_number", "origin_airport")
+    previous = [F.lag(c).over(day).alias(f"prev_{c}") for c in carry]
     legs = _flown_legs(latest_versions(valid))
-    if largest is None or largest <= max_window_legs:
-        return _pairs_by_window(legs, carry)
-    return _pairs_by_sorted_index(legs, carry, legs.sparkSession.sparkContext.defaultParallelism * 4)
+    return legs.select("*", F.row_number().over(day).alias("_place"), *previous).where("_place > 1").drop("_place")
 
 
-def aircraft_delay_propagation(valid: DataFrame, max_window_legs: int = MAX_LEGS_PER_WINDOW) -> DataFrame:
+def aircraft_delay_propagation(valid: DataFrame) -> DataFrame:
     """How often a late inbound leg is followed by a late departure of the same aircraft that day."""
-    paired = previous_legs(valid, ["arrival_delay"], max_window_legs)
+    paired = previous_legs(valid, ["arrival_delay"])
     late_in = F.coalesce(F.col("prev_arrival_delay") >= 15, F.lit(False))
     late_out = F.coalesce(F.col("departure_delay") >= 15, F.lit(False))
     return paired.groupBy("airline").agg(
@@ -182,7 +114,7 @@ def _gap(later: Column, earlier: Column) -> Column:
 TURN_SHORT_MINUTES = 30
 
 
-def airport_turnaround_minutes(valid: DataFrame, max_window_legs: int = MAX_LEGS_PER_WINDOW) -> DataFrame:
+def airport_turnaround_minutes(valid: DataFrame) -> DataFrame:
     """Ground time between an aircraft's arrival at an airport and its next departure from it.
 
     A turn is a leg whose previous leg that day (same aircraft) arrived at
@@ -191,9 +123,9 @@ def airport_turnaround_minutes(valid: DataFrame, max_window_legs: int = MAX_LEGS
     wraps.  Per airport: turns, mean scheduled and actual ground minutes,
     and turns shorter than 30 minutes on the ground.
     """
-    paired = previous_legs(
-        valid, ["destination_airport", "scheduled_arrival", "arrival_time"], max_window_legs
-    ).where(F.col("prev_destination_airport") == F.col("origin_airport"))
+    paired = previous_legs(valid, ["destination_airport", "scheduled_arrival", "arrival_time"]).where(
+        F.col("prev_destination_airport") == F.col("origin_airport")
+    )
     scheduled = _gap(_clock_minutes(F.col("scheduled_departure")), _clock_minutes(F.col("prev_scheduled_arrival")))
     actual = _gap(_clock_minutes(F.col("departure_time")), _clock_minutes(F.col("prev_arrival_time")))
     return paired.groupBy(F.col("origin_airport").alias("airport")).agg(

@@ -106,7 +106,7 @@ def dedupe_rows(raw: DataFrame) -> DataFrame:
 KEY_COLUMNS = ["flight_date", "_k_airline", "flight_number", "_k_origin"]
 
 
-def latest_versions(valid: DataFrame, within: Column | None = None) -> DataFrame:
+def latest_versions(valid: DataFrame, within: Column | None = None, first: Column | None = None) -> DataFrame:
     """The newest version of each flight leg among valid rows.
 
     Key: (flight_date, airline, flight_number, origin_airport), codes exact
@@ -117,11 +117,13 @@ def latest_versions(valid: DataFrame, within: Column | None = None) -> DataFrame
     very many times never lands whole in one task.
 
     With `within`, the newest version for each value of that column is kept,
-    and the value is returned as `within`.
+    and the value is returned as `within`.  With `first`, the greatest value
+    of that column decides before the load time does, null being the lowest.
     """
     cols = RAW_COLUMNS + ["flight_date"]
     extra = [] if within is None else [within.alias("within")]
     ordered = F.struct(
+        *[] if first is None else [first.alias("_o_first")],
         F.col("loaded_at").alias("_o_loaded_at"),
         F.col("source_file").alias("_o_source_file"),
         *[F.col(c) for c in cols],

@@ -3,7 +3,7 @@
 An inbound and an onward leg form a connection when the wait between them lies
 in a range; it holds when the wait that was flown is long enough as well.  At a
 hub the pairs are far too many to list.  Legs are first counted by planned and
-actual minute, and the pairs of an airport-day are then counted by halving the
+actual minute, and the pairs at an airport are then counted by halving the
 range of actual minutes again and again.
 """
 
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from skytally.functions.flights import zero_if_null
 from skytally.operators.legs import departure_minute
 
-DAY = 1440
+PERIOD = 28 * 1440
+"""Minutes of an airport's connections that are counted together."""
 
 
 def planned_legs(legs: DataFrame, zones: DataFrame) -> DataFrame:
@@ -105,21 +106,21 @@ def missed_connections(planned: DataFrame, shortest: int = 30, longest: int = 18
     inbound = F.struct(
         F.col("destination_airport").alias("airport"), F.col("origin_airport").alias("other"), F.lit(True).alias("inbound"),
         F.col("arrives").alias("planned"), (F.col("arrives") + zero_if_null("arrival_delay")).alias("actual"),
-        (~gone & (zero_if_null("diverted") != 1)).alias("flown"), F.floor(F.col("arrives") / DAY).alias("day"),
+        (~gone & (zero_if_null("diverted") != 1)).alias("flown"), F.floor(F.col("arrives") / PERIOD).alias("period"),
     )
 
-    def onward(day: F.Column) -> F.Column:
+    def onward(period: F.Column) -> F.Column:
         return F.struct(
             F.col("origin_airport").alias("airport"), F.col("destination_airport").alias("other"), F.lit(False).alias("inbound"),
             F.col("departs").alias("planned"), (F.col("departs") + zero_if_null("departure_delay")).alias("actual"),
-            (~gone).alias("flown"), day.alias("day"),
+            (~gone).alias("flown"), period.alias("period"),
         )
 
-    # An onward leg can follow arrivals of its own day and of the days before that its wait reaches back to.
-    days = F.sequence(F.floor((F.col("departs") - longest) / DAY), F.floor((F.col("departs") - shortest) / DAY))
+    # An onward leg can follow arrivals of all periods that its wait reaches back to.
+    periods = F.sequence(*[F.floor((F.col("departs") - wait) / PERIOD) for wait in (longest, shortest)])
     counted = (
-        planned.select(F.inline(F.concat(F.array(inbound), F.transform(days, onward))))
-        .groupBy("airport", "other", "inbound", "planned", "actual", "flown", "day")
+        planned.select(F.inline(F.concat(F.array(inbound), F.transform(periods, onward))))
+        .groupBy("airport", "other", "inbound", "planned", "actual", "flown", "period")
         .agg(F.count(F.lit(1)).alias("legs"))
     )
 
@@ -131,7 +132,7 @@ def missed_connections(planned: DataFrame, shortest: int = 30, longest: int = 18
         return pa.table({"airport": group.column("airport")[:1], "connections": [int(total[0])], "held": [int(total[1])]})
 
     return (
-        counted.groupBy("airport", "day")
+        counted.groupBy("airport", "period")
         .applyInArrow(count, "airport string, connections long, held long")
         .groupBy("airport")
         .agg(F.sum("connections").alias("connections"), F.sum(F.col("connections") - F.col("held")).alias("missed"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.flights import code
@@ -170,6 +170,42 @@ def hops_from(edges: DataFrame, source: str) -> DataFrame:
     return seen
 
 
+def core_numbers(edges: DataFrame) -> DataFrame:
+    """How firmly each airport sits in the network: `airport`, `links` and `core`.
+
+    `links` counts the other airports it is joined to, in either direction.
+    `core` is the greatest k for which the airport stays when airports with
+    fewer than k links among those left are taken away again and again.
+    Instead of taking airports away for one k after the other, every airport
+    starts with its links as an upper bound and lowers it to the largest h
+    for which h of its neighbours have a bound of at least h.  Bounds that no
+    longer move are the cores.  Neighbours are counted by their bound first,
+    so a hub adds one row for each distinct bound.
+    """
+    pairs = edges.where("src <> dst")
+    links = materialize(pairs.select("src", "dst").union(pairs.select("dst", "src")).distinct())
+    degrees = cores = materialize(links.groupBy("src").agg(F.count(F.lit(1)).alias("core")))
+    stronger = Window.partitionBy("src").orderBy(F.desc("core"))
+    before = None
+    while True:
+        total = cores.agg(F.sum("core")).first()[0]
+        if total == before:
+            break
+        before = total
+        cores = materialize(
+            links.join(cores.withColumnRenamed("src", "dst"), "dst")
+            .groupBy("src", "core")
+            .agg(F.count(F.lit(1)).alias("n"))
+            .select("src", F.least("core", F.sum("n").over(stronger)).alias("core"))
+            .groupBy("src")
+            .agg(F.max("core").alias("core"))
+        )
+    found = degrees.withColumnRenamed("core", "links").join(cores, "src").withColumnRenamed("src", "airport")
+    return _vertices(edges).join(found, "airport", "left").select(
+        "airport", F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("core", F.lit(0)).cast("int").alias("core")
+    )
+
+
 def busiest_origin(valid: DataFrame) -> str | None:
     """The origin code with the most valid rows, ties to the smallest code."""
     top = (

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from skytally.functions.flights import code, scheduled_hour, zero_if_null
 from skytally.schema import CAUSE_COLUMNS
+from skytally.session import materialize
 
+LATE_MINUTES = 15
 OWN_CAUSES = [c for c in CAUSE_COLUMNS if c != "late_aircraft_delay"]
 
 
@@ -85,6 +87,31 @@ def late_aircraft_root_causes(legs: DataFrame) -> DataFrame:
     )
 
 
+def aircraft_days(legs: DataFrame) -> DataFrame:
+    """Each aircraft's day: legs flown, gaps in its route and its longest run of late departures.
+
+    A gap is a leg that leaves from another airport than the one before flew to.
+    """
+    day = Window.partitionBy("tail_number", "flight_date").orderBy(
+        code("scheduled_departure"), code("airline"), "flight_number", code("origin_airport")
+    )
+    late = F.coalesce(F.col("departure_delay") >= LATE_MINUTES, F.lit(False))
+    return (
+        legs.where(_not_set("cancelled") & (F.col("tail_number") != ""))
+        .select(
+            "tail_number",
+            "flight_date",
+            F.coalesce(F.lag(code("destination_airport")).over(day) != code("origin_airport"), F.lit(False)).alias("gap"),
+            F.sum(F.when(late, 0).otherwise(1)).over(day.rowsBetween(Window.unboundedPreceding, 0)).alias("on_time"),
+            late.alias("late"),
+        )
+        .groupBy("tail_number", "flight_date", "on_time")
+        .agg(F.count(F.lit(1)).alias("legs"), F.count_if("gap").alias("gaps"), F.count_if("late").alias("late"))
+        .groupBy("tail_number", "flight_date")
+        .agg(F.sum("legs").alias("legs"), F.sum("gaps").alias("gaps"), F.max("late").alias("late_run"))
+    )
+
+
 def departure_minute(zone: str = "time_zone") -> Column:
     """Minutes since 1970 UTC of the scheduled departure on the clock of its airport.
 
@@ -119,7 +146,7 @@ def airborne_flights_by_hour(legs: DataFrame, zones: DataFrame) -> DataFrame:
         .withColumn("hour", F.floor(F.col("minute") / 60))
     )
     on_the_hour = F.col("minute") == F.col("hour") * 60
-    hours = (
+    hours = materialize(
         minutes.withColumn("level", F.sum(F.col("up") - F.col("down")).over(Window.partitionBy("hour").orderBy("minute")))
         .groupBy("hour")
         .agg(

@@ -309,6 +309,18 @@ def finish_report(state: DataFrame, name: str) -> DataFrame:
     return r.finish(rows).select(*r.columns)
 
 
+def report_values(state: DataFrame, names: Iterable[str] = REPORT_NAMES) -> DataFrame:
+    """The named reports in long form (metric_name, keys, value) from additive state."""
+    kinds = {"airline": "string", "airport": "string", "day": "int", "reason": "string"}
+    parts = []
+    for name in names:
+        r = report(name)
+        keys = [(F.col(k) if k in r.keys else F.lit(None)).cast(t).alias(k) for k, t in kinds.items()]
+        value = F.col(r.measure).cast("double").alias("value")
+        parts.append(finish_report(state, name).select(F.lit(name).alias("metric_name"), *keys, value))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def report_from_flights(valid: DataFrame, name: str) -> DataFrame:
     """A report recomputed over all the given valid flights.
 

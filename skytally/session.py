@@ -9,10 +9,13 @@ folder of its own.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_ROOT_CONF = "spark.skytally.outputRoot"
 
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
@@ -58,6 +61,17 @@ def output_root(spark: SparkSession) -> str:
     return d.rstrip("/") + "/skytally"
 
 
+def written(df: DataFrame) -> DataFrame:
+    """Write a large intermediate table to the checkpoint folder and read it back.
+
+    Used where several branches of a plan start from one costly table: they
+    then read only the columns they need, and nothing is computed twice.
+    """
+    path = f"{ensure_checkpoint_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df):
     """Write a small intermediate result to the checkpoint folder and read it back.
 

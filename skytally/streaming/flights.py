@@ -100,20 +100,6 @@ REPORT_VALUE_SCHEMA = T.StructType(
 )
 
 
-def report_values(state: DataFrame) -> DataFrame:
-    """All six reports in long form (metric_name, keys, value) from additive state."""
-    parts = []
-    for name in REPORT_NAMES:
-        r = reports.report(name)
-        rep = reports.finish_report(state, name)
-        cols = [F.lit(name).alias("metric_name")]
-        for k, t in (("airline", "string"), ("airport", "string"), ("day", "int"), ("reason", "string")):
-            cols.append((F.col(k) if k in r.keys else F.lit(None)).cast(t).alias(k))
-        cols.append(F.col(r.measure).cast("double").alias("value"))
-        parts.append(rep.select(*cols))
-    return reduce(DataFrame.unionByName, parts)
-
-
 def refresh_reports(stream: DataFrame, checkpoint: str, out: str, available_now: bool = True) -> DataFrame:
     """Continuously maintained six reports.
 
@@ -131,7 +117,7 @@ def refresh_reports(stream: DataFrame, checkpoint: str, out: str, available_now:
         )
         state = reports.sum_state(state)
         epochs.write_epoch(state, f"{out}/state", epoch)
-        epochs.write_epoch(report_values(state), f"{out}/reports", epoch)
+        epochs.write_epoch(reports.report_values(state), f"{out}/reports", epoch)
 
     writer = (
         totals.writeStream.outputMode("complete")

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter, defaultdict, deque
 
 from pyspark.sql import functions as F
 
 from skytally import jobs
 from skytally.operators import cleaning
+from skytally.operators.analytics import aircraft_delay_propagation, airport_turnaround_minutes
+from skytally.operators.graph import core_numbers
 from skytally.schema import RAW_COLUMNS
 
 
@@ -64,6 +67,35 @@ def test_pagerank_matches_power_iteration(spark, sf001):
     assert all(abs(got[v] - r[v]) < 1e-9 for v in nodes)
 
 
+def _peeled(edges) -> dict[str, tuple[int, int]]:
+    """(links, core) of each vertex by taking away the weakest one again and again."""
+    near = defaultdict(set)
+    for a, b in edges:
+        near[a] |= {b} - {a}
+        near[b] |= {a} - {b}
+    left, core, out = {v: set(n) for v, n in near.items()}, 0, {}
+    while left:
+        v = min(left, key=lambda x: (len(left[x]), x))
+        core = max(core, len(left[v]))
+        out[v] = (len(near[v]), core)
+        for u in left.pop(v):
+            left[u].discard(v)
+    return out
+
+
+def test_core_numbers_match_peeling(spark, sf001):
+    got = {r["airport"]: (r["links"], r["core"]) for r in jobs.route_network_core(spark, sf001).collect()}
+    assert got == _peeled(_edges(spark, sf001))
+    # A dense group with a long tail, a vertex that only meets itself, and random links.
+    rnd = random.Random(2)
+    dense = [(f"k{i}", f"k{j}") for i in range(6) for j in range(i)]
+    tail = [("k0", "t0"), *((f"t{i}", f"t{i + 1}") for i in range(12)), ("self", "self")]
+    loose = [(f"r{rnd.randrange(30)}", f"r{rnd.randrange(30)}") for _ in range(90)]
+    for edges in (dense + tail + loose, tail[-1:], []):
+        found = core_numbers(spark.createDataFrame(edges, "src string, dst string")).collect()
+        assert {r["airport"]: (r["links"], r["core"]) for r in found} == _peeled(edges)
+
+
 def test_hops_match_breadth_first_search(spark, sf001):
     raw = spark.read.parquet(f"{sf001}/flights.parquet")
     v = cleaning.valid_flights(raw)
@@ -166,13 +198,21 @@ def test_forecast_holds_up_against_flat_mean_on_held_out_weeks(spark, sf01):
     assert row["mae"] <= 1.05 * row["flat"]
 
 
-def test_delay_propagation_paths_agree(spark, sf01):
-    from skytally.operators.analytics import aircraft_delay_propagation
-
+def test_delay_propagation_matches_python_pairing(spark, sf01):
     valid = cleaning.valid_flights(spark.read.parquet(f"{sf01}/flights.parquet"))
-    by_window = sorted(tuple(r) for r in aircraft_delay_propagation(valid).collect())
-    by_index = sorted(tuple(r) for r in aircraft_delay_propagation(valid, max_window_legs=0).collect())
-    assert by_window == by_index and by_window
+    days = defaultdict(list)
+    for r in cleaning.latest_versions(valid).where("tail_number <> '' and not cancelled <=> 1").collect():
+        days[r["tail_number"], r["flight_date"]].append(r)
+    want = defaultdict(lambda: [0, 0, 0])
+    for legs in days.values():
+        legs.sort(key=lambda r: (_none_first(r["scheduled_departure"]), r["flight_number"], _none_first(r["origin_airport"])))
+        for before, r in zip(legs, legs[1:]):
+            late = (before["arrival_delay"] or 0) >= 15
+            counts = want[r["airline"]]
+            counts[0] += 1
+            counts[1] += late
+            counts[2] += late and (r["departure_delay"] or 0) >= 15
+    assert {r[0]: list(r[1:]) for r in aircraft_delay_propagation(valid).collect()} == dict(want)
 
 
 def _none_first(v):
@@ -186,8 +226,6 @@ def _minutes(text):
 
 
 def test_turnaround_matches_python_pairing(spark, sf01):
-    from skytally.operators.analytics import airport_turnaround_minutes
-
     valid = cleaning.valid_flights(spark.read.parquet(f"{sf01}/flights.parquet"))
     legs = cleaning.latest_versions(valid).where(
         ~F.coalesce(F.col("cancelled") == 1, F.lit(False))
@@ -216,17 +254,16 @@ def test_turnaround_matches_python_pairing(spark, sf01):
         k: (v[0], sum(v[1]) / len(v[1]) if v[1] else None, sum(v[2]) / len(v[2]) if v[2] else None, v[3])
         for k, v in per.items()
     }
-    for threshold in (100_000, 0):
-        got = {
-            r["airport"]: (r["turns"], r["mean_scheduled_minutes"], r["mean_actual_minutes"], r["short_turns"])
-            for r in airport_turnaround_minutes(valid, threshold).collect()
-        }
-        assert set(got) == set(want)
-        for k in want:
-            g, w = got[k], want[k]
-            assert g[0] == w[0] and g[3] == w[3]
-            for x, y in zip(g[1:3], w[1:3]):
-                assert (x is None and y is None) or abs(x - y) < 1e-9
+    got = {
+        r["airport"]: (r["turns"], r["mean_scheduled_minutes"], r["mean_actual_minutes"], r["short_turns"])
+        for r in airport_turnaround_minutes(valid).collect()
+    }
+    assert set(got) == set(want)
+    for k in want:
+        g, w = got[k], want[k]
+        assert g[0] == w[0] and g[3] == w[3]
+        for x, y in zip(g[1:3], w[1:3]):
+            assert (x is None and y is None) or abs(x - y) < 1e-9
 
 
 def test_sample_does_not_depend_on_file_splits(spark, sf01):

@@ -65,7 +65,7 @@ def test_refresh_reports_stream_equals_batch(spark, landed, scratch):
     raw, root = landed
     got = S.refresh_reports(_stream(spark, root), f"{scratch}/cp", f"{scratch}/out")
     state = reports.state_from_flights(cleaning.valid_flights(raw))
-    want = S.report_values(state)
+    want = reports.report_values(state)
     assert _rounded(bag(got)) == _rounded(bag(want))
 
 
