@@ -10,7 +10,9 @@ add about as many as they have characters.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import zstandard
@@ -25,7 +27,7 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _LONG = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-_MIXED = re.compile(r"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]")
+_DIGIT, _LETTER = re.compile("[0-9]"), re.compile("[A-Za-z]")
 _SENSITIVE = re.compile(r"pass|secret|token|key|auth|credential|bearer|private|signature|login", re.I | re.A)
 
 CONTEXT = 48
@@ -62,13 +64,15 @@ def secrets(text: str) -> list[tuple[int, int, str]]:
     if "AKIA" in text:
         found += [(*m.span(), "access") for m in _ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [(*m.span(), "hex") for m in _HEX.finditer(text)]
-    known = list(found)
+    known = sorted(found)
+    starts, reach = [a for a, *_ in known], [0, *accumulate((end for _, end, _ in known), max)]
     for m in _LONG.finditer(text):
         a, b = m.span()
         if (
-            _MIXED.search(m[0])
-            and _SENSITIVE.search(text, max(0, a - CONTEXT), a)
-            and not any(a < end and start < b for start, end, _ in known)
+            _SENSITIVE.search(text, max(0, a - CONTEXT), a)
+            and _DIGIT.search(text, a, b)
+            and _LETTER.search(text, a, b)
+            and reach[bisect_left(starts, b)] <= a  # no form found above overlaps it
             and novelty(text, a, b) >= NOVELTY
         ):
             found.append((a, b, "novel"))
@@ -78,8 +82,10 @@ def secrets(text: str) -> list[tuple[int, int, str]]:
 def find_secrets(docs: DataFrame) -> DataFrame:
     """`doc_id` and `secrets`, an array of (start, end, kind) in code points, for every row.
 
-    Null and empty texts have an empty array.  Findings of different kinds may
-    overlap; those of one kind never do.
+    Null and empty texts have an empty array, a repeated row has its findings
+    each time, and a text of any length is read whole, in time that grows with
+    its length.  Findings of different kinds may overlap; those of one kind
+    never do.
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
