@@ -5,13 +5,14 @@ The overlap of two sets is one cell of the matrix times its transpose.  The
 product is never formed as a whole:
 
 1. Every set lists its rarest shingles, as many as guarantee that two linked
-   sets share at least one.  Chains through equal listed shingles tie sets
-   into families; sets of different families cannot be linked.
-2. Each family's rows are cut into blocks, and each pair of blocks is one
+   sets share at least one.  Only sets that list the same shingle can be linked.
+2. Of those, pairs are discarded whose sizes, or whose parities over a few
+   hashed columns, already show that they differ in too many shingles.  What is
+   left ties sets into families; sets of different families cannot be linked.
+3. Each family's rows are cut into blocks, and each pair of blocks is one
    small product in one task.  Overlap counts accumulate over slices of
-   columns; pairs whose sizes alone rule a link out are discarded before, and
-   pairs below the bound that their sizes give are discarded after.
-3. A block pair returns a spanning forest of its links, never all pairs, and
+   columns, and pairs below the bound that their sizes give are discarded.
+4. A block pair returns a spanning forest of its links, never all pairs, and
    the forests join to components.
 """
 
@@ -21,20 +22,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.store import saved, summed
+from skytally.llm.store import runs, saved, summed
 from skytally.llm.words import mix, shingle_sets, words
 from skytally.operators.graph import connected_components
 
-SKETCH_BITS = 24
+SKETCH_BITS = 22
 FILTER_BITS = 23
-BLOCK_SETS = 512
+BLOCK_SETS = 1024
 BLOCK_SHINGLES = 1 << 20
 COLUMNS = 1 << 12
 
-_SETS = "doc_id long, n_shingles long, set_id long, rare array<long>"
+_SETS = "doc_id long, n_shingles long, set_id long, parity binary, rare array<long>"
 
 
 def _name(shingles: np.ndarray) -> int:
@@ -43,19 +44,19 @@ def _name(shingles: np.ndarray) -> int:
 
 
 def _rarity(docs: DataFrame, size: int, bits: int) -> np.ndarray:
-    """How many shingles of all documents fall into each of 2**bits buckets of their hash, up to 255.
+    """How many shingles of all documents fall into each of 2**bits buckets of their hash.
 
-    The vector has a fixed length.  It only orders shingles, so buckets that
-    several shingles share cost time, not links.
+    The vector has a fixed length.  It only orders shingles: what stands in a
+    great many documents shows in any case, and shared buckets cost time, not links.
     """
 
     def count(batch: pa.RecordBatch, total: np.ndarray) -> None:
         for found in words(batch.column(0)):
             every = np.concatenate(list(shingle_sets(found, size)))
             at, n = np.unique((every & np.uint64(len(total) - 1)).astype(np.int64), return_counts=True)
-            total[at] = np.minimum(total[at] + n, 255)
+            total[at] += n
 
-    return summed(docs.select("text"), count, 1 << bits, np.uint8)
+    return summed(docs.select("text"), count, 1 << bits, np.int32)
 
 
 def _only(texts: DataFrame, ids: DataFrame) -> DataFrame:
@@ -80,33 +81,53 @@ def _only(texts: DataFrame, ids: DataFrame) -> DataFrame:
     return texts.mapInArrow(rows, texts.schema)
 
 
+def _parity(shingles: np.ndarray) -> bytes:
+    """One bit for each of 2 to 4 times as many hashed columns as the set has shingles: is their number odd?
+
+    Two sets differ in at least as many shingles as their parities differ in
+    bits.  Bit i of half the columns is bit i xor bit i + half.
+    """
+    columns = max(128, 2 << (len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles & np.uint64(columns - 1)).astype(np.int64), minlength=columns) & 1
+    return np.packbits(odd.astype(bool)).tobytes()
+
+
 def _shingled(docs: DataFrame, size: int, percent: int, rarity: np.ndarray) -> DataFrame:
-    """Per document the size and identity of its shingle set and the set's rarest shingles."""
+    """Per document the size, identity and parity of its shingle set, and the set's rarest shingles.
+
+    A task lists the shingles of equal sets once; copies have none.
+    """
     sent = docs.sparkSession.sparkContext.broadcast(rarity)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = sent.value
+        counts, seen = sent.value, set()
         for batch in batches:
             ids = batch.column("doc_id")
             for found in words(batch.column("text")):
-                n, names, rare = [], [], []
+                n, names, parity, rare = [], [], [], []
                 for one in shingle_sets(found, size):
-                    need = -(-len(one) * percent // 100)
-                    order = np.argsort(counts[one & np.uint64(len(counts) - 1)], kind="stable")
                     n.append(len(one))
                     names.append(_name(one))
-                    rare.append(one[order[: len(one) - need + 1]] if len(one) else one)
+                    parity.append(_parity(one))
+                    if names[-1] in seen:
+                        one = one[:0]
+                    seen.add(names[-1])
+                    times = counts[one & np.uint64(len(counts) - 1)]
+                    need = -(-len(one) * percent // 100)
+                    listed = np.argsort(times, kind="stable")[: len(one) - need + 1]
+                    rare.append(one[listed[times[listed] > 1]])  # a shingle seen once joins nothing
                 offsets = np.concatenate([[0], np.cumsum([len(x) for x in rare])])
                 yield pa.RecordBatch.from_arrays(
                     [
                         ids.slice(found.first, len(found)),
                         pa.array(n, pa.int64()),
                         pa.array(names, pa.int64()),
+                        pa.array(parity, pa.binary()),
                         pa.ListArray.from_arrays(
                             pa.array(offsets, pa.int32()), pa.array(np.concatenate(rare).view(np.int64))
                         ),
                     ],
-                    names=["doc_id", "n_shingles", "set_id", "rare"],
+                    names=["doc_id", "n_shingles", "set_id", "parity", "rare"],
                 )
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(rows, _SETS)
@@ -138,8 +159,8 @@ def _forest(sets: list[np.ndarray], ids: list[int], copies: list[int], side: lis
         part = np.zeros((n, min(COLUMNS, top - at)), np.float32)
         part[row[a:b], column[a:b] - at] = 1
         overlap += part @ part.T
-    both = size[:, None] + size[None, :]
-    linked = overlap.astype(np.int64) * (100 + percent) >= percent * both
+    least = -(-percent * (size[:, None] + size[None, :]) // (100 + percent))
+    linked = overlap >= least
     np.fill_diagonal(linked, False)
     if block.min() != block.max():
         linked &= block[:, None] != block[None, :]
@@ -197,27 +218,93 @@ def _products(pairs: DataFrame, size: int, percent: int) -> DataFrame:
     return ordered.mapInArrow(rows, "src long, dst long, links long")
 
 
-def _families(rows: DataFrame, classes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(sets with their family, families with the number of their blocks), by chains of equal listed shingles."""
-    chain = Window.partitionBy("shingle").orderBy("set_id")
-    near = saved(
-        rows.select("set_id", F.explode("rare").alias("shingle"))
-        .select(F.col("set_id").alias("src"), F.lag("set_id").over(chain).alias("dst"))
-        .where("src <> dst")
-        .distinct(),
-        "near",
-    )
-    families = connected_components(near).select(
-        F.col("vertex").alias("set_id"), F.col("component").alias("family")
-    )
-    members = saved(families.join(classes, "set_id"), "families")
-    blocks = members.groupBy("family").agg(
-        F.count(F.lit(1)).alias("sets"),
-        F.greatest(
-            F.ceil(F.count(F.lit(1)) / F.lit(BLOCK_SETS)), F.ceil(F.sum("n") / F.lit(BLOCK_SHINGLES))
-        ).alias("blocks"),
-    )
-    return members, blocks
+def _meeting(rows: DataFrame) -> DataFrame:
+    """(meeting, set_id): the sets that list the same shingle, each different gathering about once."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, parts, done = None, [], set()
+
+        def close() -> Iterator[pa.RecordBatch]:
+            sets = np.unique(np.concatenate(parts)) if parts else np.zeros(0, np.int64)
+            name = int(mix(sets.view(np.uint64)).sum(dtype=np.uint64).view(np.int64))
+            if len(sets) > 1 and name not in done:
+                done.add(name)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(sets), name)), pa.array(sets)], names=["meeting", "set_id"])
+
+        for shingle, some in runs(batches, "shingle"):
+            if shingle != now:
+                yield from close()
+                now, parts = shingle, []
+            parts.append(some.column("set_id").to_numpy())
+        yield from close()
+
+    listed = rows.select(F.explode("rare").alias("shingle"), "set_id")
+    found = listed.repartition("shingle").sortWithinPartitions("shingle").mapInArrow(gather, "meeting long, set_id long")
+    return found.distinct()
+
+
+def _ties(ids: np.ndarray, size: np.ndarray, parity: list[bytes], percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Edges that tie together all sets of a meeting which their sizes and parities do not rule out as linked.
+
+    Linked sets have the same number of columns or one has twice as many, so
+    every set is compared among its equals and, with its columns halved,
+    among those below.
+    """
+    width = np.array([len(p) for p in parity])
+    for columns in np.unique(width).tolist():
+        own, above = np.flatnonzero(width == columns), np.flatnonzero(width == 2 * columns)
+        bits = np.frombuffer(b"".join(parity[i] for i in own), np.uint64).reshape(len(own), -1)
+        if len(above):
+            halves = np.frombuffer(b"".join(parity[i] for i in above), np.uint64).reshape(len(above), 2, -1)
+            bits = np.concatenate([bits, halves[:, 0] ^ halves[:, 1]])
+        sets = np.concatenate([own, above])
+        n, left = size[sets], np.arange(len(sets))
+        while len(left) > 1:
+            queue, left = [left[0]], left[1:]
+            while queue and len(left):
+                one = queue.pop()
+                differ = np.maximum(np.bitwise_count(bits[left] ^ bits[one]).sum(axis=1), abs(n[left] - n[one]))
+                near = differ * (100 + percent) <= (100 - percent) * (n[left] + n[one])
+                if near.any():
+                    hit = left[near]
+                    yield np.full(len(hit), ids[sets[one]]), ids[sets[hit]]
+                    queue += hit.tolist()
+                    left = left[~near]
+
+
+def _families(rows: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Sets with their family; sets that cannot be linked to any other have none."""
+
+    def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, parts, done = None, [], [[], []]
+
+        def close() -> None:
+            if parts:
+                columns = pa.Table.from_batches(parts)
+                ids, size = (columns.column(c).to_numpy() for c in ("set_id", "n"))
+                for edge in _ties(ids, size, columns.column("parity").to_pylist(), percent):
+                    for out, x in zip(done, edge, strict=True):
+                        out.append(x)
+
+        def out() -> pa.RecordBatch:
+            edges = np.unique(np.stack([np.concatenate([*x, np.zeros(0, np.int64)]) for x in done]), axis=1)
+            return pa.RecordBatch.from_arrays([pa.array(x) for x in edges], names=["src", "dst"])
+
+        for meeting, some in runs(batches, "meeting"):
+            if meeting != now:
+                close()
+                now, parts = meeting, []
+                if len(done[0]) > 10_000:
+                    yield out()
+                    done = [[], []]
+            parts.append(some)
+        close()
+        yield out()
+
+    met = _meeting(rows).join(classes.select("set_id", "n", "parity"), "set_id").select("meeting", "set_id", "n", "parity")
+    near = saved(met.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(tie, "src long, dst long"), "near")
+    families = connected_components(near).select(F.col("vertex").alias("set_id"), F.col("component").alias("family"))
+    return saved(families.join(classes.drop("parity"), "set_id"), "families")
 
 
 def jaccard_components(
@@ -230,8 +317,8 @@ def jaccard_components(
     doc_id reachable by links) and `n_links` (documents it is linked to).
     Every link between different texts counts; none is lost to sampling.
 
-    A null or blank text has no shingles and stands alone.  A repeated doc_id
-    keeps one row per input row.  A null doc_id is kept, takes part like any
+    A null or blank text has no shingles and stands alone.  A text of any
+    length is read whole.  A repeated doc_id keeps one row per input row.  A null doc_id is kept, takes part like any
     other row and never names a component that also has an id.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
@@ -243,20 +330,17 @@ def jaccard_components(
             F.min("doc_id").alias("first_id"),
             F.count(F.lit(1)).alias("copies"),
             F.first("n_shingles").alias("n"),
+            F.first("parity").alias("parity"),
         ),
         "classes",
     )
-    members, blocks = _families(rows, classes)
-    before = None
-    while True:
-        # What is rare shows better among fewer texts, so a large family may fall apart when listed anew.
-        most, total = blocks.agg(F.max("blocks"), F.sum("sets")).first()
-        some = _only(texts, members.select("first_id"))
-        if (most or 0) < 2 or before and total > 0.8 * before:
-            break
-        before = total
-        again = saved(_shingled(some, size, percent, _rarity(some, size, sketch_bits)), "shingles")
-        members, blocks = _families(again, classes)
+    members = _families(rows, classes, percent)
+    some = _only(texts, members.select("first_id"))
+    blocks = members.groupBy("family").agg(
+        F.greatest(
+            F.ceil(F.count(F.lit(1)) / F.lit(BLOCK_SETS)), F.ceil(F.sum("n") / F.lit(BLOCK_SHINGLES))
+        ).alias("blocks")
+    )
     placed = (
         members.join(blocks, "family")
         .withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks"))
