@@ -222,25 +222,35 @@ def _meeting(rows: DataFrame) -> DataFrame:
     """(meeting, set_id): the sets that list the same shingle, each different gathering about once."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, parts, done = None, [], set()
-
-        def close() -> Iterator[pa.RecordBatch]:
-            sets = np.unique(np.concatenate(parts)) if parts else np.zeros(0, np.int64)
-            name = int(mix(sets.view(np.uint64)).sum(dtype=np.uint64).view(np.int64))
-            if len(sets) > 1 and name not in done:
-                done.add(name)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(sets), name)), pa.array(sets)], names=["meeting", "set_id"])
-
-        for shingle, some in runs(batches, "shingle"):
-            if shingle != now:
-                yield from close()
-                now, parts = shingle, []
-            parts.append(some.column("set_id").to_numpy())
-        yield from close()
+        rest, done = np.zeros((2, 0), np.int64), np.zeros(0, np.int64)
+
+        def meetings(found: np.ndarray) -> Iterator[pa.RecordBatch]:
+            """Of complete, sorted runs of (shingle, set), those of two and more sets that did not meet before."""
+            nonlocal done
+            shingle, sets = found[:, np.append(True, (found[:, 1:] != found[:, :-1]).any(axis=0))]
+            starts = np.flatnonzero(np.append(True, shingle[1:] != shingle[:-1]))
+            many = np.diff(starts, append=len(sets))
+            name = np.add.reduceat(mix(sets.view(np.uint64)), starts).view(np.int64)
+            first = np.zeros(len(starts), bool)
+            first[np.unique(name, return_index=True)[1]] = True
+            new = first & (many > 1) & ~np.isin(name, done)
+            done = np.concatenate([done, name[new]])
+            here = np.repeat(new, many)
+            columns = [pa.array(np.repeat(name[new], many[new])), pa.array(sets[here])]
+            yield pa.RecordBatch.from_arrays(columns, names=["meeting", "set_id"])
+
+        for batch in batches:
+            found = np.concatenate([rest, np.stack([batch.column(c).to_numpy() for c in ("shingle", "set_id")])], axis=1)
+            last = int(np.searchsorted(found[0], found[0, -1])) if found.size else 0
+            found, rest = found[:, :last], found[:, last:]
+            if found.size:
+                yield from meetings(found)
+        if rest.size:
+            yield from meetings(rest)
 
     listed = rows.select(F.explode("rare").alias("shingle"), "set_id")
-    found = listed.repartition("shingle").sortWithinPartitions("shingle").mapInArrow(gather, "meeting long, set_id long")
-    return found.distinct()
+    ordered = listed.repartition("shingle").sortWithinPartitions("shingle", "set_id")
+    return ordered.mapInArrow(gather, "meeting long, set_id long").distinct()
 
 
 def _ties(ids: np.ndarray, size: np.ndarray, parity: list[bytes], percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
