@@ -14,7 +14,8 @@ def labelled_sample(
 
     `learn` is a SQL condition on `doc_id`; rows that fail it are never used.
     The sample takes the lowest hashes of doc_id, so it is the same for the
-    same rows, whatever their order.  Returns `doc_id`, `text` and `label`.
+    same rows, whatever their order.  A repeated doc_id counts once, with its
+    smallest text.  Returns `doc_id`, `text` and `label`.
     """
     known = (
         labels.where(learn)
@@ -28,7 +29,7 @@ def labelled_sample(
     chosen = known.where("label = 0").orderBy(order, "doc_id").limit(per_class)
     chosen = chosen.unionByName(known.where("label = 1").orderBy(order, "doc_id").limit(per_class))
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return texts.join(F.broadcast(chosen), "doc_id"), sizes
+    return texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text")), sizes
 
 
 def cut_off(values: np.ndarray, labels: np.ndarray, shares: tuple[float, float]) -> float:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from skytally.llm.quality import FEATURES, AttentionModel, quality_scores
+from skytally.llm.samples import labelled_sample
 from skytally.llm.toxicity import toxicity_scores
 
 ODD = [(10_000, None), (10_001, ""), (10_002, " \n"), (10_003, "x" * 60_000), (10_004, "w " * 60_000)]
@@ -50,6 +51,15 @@ def test_held_out_accuracy(spark, scores, label, bad):
     assert {r["score"] for r in scores(docs.limit(5), labels.limit(0)).collect()} == {0.5}
 
 
+@pytest.mark.parametrize("scores, label", [(toxicity_scores, "toxic"), (quality_scores, "quality")])
+def test_repeated_rows_stay_within_the_sample(spark, scores, label):
+    docs = spark.createDataFrame([(i // 400, f"word{i} other words") for i in range(1600)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(4)], f"doc_id long, {label} int")
+    sample, sizes = labelled_sample(docs, labels, label, "true", 1)
+    assert sample.count() == 2 and sizes == {0: 2, 1: 2}
+    assert sorted(tuple(r) for r in scores(docs, labels, per_class=1).groupBy("doc_id").count().collect()) == [(i, 400) for i in range(4)]
+
+
 def test_attention_gradients():
     rng = np.random.default_rng(4)
     x, bounds, y = rng.normal(size=(9, FEATURES)), np.array([0, 4, 5, 9]), np.array([1, 0, 1])
