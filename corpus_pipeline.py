@@ -3,6 +3,10 @@
 Each stage takes the documents that the stage before kept and decides on all
 of them.  `run` applies the stages in turn and writes each result, so a
 failure later on repeats no earlier stage.
+
+Decisions are about rows: two rows with one doc_id are judged apart, and a row
+without doc_id is a document like any other.  Every stage takes null, empty and
+very long texts, and gives an empty table for an empty one.
 """
 
 from __future__ import annotations
@@ -20,23 +24,36 @@ from skytally.llm.store import saved
 from skytally.llm.subwords import encode
 
 
+def numbered(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All rows as `record` with a number of their own, `row`, and their texts under that number as `doc_id`.
+
+    Saved first, so that a row keeps its number however often it is read.
+    """
+    rows = saved(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("record")), "numbered")
+    return rows, rows.select(F.col("row").alias("doc_id"), "record.text")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality classifier accepts. Rows without doc_id are dropped: nothing can refer to them."""
-    scores = quality_scores(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    good = scores.where("predicted = 1").select("doc_id").distinct()
-    return docs.join(good, "doc_id", "left_semi")
+    """Documents that the quality classifier accepts, learned from the labels of their doc_ids."""
+    rows, texts = numbered(docs)
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select(F.col("doc_id").alias("labelled"), "quality")
+    known = rows.join(labels, F.col("record.doc_id") == F.col("labelled")).select(F.col("row").alias("doc_id"), "quality")
+    good = quality_scores(texts, known).where("predicted = 1").select(F.col("doc_id").alias("row"))
+    return rows.join(good, "row", "left_semi").select("record.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest doc_id."""
-    first = jaccard_components(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """One document of each group of near duplicates; texts without words are nobody's duplicates."""
+    rows, texts = numbered(docs)
+    first = jaccard_components(texts).where("doc_id = component_id").select(F.col("doc_id").alias("row"))
+    return rows.join(first, "row", "left_semi").select("record.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that repeat no passage of the benchmark."""
-    leaks = benchmark_overlaps(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    rows, texts = numbered(docs)
+    leaks = benchmark_overlaps(texts, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return rows.join(leaks.select(F.col("doc_id").alias("row")), "row", "left_anti").select("record.*")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
