@@ -182,15 +182,17 @@ def _forest(sets: list[np.ndarray], ids: list[int], copies: list[int], side: lis
 
 def _products(pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """Multiply each pair of blocks; rows arrive with a pair's rows next to each other."""
+    names = ["family", "src", "dst", "links"]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: tuple | None = None
         group: list[list] = [[], [], [], []]
-        done: list[list] = [[], [], []]
+        done: list[list] = [[], [], [], []]
 
         def close():
             if len(group[0]) > 1:
-                for out, x in zip(done, _forest(*group, percent), strict=True):
+                found = _forest(*group, percent)
+                for out, x in zip(done, (np.full(len(found[0]), held[0]), *found), strict=True):
                     out.append(x)
             for x in group:
                 x.clear()
@@ -208,14 +210,48 @@ def _products(pairs: DataFrame, size: int, percent: int) -> DataFrame:
                     for x, value in zip(group, (one, *(c[i] for c in info)), strict=True):
                         x.append(value)
             if sum(map(len, done[0])) > 10_000:
-                yield pa.RecordBatch.from_arrays([np.concatenate(x) for x in done], names=["src", "dst", "links"])
-                done = [[], [], []]
+                yield pa.RecordBatch.from_arrays([np.concatenate(x) for x in done], names=names)
+                done = [[], [], [], []]
         close()
         if done[0]:
-            yield pa.RecordBatch.from_arrays([np.concatenate(x) for x in done], names=["src", "dst", "links"])
+            yield pa.RecordBatch.from_arrays([np.concatenate(x) for x in done], names=names)
 
     ordered = pairs.repartition("family", "low", "high").sortWithinPartitions("family", "low", "high")
-    return ordered.mapInArrow(rows, "src long, dst long, links long")
+    return ordered.mapInArrow(rows, "family long, src long, dst long, links long")
+
+
+def _joined(forest: DataFrame) -> DataFrame:
+    """(set_id, component) from the forests of all block pairs, one family after the other.
+
+    A task keeps one number for each set of a family, far less than the
+    family's block products took.
+    """
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, above = None, {}
+
+        def top(x: int) -> int:
+            while (up := above.setdefault(x, x)) != x:
+                above[x] = x = above[up]
+            return x
+
+        def out() -> pa.RecordBatch:
+            sets = list(above)
+            return pa.RecordBatch.from_arrays(
+                [pa.array(sets, pa.int64()), pa.array(list(map(top, sets)), pa.int64())], names=["set_id", "component"]
+            )
+
+        for family, some in runs(batches, "family"):
+            if family != now and len(above) > 10_000:
+                yield out()
+                above.clear()
+            now = family
+            for a, b in zip(some.column("src").to_pylist(), some.column("dst").to_pylist(), strict=True):
+                above[top(a)] = top(b)
+        yield out()
+
+    edges = forest.where("src <> dst").select("family", "src", "dst")
+    return edges.repartition("family").sortWithinPartitions("family").mapInArrow(join, "set_id long, component long")
 
 
 def _meeting(rows: DataFrame) -> DataFrame:
@@ -367,10 +403,9 @@ def jaccard_components(
     )
     pairs = some.join(placed, F.col("doc_id").eqNullSafe(F.col("first_id")))
     forest = saved(_products(pairs, size, percent), "links")
-    linked = connected_components(forest.where("src <> dst"))
     links = forest.groupBy(F.col("src").alias("set_id")).agg(F.sum("links").alias("links"))
     named = (
-        classes.join(linked.withColumnRenamed("vertex", "set_id"), "set_id", "left")
+        classes.join(_joined(forest), "set_id", "left")
         .join(links, "set_id", "left")
         .select(
             "set_id",
