@@ -11,4 +11,5 @@ WITH valid AS (
   UNION ALL SELECT coalesce(airline, ''), coalesce(origin_airport, ''), 1 FROM b
   UNION ALL SELECT coalesce(airline, ''), coalesce(destination_airport, ''), 1 FROM b
 )
-SELECT airline, airport, sum(flights)::BIGINT AS count FROM s GROUP BY 1, 2
+SELECT coalesce(airline, '') AS airline, coalesce(airport, '') AS airport, coalesce(sum(flights), 0)::BIGINT AS count
+FROM s GROUP BY 1, 2

@@ -8,4 +8,4 @@ WITH valid AS (
   SELECT airline, flights FROM report_state WHERE metric_name = 'OnTimeAirlines'
   UNION ALL SELECT coalesce(airline, ''), 1 FROM v WHERE flight_date > (SELECT date_to FROM metric_store WHERE metric_name = 'OnTimeAirlines') AND coalesce(cancelled, 0) = 0
 )
-SELECT airline, sum(flights)::BIGINT AS count FROM s GROUP BY 1
+SELECT coalesce(airline, '') AS airline, coalesce(sum(flights), 0)::BIGINT AS count FROM s GROUP BY 1

@@ -13,4 +13,4 @@ s AS (
   UNION ALL SELECT 'LATE_AIRCRAFT_DELAY', count(*) FILTER (WHERE coalesce(late_aircraft_delay, 0) > 0) FROM b
   UNION ALL SELECT 'WEATHER_DELAY', count(*) FILTER (WHERE coalesce(weather_delay, 0) > 0) FROM b
 )
-SELECT reason, sum(flights)::BIGINT AS count FROM s GROUP BY 1 HAVING sum(flights) > 0
+SELECT reason, coalesce(sum(flights), 0)::BIGINT AS count FROM s GROUP BY 1 HAVING sum(flights) > 0
