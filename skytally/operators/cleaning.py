@@ -94,13 +94,18 @@ def check_strict(raw: DataFrame) -> None:
         )
 
 
-def dedupe_rows(raw: DataFrame) -> DataFrame:
-    """One row per distinct raw row (all columns equal, nulls equal).
+def equal_rows_together(raw: DataFrame) -> DataFrame:
+    """Raw rows shuffled so that equal rows meet in one task, before anything is grouped.
 
-    `dropDuplicates` plans a partial aggregate before the shuffle, so a row
-    delivered many times is combined on the map side.
+    Hardly any row repeats within one part of the input.  Grouping there first,
+    as Spark does by itself, would hold and spill whole rows and save nothing.
     """
-    return raw.select(*RAW_COLUMNS).dropDuplicates()
+    return raw.select(*RAW_COLUMNS).repartition(*RAW_COLUMNS)
+
+
+def dedupe_rows(raw: DataFrame) -> DataFrame:
+    """One row per distinct raw row (all columns equal, nulls equal)."""
+    return equal_rows_together(raw).dropDuplicates()
 
 
 KEY_COLUMNS = ["flight_date", "_k_airline", "flight_number", "_k_origin"]

@@ -58,3 +58,13 @@ def test_clean_load_fills_blanks_and_quarantines(spark, odd, scratch):
 def test_strict_load_fails_on_invalid_row(spark, odd, scratch):
     with pytest.raises(ValueError, match="invalid flight row"):
         load_flights(spark, spark.read.parquet(f"{odd}/flights.parquet"), scratch, strict=True)
+
+
+def _groups_before_shuffle(df) -> bool:
+    """Whether rows are grouped within the parts of the input, below the lowest shuffle."""
+    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    return "Aggregate" in plan.rsplit("Exchange ", 1)[1]
+
+
+def test_equal_rows_are_shuffled_before_they_are_compared(spark, sf001):
+    assert not _groups_before_shuffle(cleaning.dedupe_rows(spark.read.parquet(f"{sf001}/flights.parquet")))
