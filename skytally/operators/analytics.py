@@ -512,9 +512,9 @@ def file_quality_summary(raw: DataFrame) -> DataFrame:
     Rows are first combined per distinct row (all columns), which is also how
     repeats are counted; the per-file totals then run over that aggregate.
     """
-    from skytally.operators.cleaning import invalid_reason
+    from skytally.operators.cleaning import equal_rows_together, invalid_reason
 
-    per_row = raw.select(*RAW_COLUMNS).groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    per_row = equal_rows_together(raw).groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     return per_row.groupBy("source_file").agg(
         F.sum("_n").cast("long").alias("rows"),
         F.sum(F.when(invalid_reason().isNotNull(), F.col("_n")).otherwise(0)).cast("long").alias(

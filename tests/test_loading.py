@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skytally.operators import cleaning
+from skytally.operators.analytics import file_quality_summary
 from skytally.plans import storage
 from skytally.plans.loading import load_flights, upsert_corrections
 from skytally.schema import RAW_COLUMNS
@@ -68,3 +69,7 @@ def _groups_before_shuffle(df) -> bool:
 
 def test_equal_rows_are_shuffled_before_they_are_compared(spark, sf001):
     assert not _groups_before_shuffle(cleaning.dedupe_rows(spark.read.parquet(f"{sf001}/flights.parquet")))
+
+
+def test_file_profile_shuffles_rows_before_it_groups_them(spark, sf001):
+    assert not _groups_before_shuffle(file_quality_summary(spark.read.parquet(f"{sf001}/flights.parquet")))
