@@ -111,33 +111,40 @@ def dedupe_rows(raw: DataFrame) -> DataFrame:
 KEY_COLUMNS = ["flight_date", "_k_airline", "flight_number", "_k_origin"]
 
 
-def latest_versions(valid: DataFrame, within: Column | None = None, first: Column | None = None) -> DataFrame:
+def _newest(valid: DataFrame, within: Column | None, first: Column | None, by_date: bool) -> DataFrame:
+    """The newest version `_v` for each flight key, and each value of `within` if given."""
+    extra = [] if within is None else [within.alias("within")]
+    ordered = F.struct(
+        *[] if first is None else [first.alias("_o_first")],
+        F.col("loaded_at").alias("_o_loaded_at"),
+        F.col("source_file").alias("_o_source_file"),
+        *[F.col(c) for c in RAW_COLUMNS],
+    )
+    keyed = valid.withColumns({"_k_airline": code("airline"), "_k_origin": code("origin_airport")})
+    # Shuffled before it is grouped: few flights have two versions in one part of the input, which would be sorted whole.
+    together = keyed.repartitionByRange("flight_date", "flight_number") if by_date else keyed.repartition(*KEY_COLUMNS)
+    return together.groupBy(*KEY_COLUMNS, *extra).agg(F.max(ordered).alias("_v"))
+
+
+def latest_versions(
+    valid: DataFrame, within: Column | None = None, first: Column | None = None, by_date: bool = False
+) -> DataFrame:
     """The newest version of each flight leg among valid rows.
 
     Key: (flight_date, airline, flight_number, origin_airport), codes exact
     with null as "".  The newest version is the greatest loaded_at, then the
     greatest source_file, then the greatest row over all columns in output
-    order, nulls first.  That is `max` of a struct led by the ordering columns;
-    as an aggregate it combines versions on the map side, so a key delivered
-    very many times never lands whole in one task.
+    order, nulls first.  That is `max` of a struct led by the ordering columns.
+    Only one version of a key is held at a time, however many there are.
 
     With `within`, the newest version for each value of that column is kept,
     and the value is returned as `within`.  With `first`, the greatest value
     of that column decides before the load time does, null being the lowest.
+    With `by_date`, each task returns a range of flight dates in order, ready
+    to be stored by date.
     """
-    cols = RAW_COLUMNS + ["flight_date"]
-    extra = [] if within is None else [within.alias("within")]
-    ordered = F.struct(
-        *[] if first is None else [first.alias("_o_first")],
-        F.col("loaded_at").alias("_o_loaded_at"),
-        F.col("source_file").alias("_o_source_file"),
-        *[F.col(c) for c in cols],
-    )
-    return (
-        valid.withColumns({"_k_airline": code("airline"), "_k_origin": code("origin_airport")})
-        .groupBy(*KEY_COLUMNS, *extra)
-        .agg(F.max(ordered).alias("_v"))
-        .select(*[F.col("_v")[c].alias(c) for c in cols], *["within" for _ in extra])
+    return _newest(valid, within, first, by_date).select(
+        *[F.col("_v")[c].alias(c) for c in RAW_COLUMNS], "flight_date", *[] if within is None else ["within"]
     )
 
 
@@ -151,9 +158,10 @@ def versions_as_of(valid: DataFrame, cuts: Sequence[int]) -> DataFrame:
     """
     loaded = F.unix_micros("loaded_at")
     since = reduce(lambda a, b: a + b, [F.when(loaded >= c, 1).otherwise(0) for c in cuts], F.lit(0))
-    flight = Window.partitionBy("flight_date", code("airline"), "flight_number", code("origin_airport"))
-    until = F.lead("since", 1, len(cuts) + 1).over(flight.orderBy("since"))
-    return latest_versions(valid, since).withColumnRenamed("within", "since").withColumn("until", until)
+    until = F.lead("within", 1, len(cuts) + 1).over(Window.partitionBy(*KEY_COLUMNS).orderBy("within"))
+    return _newest(valid, since, None, False).withColumn("until", until).select(
+        *[F.col("_v")[c].alias(c) for c in RAW_COLUMNS], "flight_date", F.col("within").alias("since"), "until"
+    )
 
 
 def merge_versions(current: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -164,4 +172,4 @@ def merge_versions(current: DataFrame, incoming: DataFrame) -> DataFrame:
     the same batch twice, gives the same table.
     """
     cols = RAW_COLUMNS + ["flight_date"]
-    return latest_versions(current.select(*cols).unionByName(incoming.select(*cols)))
+    return latest_versions(current.select(*cols).unionByName(incoming.select(*cols)), by_date=True)

@@ -21,14 +21,15 @@ class LoadResult:
     quarantine: DataFrame
 
 
-def write_by_date(df: DataFrame, path: str) -> None:
+def write_by_date(df: DataFrame, path: str, in_ranges: bool = False) -> None:
     """Write partitioned by flight_date with few files per day.
 
     Range partitioning on (flight_date, flight_number) keeps each day in few
-    tasks while a very large day is still split across several.
+    tasks while a very large day is still split across several.  With
+    `in_ranges`, the rows come that way already.
     """
     (
-        df.repartitionByRange("flight_date", "flight_number")
+        (df if in_ranges else df.repartitionByRange("flight_date", "flight_number"))
         .write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy("flight_date")
         .parquet(path)
@@ -114,9 +115,9 @@ def upsert_corrections(spark: SparkSession, incoming_valid: DataFrame, root: str
         merged = cleaning.merge_versions(touched, batch)
         kept = manifest.join(dates, "flight_date", "left_anti")
     else:
-        merged = cleaning.latest_versions(batch)
+        merged = cleaning.latest_versions(batch, by_date=True)
         kept = None
-    write_by_date(merged, f"{root}/data/version={version}")
+    write_by_date(merged, f"{root}/data/version={version}", in_ranges=True)
     fresh = dates.select("flight_date", F.lit(version).alias("version"))
     next_manifest = fresh if kept is None else kept.select("flight_date", "version").unionByName(fresh)
     next_manifest.coalesce(1).write.parquet(f"{root}/manifest/{version}")

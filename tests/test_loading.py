@@ -73,3 +73,15 @@ def test_equal_rows_are_shuffled_before_they_are_compared(spark, sf001):
 
 def test_file_profile_shuffles_rows_before_it_groups_them(spark, sf001):
     assert not _groups_before_shuffle(file_quality_summary(spark.read.parquet(f"{sf001}/flights.parquet")))
+
+
+@pytest.mark.parametrize("by_date", [False, True])
+def test_versions_are_shuffled_before_they_are_compared(spark, sf001, by_date):
+    valid = cleaning.valid_flights(spark.read.parquet(f"{sf001}/flights.parquet"))
+    assert not _groups_before_shuffle(cleaning.latest_versions(valid, by_date=by_date))
+
+
+def test_versions_as_of_shuffles_flights_once(spark, sf001):
+    valid = cleaning.valid_flights(spark.read.parquet(f"{sf001}/flights.parquet"))
+    plan = cleaning.versions_as_of(valid, [0])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
