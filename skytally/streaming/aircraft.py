@@ -1,22 +1,24 @@
 """Aircraft followed through their day while flight records stream in.
 
 A record may arrive out of order, and a flight may be delivered again with
-other figures, even under another aircraft.  So Spark's state store keeps the
-newest version of each flight until its day is finished, and only then are
-the legs of each aircraft put in a row.
+other figures, even under another aircraft.  So each micro-batch only adds its
+records to a table of what has landed.  When a day is finished, the newest
+version of each of its flights is taken from there, and the legs of each
+aircraft are put in a row.
 
-Days finish by a clock of their own, a small stream beside the records.  Each
-run enters there up to when all records have landed, once it has taken in what
-there is.  The order of the records therefore never closes a day too early.
+A day finishes when the caller says that all its records have landed, never
+because of the order in which they arrive.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import warnings
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skytally.operators.cleaning import latest_versions, valid_flights
 from skytally.operators.legs import aircraft_days
@@ -31,9 +33,9 @@ DAY_SCHEMA = "tail_number string, flight_date date, legs long, gaps long, late_r
 TOO_LATE_SCHEMA = "source_file string, loaded_at timestamp, flight_date date, airline string, flight_number int, origin_airport string"
 
 
-def _clock(days: Column) -> Column:
-    """Days since 1970 as event time, moved so that no date lies before the clock's start in 1970."""
-    return F.timestamp_seconds((days.cast("long") + 719_163) * 86_400)
+def _closed(complete_to: dt.date) -> Column:
+    """Whether no record loaded from that day on can change the flight's date."""
+    return F.col("flight_date") <= F.lit(complete_to - dt.timedelta(OPEN_DAYS))
 
 
 def finished_days(stream: DataFrame, checkpoint: str, out: str, complete_to: dt.date) -> DataFrame:
@@ -48,41 +50,30 @@ def finished_days(stream: DataFrame, checkpoint: str, out: str, complete_to: dt.
     """
     spark = stream.sparkSession
     closes = F.unix_date("flight_date") + OPEN_DAYS
-    valid = valid_flights(stream)
     in_time = F.unix_micros("loaded_at") < closes.cast("long") * 86_400_000_000
-
-    def side(batch: DataFrame, epoch: int) -> None:
-        epochs.write_epoch(batch, f"{out}/too_late", epoch)
-
-    columns = [c.split()[0] for c in TOO_LATE_SCHEMA.split(", ")]
-    _run(
-        valid.where(~in_time).select(*columns)
-        .writeStream.option("checkpointLocation", f"{checkpoint}/too_late").foreachBatch(side)
-    )
-
-    def tick(days: list[int]) -> None:
-        told = spark.createDataFrame([(d,) for d in days], "days int").select(_clock(F.col("days")).alias("closes"))
-        told.coalesce(1).write.mode("append").parquet(f"{out}/clock")
-
-    def take_in() -> None:
-        # Only the clock moves the watermark; in a union, its column stands for both sides.
-        clock = spark.readStream.schema("closes timestamp").parquet(f"{out}/clock").withWatermark("closes", "0 seconds")
-        records = valid.where(in_time).select(_clock(closes).alias("closes"), *RAW_COLUMNS, "flight_date")
-        blank = [F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_FLIGHT_SCHEMA.fields]
-        every = clock.select("closes", *blank, F.lit(None).cast("date").alias("flight_date")).union(records)
-        kept = latest_versions(every, within=F.col("closes"))
-        query = _run(
-            kept.writeStream.outputMode("append").option("checkpointLocation", f"{checkpoint}/days").foreachBatch(report)
-        )
-        lost = sum(s["numRowsDroppedByWatermark"] for p in query.recentProgress for s in p["stateOperators"])
-        if lost:
-            warnings.warn(f"{lost} flight records came after their day was finished and were left out", stacklevel=3)
-
-    def report(batch: DataFrame, epoch: int) -> None:
-        epochs.write_epoch(aircraft_days(batch), f"{out}/days", epoch)
-
-    tick([])
-    take_in()
-    tick([complete_to.toordinal() - dt.date(1970, 1, 1).toordinal()])
-    take_in()
+    late_columns = [c.split()[0] for c in TOO_LATE_SCHEMA.split(", ")]
+
+    def take_in(batch: DataFrame, epoch: int) -> None:
+        valid = valid_flights(batch)
+        epochs.write_epoch(valid.where(~in_time).select(*late_columns), f"{out}/too_late", epoch)
+        epochs.write_epoch(valid.where(in_time).select(*RAW_COLUMNS, "flight_date"), f"{out}/records", epoch)
+
+    def records(names: Iterable[str]) -> DataFrame:
+        schema = T.StructType([*RAW_FLIGHT_SCHEMA.fields, T.StructField("flight_date", T.DateType())])
+        return spark.read.schema(schema).parquet(*[f"{out}/records/{n}" for n in names])
+
+    earlier = epochs.committed_epochs(spark, f"{out}/records")
+    _run(stream.writeStream.option("checkpointLocation", f"{checkpoint}/records").foreachBatch(take_in))
+    landed = epochs.committed_epochs(spark, f"{out}/records")
+
+    # Finished days are kept under the number of the day up to which they were complete.
+    done = max(epochs.committed_epochs(spark, f"{out}/days"), default=None)
+    closed = F.lit(False) if done is None else _closed(dt.date.fromordinal(done))
+    new = [name for epoch, name in landed.items() if epoch not in earlier]
+    lost = records(new).where(closed).count() if done and new else 0
+    if lost:
+        warnings.warn(f"{lost} flight records came after their day was finished and were left out", stacklevel=2)
+    if landed and (done is None or complete_to.toordinal() > done):
+        ready = records(landed.values()).where(_closed(complete_to) & ~closed)
+        epochs.write_epoch(aircraft_days(latest_versions(ready)), f"{out}/days", complete_to.toordinal())
     return epochs.read_all(spark, f"{out}/days", DAY_SCHEMA)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 
@@ -78,6 +79,7 @@ def test_each_day_is_reported_once_in_any_order_and_across_restarts(spark, scrat
         got = {tuple(r[:2]): tuple(r[2:]) for r in found}
         assert len(got) == len(found)
         assert got == {key: v for key, v in _days(records).items() if key[1] + dt.timedelta(days=3) <= until}
+    assert not list(Path(scratch).glob("cp/**/state"))  # records wait in a table, not in memory
     late = spark.read.parquet(f"{scratch}/out/too_late/*")
     assert sorted(r["source_file"] for r in late.collect()) == sorted(r["source_file"] for r in records if r["loaded_at"] >= _closes(r))
 
