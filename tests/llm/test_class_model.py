@@ -62,6 +62,17 @@ def test_scores(spark, monkeypatch):
     assert ours > base + 0.15 * sum(len(tokens[i]) for i in held if i < 300)
 
 
+def test_every_word_has_a_class_of_its_own(spark):
+    """Two invented languages share all endings, and most words are too rare to be among the top words."""
+    rnd = random.Random(3)
+    tongues = [[f"{a}{k}{''.join(rnd.choices('xyz', k=3))}" for k in range(3000)] for a in "ab"]
+    rows = [(i, " ".join(rnd.choices(tongues[i % 2], k=200))) for i in range(1200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = class_model_scores(docs, "doc_id % 6 > 3").where("held_out").collect()
+    tokens = sum(r["n_tokens"] for r in got)
+    assert sum(r["score"] - r["base_score"] for r in got) > 0.2 * tokens
+
+
 def test_no_rows_and_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, None)], "doc_id long, text string")
     assert class_model_scores(docs.limit(0)).collect() == []
