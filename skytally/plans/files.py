@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytally.functions.flights import code
 from skytally.operators.cleaning import valid_flights
 from skytally.operators.reports import batch_totals, state_entries, sum_state
 from skytally.plans import storage
 from skytally.plans.refresh import check_store, publish_reports, read_store
 from skytally.schema import REPORT_NAMES, STATE_COLUMNS, STATE_KEYS
+from skytally.session import tasks_for
 
 _FILES = "source_file string, withdrawn boolean"
 _TOTALS = (
@@ -25,8 +27,14 @@ _TOTALS = (
 
 
 def totals_by_file(flights: DataFrame) -> DataFrame:
-    """What the valid rows of each file add to the totals of all six reports."""
-    totals = batch_totals(valid_flights(flights), REPORT_NAMES, extra=[F.col("source_file")])
+    """What the valid rows of each file add to the totals of all six reports.
+
+    Hardly two rows of a file share all their codes, so rows are shuffled
+    before they are grouped, to more tasks the more there are.
+    """
+    valid = valid_flights(flights)
+    together = valid.repartition(*tasks_for(valid), "source_file", code("airline"))
+    totals = batch_totals(together, REPORT_NAMES, extra=[F.col("source_file")])
     return (
         totals.select("source_file", F.inline(state_entries(REPORT_NAMES)))
         .groupBy("source_file", "metric_name", *STATE_KEYS)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from skytally.operators import cleaning
 from skytally.operators.analytics import file_quality_summary
 from skytally.plans import storage
+from skytally.plans.files import totals_by_file
 from skytally.plans.loading import load_flights, upsert_corrections
-from skytally.schema import RAW_COLUMNS
+from skytally.schema import RAW_COLUMNS, RAW_FLIGHT_SCHEMA
 
 COLS = RAW_COLUMNS + ["flight_date"]
 
@@ -85,3 +86,14 @@ def test_versions_as_of_shuffles_flights_once(spark, sf001):
     valid = cleaning.valid_flights(spark.read.parquet(f"{sf001}/flights.parquet"))
     plan = cleaning.versions_as_of(valid, [0])._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange ") == 1
+
+
+def test_totals_by_file_take_more_tasks_for_more_flights(spark, monkeypatch):
+    monkeypatch.setattr("skytally.session.ROWS_PER_TASK", 10)
+    day = {"year": 2021, "month": 1, "day": 1, "day_of_week": 5, "airline": "AA", "tail_number": "N1"}
+    rows = spark.range(400).select(
+        *[F.lit(day.get(f.name)).cast(f.dataType).alias(f.name) for f in RAW_FLIGHT_SCHEMA if f.name != "flight_number"],
+        F.col("id").cast("int").alias("flight_number"),
+    )
+    plan = totals_by_file(rows)._jdf.queryExecution().executedPlan().toString()
+    assert ", 40), REPARTITION_BY_NUM" in plan
