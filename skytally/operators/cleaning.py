@@ -26,6 +26,7 @@ from skytally.schema import (
     RAW_COLUMNS,
     STRING_COLUMNS,
 )
+from skytally.session import tasks_for
 
 
 def valid_flights(raw: DataFrame) -> DataFrame:
@@ -111,8 +112,13 @@ def dedupe_rows(raw: DataFrame) -> DataFrame:
 KEY_COLUMNS = ["flight_date", "_k_airline", "flight_number", "_k_origin"]
 
 
-def _newest(valid: DataFrame, within: Column | None, first: Column | None, by_date: bool) -> DataFrame:
-    """The newest version `_v` for each flight key, and each value of `within` if given."""
+def _newest(
+    valid: DataFrame, within: Column | None, first: Column | None, by_date: bool, tasks: list[int] | None = None
+) -> DataFrame:
+    """The newest version `_v` for each flight key, and each value of `within` if given.
+
+    `tasks` comes from `tasks_for`; without it, the rows are counted here.
+    """
     extra = [] if within is None else [within.alias("within")]
     ordered = F.struct(
         *[] if first is None else [first.alias("_o_first")],
@@ -122,12 +128,19 @@ def _newest(valid: DataFrame, within: Column | None, first: Column | None, by_da
     )
     keyed = valid.withColumns({"_k_airline": code("airline"), "_k_origin": code("origin_airport")})
     # Shuffled before it is grouped: few flights have two versions in one part of the input, which would be sorted whole.
-    together = keyed.repartitionByRange("flight_date", "flight_number") if by_date else keyed.repartition(*KEY_COLUMNS)
+    # A task sorts whole rows, so more rows go to more tasks.
+    tasks = tasks_for(valid) if tasks is None else tasks
+    dates = ("flight_date", "flight_number")
+    together = keyed.repartitionByRange(*tasks, *dates) if by_date else keyed.repartition(*tasks, *KEY_COLUMNS)
     return together.groupBy(*KEY_COLUMNS, *extra).agg(F.max(ordered).alias("_v"))
 
 
 def latest_versions(
-    valid: DataFrame, within: Column | None = None, first: Column | None = None, by_date: bool = False
+    valid: DataFrame,
+    within: Column | None = None,
+    first: Column | None = None,
+    by_date: bool = False,
+    tasks: list[int] | None = None,
 ) -> DataFrame:
     """The newest version of each flight leg among valid rows.
 
@@ -141,25 +154,26 @@ def latest_versions(
     and the value is returned as `within`.  With `first`, the greatest value
     of that column decides before the load time does, null being the lowest.
     With `by_date`, each task returns a range of flight dates in order, ready
-    to be stored by date.
+    to be stored by date.  `tasks` is what `tasks_for` returns for `valid`, if
+    that is known already.
     """
-    return _newest(valid, within, first, by_date).select(
+    return _newest(valid, within, first, by_date, tasks).select(
         *[F.col("_v")[c].alias(c) for c in RAW_COLUMNS], "flight_date", *[] if within is None else ["within"]
     )
 
 
-def versions_as_of(valid: DataFrame, cuts: Sequence[int]) -> DataFrame:
+def versions_as_of(valid: DataFrame, cuts: Sequence[int], tasks: list[int] | None = None) -> DataFrame:
     """The newest version of each flight leg at several load times, from one pass.
 
     `cuts` are ascending times in microseconds since 1970.  A returned row was
     the newest one loaded before cut i (counted from 0) for all i from its
     column `since` up to but not including `until`; it is the newest of all if
-    `until` is above `len(cuts)`.
+    `until` is above `len(cuts)`.  `tasks` is as in `latest_versions`.
     """
     loaded = F.unix_micros("loaded_at")
     since = reduce(lambda a, b: a + b, [F.when(loaded >= c, 1).otherwise(0) for c in cuts], F.lit(0))
     until = F.lead("within", 1, len(cuts) + 1).over(Window.partitionBy(*KEY_COLUMNS).orderBy("within"))
-    return _newest(valid, since, None, False).withColumn("until", until).select(
+    return _newest(valid, since, None, False, tasks).withColumn("until", until).select(
         *[F.col("_v")[c].alias(c) for c in RAW_COLUMNS], "flight_date", F.col("within").alias("since"), "until"
     )
 

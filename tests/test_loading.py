@@ -97,3 +97,29 @@ def test_totals_by_file_take_more_tasks_for_more_flights(spark, monkeypatch):
     )
     plan = totals_by_file(rows)._jdf.queryExecution().executedPlan().toString()
     assert ", 40), REPARTITION_BY_NUM" in plan
+
+
+def one_day(spark, n):
+    """Invented flights of one aircraft and day, raw."""
+    day = {"year": 2021, "month": 1, "day": 1, "day_of_week": 5, "airline": "AA", "tail_number": "N1"}
+    return spark.range(n).select(
+        *[F.lit(day.get(f.name)).cast(f.dataType).alias(f.name) for f in RAW_FLIGHT_SCHEMA if f.name != "flight_number"],
+        F.col("id").cast("int").alias("flight_number"),
+    )
+
+
+def shuffles_to(df, tasks):
+    """How many shuffles of a plan go to so many tasks."""
+    return df._jdf.queryExecution().executedPlan().toString().count(f", {tasks}), REPARTITION_BY_NUM")
+
+
+@pytest.mark.parametrize("by_date", [False, True])
+def test_newest_versions_take_more_tasks_for_more_flights(spark, monkeypatch, by_date):
+    monkeypatch.setattr("skytally.session.ROWS_PER_TASK", 10)
+    valid = cleaning.valid_flights(one_day(spark, 400))
+    assert shuffles_to(cleaning.latest_versions(valid, by_date=by_date), 40) == 1
+
+
+def test_versions_as_of_take_more_tasks_for_more_flights(spark, monkeypatch):
+    monkeypatch.setattr("skytally.session.ROWS_PER_TASK", 10)
+    assert shuffles_to(cleaning.versions_as_of(cleaning.valid_flights(one_day(spark, 400)), [0]), 40) == 1
