@@ -22,6 +22,7 @@ from skytally.functions.flights import (
 from skytally.operators.cleaning import latest_versions
 from skytally.operators.ranking import ranked_top_n, top_per_group
 from skytally.schema import CAUSE_COLUMNS, RAW_COLUMNS
+from skytally.session import tasks_for
 
 
 def _flag(cond: Column) -> Column:
@@ -83,7 +84,8 @@ def previous_legs(valid: DataFrame, carry: list[str]) -> DataFrame:
     """
     day = Window.partitionBy("tail_number", "flight_date").orderBy("scheduled_departure", "flight_number", "origin_airport")
     previous = [F.lag(c).over(day).alias(f"prev_{c}") for c in carry]
-    legs = _flown_legs(latest_versions(valid))
+    tasks = tasks_for(valid)
+    legs = _flown_legs(latest_versions(valid, tasks=tasks)).repartition(*tasks, "tail_number", "flight_date")
     return legs.select("*", F.row_number().over(day).alias("_place"), *previous).where("_place > 1").drop("_place")
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skytally.operators import cleaning
-from skytally.operators.analytics import file_quality_summary
+from skytally.operators.analytics import file_quality_summary, previous_legs
 from skytally.plans import storage
 from skytally.plans.files import totals_by_file
 from skytally.plans.loading import load_flights, upsert_corrections
@@ -123,3 +123,9 @@ def test_newest_versions_take_more_tasks_for_more_flights(spark, monkeypatch, by
 def test_versions_as_of_take_more_tasks_for_more_flights(spark, monkeypatch):
     monkeypatch.setattr("skytally.session.ROWS_PER_TASK", 10)
     assert shuffles_to(cleaning.versions_as_of(cleaning.valid_flights(one_day(spark, 400)), [0]), 40) == 1
+
+
+def test_aircraft_days_take_more_tasks_for_more_flights(spark, monkeypatch):
+    monkeypatch.setattr("skytally.session.ROWS_PER_TASK", 10)
+    valid = cleaning.valid_flights(one_day(spark, 400))
+    assert shuffles_to(previous_legs(valid, ["arrival_delay"]), 40) == 2
