@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.flights import code, scheduled_hour, zero_if_null
 from skytally.schema import CAUSE_COLUMNS
-from skytally.session import materialize
+from skytally.session import materialize, tasks_for
 
 LATE_MINUTES = 15
 OWN_CAUSES = [c for c in CAUSE_COLUMNS if c != "late_aircraft_delay"]
@@ -54,7 +54,8 @@ def late_aircraft_root_causes(legs: DataFrame) -> DataFrame:
     """Minutes blamed on late aircraft, credited to the cause that first delayed the aircraft that day.
 
     The root of a late leg is the nearest earlier leg of the aircraft's day
-    that was not itself late for its aircraft.  Always five rows.
+    that was not itself late for its aircraft.  Always five rows.  `legs` is
+    read several times, so a costly one is best written to a table before.
     """
     flown = legs.where(_not_set("cancelled"))
     minutes = F.greatest(zero_if_null("late_aircraft_delay"), F.lit(0)).cast("long")
@@ -70,6 +71,7 @@ def late_aircraft_root_causes(legs: DataFrame) -> DataFrame:
     )
     traced = (
         flown.where(named)
+        .repartition(*tasks_for(legs), "tail_number", "flight_date")
         .select("*", minutes.alias("minutes"), F.when(minutes == 0, cause).alias("cause"))
         .select("minutes", F.last("cause", ignorenulls=True).over(day).alias("root"))
         .unionByName(flown.where(~F.coalesce(named, F.lit(False))).select(minutes.alias("minutes"), F.lit(None).cast("string").alias("root")))

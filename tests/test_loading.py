@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skytally.operators import cleaning
 from skytally.operators.analytics import file_quality_summary, previous_legs
+from skytally.operators.legs import late_aircraft_root_causes
 from skytally.plans import storage
 from skytally.plans.files import totals_by_file
 from skytally.plans.loading import load_flights, upsert_corrections
@@ -129,3 +130,9 @@ def test_aircraft_days_take_more_tasks_for_more_flights(spark, monkeypatch):
     monkeypatch.setattr("skytally.session.ROWS_PER_TASK", 10)
     valid = cleaning.valid_flights(one_day(spark, 400))
     assert shuffles_to(previous_legs(valid, ["arrival_delay"]), 40) == 2
+
+
+def test_root_causes_take_more_tasks_for_more_flights(spark, monkeypatch):
+    monkeypatch.setattr("skytally.session.ROWS_PER_TASK", 10)
+    valid = cleaning.valid_flights(one_day(spark, 400))
+    assert shuffles_to(late_aircraft_root_causes(valid), 40) == 1
