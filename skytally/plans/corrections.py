@@ -29,6 +29,7 @@ from skytally.schema import (
     STORE_COLUMNS,
     STORE_SCHEMA,
 )
+from skytally.session import tasks_for
 
 NEVER, EVER = dt.date(1, 1, 1), dt.date(9999, 12, 31)
 _COUNTED = "metric_name string, loaded_before long, date_to date"
@@ -53,7 +54,7 @@ def corrected_totals(valid: DataFrame, saved: DataFrame, counted: Mapping[str, t
     key = {"_airline": code("airline"), "_origin": code("origin_airport")}
     flight = ["flight_date", "flight_number", *key]
     changed = valid.where(new).withColumns(key).select(*flight).distinct()
-    versions = versions_as_of(valid.withColumns(key).join(changed, flight, "left_semi"), cuts)
+    versions = versions_as_of(valid.withColumns(key).join(changed, flight, "left_semi"), cuts, tasks_for(valid))
 
     def sign(cut: int, day: dt.date) -> Column:
         at = cuts.index(cut)
