@@ -26,7 +26,7 @@ from skytally.schema import (
     RAW_COLUMNS,
     STRING_COLUMNS,
 )
-from skytally.session import tasks_for
+from skytally.session import tasks_for, written
 
 
 def valid_flights(raw: DataFrame) -> DataFrame:
@@ -110,29 +110,58 @@ def dedupe_rows(raw: DataFrame) -> DataFrame:
 
 
 KEY_COLUMNS = ["flight_date", "_k_airline", "flight_number", "_k_origin"]
+DATE_PARTS = ["year", "month", "day"]
+WORD_BITS = 20
+"""Flight keys delivered more than once are marked in 2^20 words of 64 bits, however many flights there are."""
+
+
+def _newest(valid: DataFrame, within: Column | None, first: Column | None, by_date: bool, tasks: list[int]) -> DataFrame:
+    """The newest version `_v` for each flight key, and each value of `within` if given."""
+    # The date gives its parts back, and the load time and file lead the order, so none of them is carried twice.
+    leading = [*([] if first is None else ["_first"]), "loaded_at", "source_file"]
+    ordered = F.struct(*leading, *[c for c in RAW_COLUMNS if c not in [*leading, *DATE_PARTS]])
+    carried = valid.select(
+        "flight_date",
+        *[c for c in RAW_COLUMNS if c not in DATE_PARTS],
+        *[] if within is None else [within.alias("within")],
+        *[] if first is None else [first.alias("_first")],
+    )
+    # Shuffled before it is grouped: few flights have two versions in one part of the input, which would be sorted whole.
+    # A task sorts whole rows, so more rows go to more tasks.
+    dates = ("flight_date", "flight_number")
+    together = carried.repartitionByRange(*tasks, *dates) if by_date else carried.repartition(*tasks, *dates)
+    keyed = together.withColumns({"_k_airline": code("airline"), "_k_origin": code("origin_airport")})
+    return keyed.groupBy(*KEY_COLUMNS, *[] if within is None else ["within"]).agg(F.max(ordered).alias("_v"))
 
 
-def _newest(
-    valid: DataFrame, within: Column | None, first: Column | None, by_date: bool, tasks: list[int] | None = None
-) -> DataFrame:
-    """The newest version `_v` for each flight key, and each value of `within` if given.
+def _version_columns() -> list[Column]:
+    """The raw columns of the rows that `_newest` returns."""
+    parts = {"year": F.year("flight_date"), "month": F.month("flight_date"), "day": F.day("flight_date")}
+    return [parts.get(c, F.col("_v")[c]).alias(c) for c in RAW_COLUMNS]
+
 
-    `tasks` comes from `tasks_for`; without it, the rows are counted here.
+def _split_by_versions(valid: DataFrame, tasks: list[int]) -> tuple[DataFrame, DataFrame]:
+    """Rows that are the only version of their flight, and all others.
+
+    Hashes of the flight keys are counted, and those that occur again are
+    marked in a table of bounded size that every task gets.  Where two keys
+    share a mark, single versions are among the others as well.
     """
-    extra = [] if within is None else [within.alias("within")]
-    ordered = F.struct(
-        *[] if first is None else [first.alias("_o_first")],
-        F.col("loaded_at").alias("_o_loaded_at"),
-        F.col("source_file").alias("_o_source_file"),
-        *[F.col(c) for c in RAW_COLUMNS],
+    key = F.xxhash64("flight_date", code("airline"), "flight_number", code("origin_airport"))
+    word, bit = F.shiftrightunsigned("_key", 64 - WORD_BITS), F.col("_key").bitwiseAND(63).cast("int")
+    marks = written(
+        valid.select(key.alias("_key"))
+        .repartition(*tasks, "_key")
+        .groupBy("_key")
+        .count()
+        .where("count > 1")
+        .select(word.alias("_word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("_mark"))
+        .groupBy("_word")
+        .agg(F.bit_or("_mark").alias("_marks"))
     )
-    keyed = valid.withColumns({"_k_airline": code("airline"), "_k_origin": code("origin_airport")})
-    # Shuffled before it is grouped: few flights have two versions in one part of the input, which would be sorted whole.
-    # A task sorts whole rows, so more rows go to more tasks.
-    tasks = tasks_for(valid) if tasks is None else tasks
-    dates = ("flight_date", "flight_number")
-    together = keyed.repartitionByRange(*tasks, *dates) if by_date else keyed.repartition(*tasks, *KEY_COLUMNS)
-    return together.groupBy(*KEY_COLUMNS, *extra).agg(F.max(ordered).alias("_v"))
+    marked = valid.withColumn("_key", key).withColumn("_word", word).join(F.broadcast(marks), "_word", "left")
+    again = F.coalesce(F.getbit("_marks", bit), F.lit(0)) == 1
+    return tuple(marked.where(c).drop("_key", "_word", "_marks") for c in (~again, again))
 
 
 def latest_versions(
@@ -156,26 +185,40 @@ def latest_versions(
     With `by_date`, each task returns a range of flight dates in order, ready
     to be stored by date.  `tasks` is what `tasks_for` returns for `valid`, if
     that is known already.
+
+    Of a large table, only flights with several versions are shuffled, unless
+    `by_date` asks for all rows in order.  `valid` is then read several times.
     """
-    return _newest(valid, within, first, by_date, tasks).select(
-        *[F.col("_v")[c].alias(c) for c in RAW_COLUMNS], "flight_date", *[] if within is None else ["within"]
-    )
+    extra = [] if within is None else ["within"]
+    tasks = tasks_for(valid) if tasks is None else tasks
+    alone, others = (None, valid) if by_date or not tasks else _split_by_versions(valid, tasks)
+    newest = _newest(others, within, first, by_date, tasks).select(*_version_columns(), "flight_date", *extra)
+    if alone is None:
+        return newest
+    return alone.select(*RAW_COLUMNS, "flight_date", *[] if within is None else [within.alias("within")]).unionByName(newest)
 
 
-def versions_as_of(valid: DataFrame, cuts: Sequence[int], tasks: list[int] | None = None) -> DataFrame:
-    """The newest version of each flight leg at several load times, from one pass.
+def versions_as_of(valid: DataFrame, cuts: Sequence[int], tasks: list[int] | None = None, once: bool = False) -> DataFrame:
+    """The newest version of each flight leg at several load times.
 
     `cuts` are ascending times in microseconds since 1970.  A returned row was
     the newest one loaded before cut i (counted from 0) for all i from its
     column `since` up to but not including `until`; it is the newest of all if
-    `until` is above `len(cuts)`.  `tasks` is as in `latest_versions`.
+    `until` is above `len(cuts)`.  `tasks` is as in `latest_versions`.  With
+    `once`, `valid` is costly to compute, and all of it is shuffled instead of
+    being read several times.
     """
     loaded = F.unix_micros("loaded_at")
     since = reduce(lambda a, b: a + b, [F.when(loaded >= c, 1).otherwise(0) for c in cuts], F.lit(0))
     until = F.lead("within", 1, len(cuts) + 1).over(Window.partitionBy(*KEY_COLUMNS).orderBy("within"))
-    return _newest(valid, since, None, False, tasks).withColumn("until", until).select(
-        *[F.col("_v")[c].alias(c) for c in RAW_COLUMNS], "flight_date", F.col("within").alias("since"), "until"
+    tasks = tasks_for(valid) if tasks is None else tasks
+    alone, others = (None, valid) if once or not tasks else _split_by_versions(valid, tasks)
+    versions = _newest(others, since, None, False, tasks).withColumn("until", until).select(
+        *_version_columns(), "flight_date", F.col("within").alias("since"), "until"
     )
+    if alone is None:
+        return versions
+    return alone.select(*RAW_COLUMNS, "flight_date", since.alias("since"), F.lit(len(cuts) + 1).alias("until")).unionByName(versions)
 
 
 def merge_versions(current: DataFrame, incoming: DataFrame) -> DataFrame:

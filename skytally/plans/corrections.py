@@ -54,7 +54,7 @@ def corrected_totals(valid: DataFrame, saved: DataFrame, counted: Mapping[str, t
     key = {"_airline": code("airline"), "_origin": code("origin_airport")}
     flight = ["flight_date", "flight_number", *key]
     changed = valid.where(new).withColumns(key).select(*flight).distinct()
-    versions = versions_as_of(valid.withColumns(key).join(changed, flight, "left_semi"), cuts, tasks_for(valid))
+    versions = versions_as_of(valid.withColumns(key).join(changed, flight, "left_semi"), cuts, tasks_for(valid), once=True)
 
     def sign(cut: int, day: dt.date) -> Column:
         at = cuts.index(cut)

@@ -126,6 +126,26 @@ def test_versions_as_of_take_more_tasks_for_more_flights(spark, monkeypatch):
     assert shuffles_to(cleaning.versions_as_of(cleaning.valid_flights(one_day(spark, 400)), [0]), 40) == 1
 
 
+def test_only_flights_with_several_versions_are_shuffled(spark, monkeypatch, sf001, odd):
+    """A large table gives the rows that one shuffle of everything gives, and moves few of them."""
+    for folder in (sf001, odd):
+        valid = cleaning.valid_flights(spark.read.parquet(f"{folder}/flights.parquet"))
+        place = F.struct("tail_number", "distance")
+        cuts = [1_640_995_200_000_000, 1_672_531_200_000_000]
+        makers = [
+            lambda tasks: cleaning.latest_versions(valid, tasks=tasks),
+            lambda tasks: cleaning.latest_versions(valid, F.year("loaded_at"), place, tasks=tasks),
+            lambda tasks: cleaning.versions_as_of(valid, cuts, tasks),
+        ]
+        for make in makers:
+            whole, split = make([]), make([5])
+            assert split.columns == whole.columns
+            assert Counter(split.collect()) == Counter(whole.collect())
+    valid = cleaning.valid_flights(one_day(spark, 400).union(one_day(spark, 3)))
+    alone, others = cleaning._split_by_versions(valid, [5])
+    assert alone.count() == 397 and others.count() == 6
+
+
 def test_aircraft_days_take_more_tasks_for_more_flights(spark, monkeypatch):
     monkeypatch.setattr("skytally.session.ROWS_PER_TASK", 10)
     valid = cleaning.valid_flights(one_day(spark, 400))
