@@ -118,8 +118,10 @@ def missed_connections(planned: DataFrame, shortest: int = 30, longest: int = 18
 
     # An onward leg can follow arrivals of all periods that its wait reaches back to.
     periods = F.sequence(*[F.floor((F.col("departs") - wait) / PERIOD) for wait in (longest, shortest)])
+    # Shuffled once, to where the pairs are counted: few legs share all their minutes within one part of the input.
     counted = (
         planned.select(F.inline(F.concat(F.array(inbound), F.transform(periods, onward))))
+        .repartition("airport", "period")
         .groupBy("airport", "other", "inbound", "planned", "actual", "flown", "period")
         .agg(F.count(F.lit(1)).alias("legs"))
     )

@@ -64,3 +64,11 @@ def test_every_pair_is_counted_once(spark):
     assert {r["airport"]: [r["connections"], r["missed"]] for r in found} == dict(want)
     assert all(r["missed_share"] == r["missed"] / r["connections"] for r in found)
     assert missed_connections(planned_legs(valid_flights(flights(spark, COLUMNS, rows[:0])), zones)).collect() == []
+
+
+def test_legs_are_shuffled_once_to_where_their_pairs_are_counted(spark):
+    zones = spark.createDataFrame([("AAA", "UTC")], "iata_code string, time_zone string")
+    planned = planned_legs(valid_flights(flights(spark, COLUMNS, [])), zones.hint("broadcast"))
+    plan = missed_connections(planned)._jdf.queryExecution().executedPlan().toString()
+    below = plan.split("FlatMapGroupsInArrow")[-1]
+    assert below.count("Exchange hashpartitioning") == 1
